@@ -67,8 +67,14 @@ def describe_assets(job_defs: DataFrame, pipeline_defs: DataFrame) -> DataFrame:
 def _grams(col, sizes=(1, 2, 3)):
     """Distinct substrings of the given lengths of a string column."""
     n = F.length(col)
-    parts = [F.transform(F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1))),
-                         lambda i, size=size: F.substring(col, i, size)) for size in sizes]
+
+    # transform() reads a two-argument lambda as (element, index), so the
+    # gram size is bound by a factory rather than a default argument.
+    def gram_of(size):
+        return lambda i: F.substring(col, i, F.lit(size))
+
+    parts = [F.transform(F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1))), gram_of(size))
+             for size in sizes]
     return F.array_distinct(F.filter(F.flatten(F.array(*parts)), lambda g: g != ""))
 
 

@@ -17,7 +17,7 @@ FLOW_KINDS_SQL = """
 WITH c AS (
   SELECT workspace_id, pipeline_id, spec.root_path AS spec_root,
     list_sort(list_filter(map_keys(spec.configuration),
-                          k -> contains(lower(k), 'root') AND contains(lower(k), 'path')))[1] AS first_key,
+                          lambda k: contains(lower(k), 'root') AND contains(lower(k), 'path')))[1] AS first_key,
     spec.configuration AS conf
   FROM pipeline_defs
 ), r AS (
@@ -50,7 +50,7 @@ def flow_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 FLOW_DEPENDENCIES_SQL = """
 WITH d AS (
   SELECT workspace_id, pipeline_id,
-    list_filter(spec.environment.dependencies, x -> ends_with(x, '.whl') OR ends_with(x, '.jar')) AS dependencies
+    list_filter(spec.environment.dependencies, lambda x: ends_with(x, '.whl') OR ends_with(x, '.jar')) AS dependencies
   FROM pipeline_defs
 )
 SELECT workspace_id, pipeline_id, 'environment_dependencies' AS library_key, dependencies
@@ -87,7 +87,7 @@ WITH f AS (
   WHERE asset_type = 'pipeline' AND starts_with(path, 'src/') AND (ends_with(path, '.py') OR ends_with(path, '.sql'))
 )
 SELECT f.workspace_id, f.asset_id, f.path, f.stem,
-  list_filter(p.spec.libraries, e -> e.notebook.path IS NOT NULL
+  list_filter(p.spec.libraries, lambda e: e.notebook.path IS NOT NULL
               AND contains(regexp_extract(e.notebook.path, '([^/]*)$', 1), f.stem))[1].notebook.path AS origin
 FROM f LEFT JOIN pipeline_defs p ON p.workspace_id = f.workspace_id AND p.pipeline_id = f.asset_id
 """
