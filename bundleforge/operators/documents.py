@@ -281,3 +281,52 @@ def apply_cluster_conf(nodes: DataFrame, conf_rules: tuple[Rule, ...]) -> DataFr
                          F.when(F.col("e.value").isNull(), "null").otherwise("str").alias("kind"),
                          F.col("e.value").alias("value"))
     return kept.select(*NODE_COLS).unionByName(new)
+
+
+def substitute_in_place(nodes: DataFrame, value_rules: tuple[Rule, ...]) -> DataFrame:
+    """Nodes with the value rules applied to every unprotected str value;
+    one projection, so the node table is read once."""
+    protected = F.arrays_overlap(F.col("keys"), F.array(*[F.lit(k) for k in PROTECTED_KEYS]))
+    edit = (F.col("kind") == "str") & ~protected
+    return nodes.withColumn("value", F.when(edit, substitute(F.col("value"), value_rules))
+                            .otherwise(F.col("value")))
+
+
+def normalize_nulls_in_place(nodes: DataFrame) -> DataFrame:
+    """Nodes with nulls replaced as ``normalize_nulls`` states, in one
+    projection."""
+    is_null = F.col("kind") == "null"
+    is_job = F.col("asset_type") == "job"
+    map_value = (F.size("keys") > 0) & (last_key() != "[]")
+    to_str = is_null & (is_job | map_value)
+    value = F.when(is_null & is_job, F.lit("null")).when(is_null & map_value, F.lit("none")) \
+        .otherwise(F.col("value"))
+    return (nodes.withColumn("value", value)
+            .withColumn("kind", F.when(to_str, F.lit("str")).otherwise(F.col("kind"))))
+
+
+def remap_in_place(nodes: DataFrame, path_map: DataFrame, keys: list[str], slot: Column | None = None) -> DataFrame:
+    """Nodes whose whole str value equals a source of the asset's path map
+    (and, with ``slot``, sits in one of the named slots) take the map's
+    destination.  ``path_map`` holds at most one row per (keys, src), so the
+    left join keeps every node exactly once."""
+    n = nodes.alias("_n")
+    m = path_map.select(*[F.col(k).alias(f"_m_{k}") for k in keys], F.col("src").alias("_src"),
+                        F.col("dest").alias("_dest"))
+    cond = [F.col(f"_n.{k}") == F.col(f"_m_{k}") for k in keys]
+    cond += [F.col("_n.value") == F.col("_src"), F.col("_n.kind") == F.lit("str")]
+    j = n.join(m, reduce(lambda a, b: a & b, cond), "left")
+    value = F.coalesce(F.col("_dest"), F.col("_n.value"))
+    if slot is not None:
+        value = F.when(slot, value).otherwise(F.col("_n.value"))
+    return j.select(*[F.col(f"_n.{c}") for c in NODE_COLS if c != "value"], value.alias("value")).select(*NODE_COLS)
+
+
+def job_slot() -> Column:
+    """True for job-document str nodes in the five remappable path slots."""
+    return ((F.col("asset_type") == "job")
+            & (body_path("jobs", "tasks", "[]", "notebook_task", "notebook_path")
+               | body_path("jobs", "tasks", "[]", "spark_python_task", "python_file")
+               | body_path("jobs", "tasks", "[]", "sql_task", "file", "path")
+               | body_path("jobs", "tasks", "[]", "libraries", "[]", "whl")
+               | body_path("jobs", "environments", "[]", "spec", "dependencies", "[]")))

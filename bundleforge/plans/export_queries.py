@@ -12,6 +12,7 @@ from bundleforge.functions.text import basename, stem
 from bundleforge.operators import artifacts, catalog, documents, outcomes, staging
 from bundleforge.plans.inputs import ExportInputs
 from bundleforge.schemas import DOCUMENT_KEY
+from bundleforge.session import materialize
 from bundleforge.sources import writers
 
 
@@ -245,27 +246,24 @@ def remap_flow_paths(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("manifest_path", "asset_id", "path", "pos", "value", "new_value"))
 
 
+def _with_manifest(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("manifest_path", F.substring_index(F.col("path"), "\u0000", 1))
+
+
 def _export_job_nodes(inputs: ExportInputs) -> DataFrame:
     """Node table of every exported job's rewritten document.  The edits run
     in the export's order: pause status, permissions, value rules, nulls,
-    path slots, cluster confs."""
-    docs = _job_documents(inputs)
-    nodes = documents.parsed(inputs.doc_nodes).join(docs.select(*DOCUMENT_KEY, "manifest_path"), DOCUMENT_KEY)
-    nodes = nodes.select(*DOCUMENT_KEY, "manifest_path", "pos", "keys", "kind", "value")
-    base = documents.drop_pause_status(nodes.drop("manifest_path")).join(
-        docs.select(*DOCUMENT_KEY, "manifest_path"), DOCUMENT_KEY)
-    # Each manifest that lists the job gets its own copy of the document.
-    keyed = base.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
-    edited = documents.add_permissions(keyed.drop("manifest_path"), inputs.permissions)
-    subs = documents.substitute_values(edited, inputs.rules.value)
-    edited = documents.apply_values(edited, subs)
-    nulls = documents.normalize_nulls(edited)
-    edited = documents.apply_values(edited, nulls, kind_col="new_kind")
-    slots = documents.job_path_slots(edited).withColumn(
-        "manifest_path", F.substring_index(F.col("path"), "\u0000", 1))
-    remapped = documents.remap_values(slots, inputs.path_map, ["manifest_path", "workspace_id", "asset_id"])
-    edited = documents.apply_values(edited, remapped)
-    return documents.apply_cluster_conf(edited, inputs.rules.conf)
+    path slots, cluster confs.  Each manifest that lists a job edits its own
+    copy of the document, keyed by '<manifest>\\0<document path>'."""
+    docs = _job_documents(inputs).select(*DOCUMENT_KEY, "manifest_path")
+    nodes = documents.drop_pause_status(inputs.doc_nodes).join(docs, DOCUMENT_KEY)
+    keyed = nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
+    edited = materialize(documents.add_permissions(keyed.select(*documents.NODE_COLS), inputs.permissions))
+    edited = documents.substitute_in_place(edited, inputs.rules.value)
+    edited = documents.normalize_nulls_in_place(edited)
+    edited = documents.remap_in_place(_with_manifest(edited), inputs.path_map,
+                                      ["manifest_path", "workspace_id", "asset_id"], documents.job_slot())
+    return documents.apply_cluster_conf(materialize(edited), inputs.rules.conf)
 
 
 def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,18 +277,14 @@ def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _export_flow_nodes(inputs: ExportInputs) -> DataFrame:
     """Node table of every exported pipeline's rewritten document:
     permissions, value rules, nulls, then the pipeline path map."""
-    docs = _flow_documents(inputs)
-    nodes = documents.parsed(inputs.doc_nodes).join(docs.select(*DOCUMENT_KEY, "manifest_path"), DOCUMENT_KEY)
-    keyed = nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path"))) \
-        .select(*documents.NODE_COLS)
-    edited = documents.add_permissions(keyed, inputs.permissions)
-    edited = documents.apply_values(edited, documents.substitute_values(edited, inputs.rules.value))
-    edited = documents.apply_values(edited, documents.normalize_nulls(edited), kind_col="new_kind")
-    strs = (documents.parsed(edited).filter(F.col("kind") == "str")
-            .withColumn("manifest_path", F.substring_index(F.col("path"), "\u0000", 1)))
+    docs = _flow_documents(inputs).select(*DOCUMENT_KEY, "manifest_path")
+    nodes = documents.parsed(inputs.doc_nodes).join(docs, DOCUMENT_KEY)
+    keyed = nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
+    edited = materialize(documents.add_permissions(keyed.select(*documents.NODE_COLS), inputs.permissions))
+    edited = documents.substitute_in_place(edited, inputs.rules.value)
+    edited = documents.normalize_nulls_in_place(edited)
     pm = _flow_path_map(inputs).filter(F.col("dest").isNotNull())
-    remapped = documents.remap_values(strs, pm, ["manifest_path", "workspace_id", "asset_id"])
-    return documents.apply_values(edited, remapped.filter(F.col("new_value") != F.col("value")))
+    return documents.remap_in_place(_with_manifest(edited), pm, ["manifest_path", "workspace_id", "asset_id"])
 
 
 def export_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bundleforge.operators import acls, artifacts, catalog, documents, jobs, manifests, pipelines, staging
 from bundleforge.sources.rules import RuleSets, load_rules
+from bundleforge.session import materialize
 from bundleforge.sources.tables import read_table
 
 
@@ -42,7 +43,7 @@ class ExportInputs:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return manifests.ingest_manifests(self.table("manifest_files"), self.manifest_nodes)
+        return materialize(manifests.ingest_manifests(self.table("manifest_files"), self.manifest_nodes))
 
     @cached_property
     def active(self) -> DataFrame:
@@ -150,7 +151,7 @@ class ExportInputs:
 
     @cached_property
     def plan(self) -> DataFrame:
-        return artifacts.artifact_plan(self.job_plan, self.flow_plan)
+        return materialize(artifacts.artifact_plan(self.job_plan, self.flow_plan))
 
     # staged files and documents
     @cached_property
@@ -159,7 +160,7 @@ class ExportInputs:
 
     @cached_property
     def doc_nodes(self) -> DataFrame:
-        return documents.document_nodes(self.staged)
+        return materialize(documents.document_nodes(self.staged))
 
     @cached_property
     def permissions(self) -> DataFrame:

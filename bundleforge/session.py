@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC timestamps, adaptive execution with
 # skew splitting (hot workspaces and hot assets), and no web UI.
@@ -76,3 +76,15 @@ def ship_package(spark: SparkSession) -> None:
 def checkpoint_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for one named job."""
     return os.path.join(ensure_checkpoint_dir(spark), name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a frame that reads it.
+
+    Used where one result feeds many later steps (the parsed node table, the
+    artifact plan): later plans start from the written rows instead of
+    re-running, and re-planning, the whole lineage.  The copy is reliable, so
+    a lost executor costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
