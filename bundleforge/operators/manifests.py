@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bundleforge.functions.text import has_text
+from bundleforge.operators.ordering import ordinal
 from bundleforge.sources.yaml_nodes import shred
 
 SECTIONS = {"workflows": "job", "pipelines": "pipeline"}
@@ -194,20 +195,68 @@ def validate_manifests(nodes: DataFrame) -> DataFrame:
     return violations.unionByName(parse)
 
 
-def replace_section_entries(entries: DataFrame, catalog: DataFrame, manifest_path: str,
+def replace_section_entries(manifest_files: DataFrame, names: DataFrame, manifest_path: str,
                             asset_type: str, term: str) -> DataFrame:
     """New entry list of one manifest section: every asset of that type in
     the manifest's workspace whose lower-cased name contains ``term``,
-    ordered by asset id, with the writer's defaults (existing and active
-    true, libraries false)."""
-    target = (entries.filter(F.col("manifest_path") == manifest_path)
-              .select("manifest_path", "workspace_id").distinct())
-    chosen = (catalog.filter((F.col("asset_type") == asset_type)
-                             & F.lower(F.col("name")).contains(term.lower()))
-              .join(target, "workspace_id"))
-    w = Window.partitionBy("manifest_path").orderBy("asset_id")
-    return chosen.select(
-        "manifest_path", F.lit(asset_type).alias("asset_type"),
-        (F.row_number().over(w) - 1).cast("int").alias("entry_pos"),
-        "asset_id", "name", F.lit(True).alias("is_existing"), F.lit(True).alias("is_active"),
-        F.lit(False).alias("export_libraries"))
+    ordered by asset id text, with the writer's defaults (existing and
+    active true, libraries false).  The old list is replaced, not merged."""
+    target = (manifest_files.filter(F.col("manifest_path") == manifest_path)
+              .select("manifest_path", "workspace_id"))
+    chosen = (names.filter((F.col("asset_type") == asset_type)
+                           & F.lower(F.col("name")).contains(term.lower()))
+              .join(target, "workspace_id")
+              .select("manifest_path", "asset_id", "name"))
+    ranked = ordinal(chosen, ["manifest_path"], ["asset_id"], "entry_pos")
+    return ranked.select(
+        "manifest_path", F.lit(asset_type).alias("asset_type"), "entry_pos", "asset_id", "name",
+        F.lit(True).alias("is_existing"), F.lit(True).alias("is_active"), F.lit(False).alias("export_libraries"))
+
+
+# Field names of a written entry, per section: name, id, then the three flags.
+ENTRY_FIELDS = {
+    "job": ("workflows", "job_name", "job_id"),
+    "pipeline": ("pipelines", "pipeline_name", "pipeline_id"),
+}
+
+
+def replace_section_nodes(nodes: DataFrame, new_entries: DataFrame, asset_type: str) -> DataFrame:
+    """Manifest nodes with one section's list swapped for ``new_entries``.
+    The section keeps its place among the top-level keys (or goes last when
+    it was absent); every other node is unchanged.  Job ids that are all
+    digits are written as integers."""
+    section, name_key, id_key = ENTRY_FIELDS[asset_type]
+    k = F.col("keys")
+    ok = nodes.filter(F.col("kind") != "error")
+    top = (ok.filter(F.size(k) == 1)
+           .groupBy("manifest_path", "workspace_id")
+           .agg(F.max(F.when(F.get(k, 0) == section, F.get(F.col("pos"), 0))).alias("_at"),
+                F.max(F.get(F.col("pos"), 0)).alias("_last")))
+    slot = top.select("manifest_path", "workspace_id",
+                      F.coalesce(F.col("_at"), F.coalesce(F.col("_last") + 1, F.lit(0))).alias("_s"))
+    kept = ok.filter(~F.coalesce(F.get(k, 0) == section, F.lit(False)) | (F.size(k) == 0))
+    header = slot.select("manifest_path", "workspace_id", F.array("_s").alias("pos"),
+                         F.array(F.lit(section)).alias("keys"), F.lit("list").alias("kind"),
+                         F.lit(None).cast("string").alias("value"))
+    e = new_entries.join(slot, "manifest_path")
+    item_pos = F.array("_s", "entry_pos")
+    item_keys = F.array(F.lit(section), F.lit("[]"))
+    is_int = (F.lit(asset_type == "job")) & F.col("asset_id").rlike(r"^[0-9]+$")
+    fields = [
+        (0, name_key, F.when(F.col("name").isNull(), "null").otherwise("str"), F.col("name")),
+        (1, id_key, F.when(is_int, "int").otherwise("str"), F.col("asset_id")),
+        (2, "is_existing", F.lit("bool"), F.lower(F.col("is_existing").cast("string"))),
+        (3, "is_active", F.lit("bool"), F.lower(F.col("is_active").cast("string"))),
+        (4, "export_libraries", F.lit("bool"), F.lower(F.col("export_libraries").cast("string"))),
+    ]
+    items = e.select("manifest_path", "workspace_id", item_pos.alias("pos"), item_keys.alias("keys"),
+                     F.lit("map").alias("kind"), F.lit(None).cast("string").alias("value"))
+    parts = [kept.select("manifest_path", "workspace_id", "pos", "keys", "kind", "value"), header, items]
+    for i, key, kind, value in fields:
+        parts.append(e.select("manifest_path", "workspace_id", F.concat(item_pos, F.array(F.lit(i))).alias("pos"),
+                              F.concat(item_keys, F.array(F.lit(key))).alias("keys"), kind.alias("kind"),
+                              value.alias("value")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleforge.operators import manifests
+from bundleforge.operators import catalog, manifests
 from bundleforge.plans.inputs import ExportInputs
+from bundleforge.sources import writers
 
 
 def ingest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,36 @@ def replace_manifest_section(spark: SparkSession, data_dir: str, manifest_path:
     manifest's workspace whose name contains ``term``.  Without a manifest
     path, the first manifest by path is used."""
     inputs = ExportInputs(spark, data_dir)
-    if manifest_path is None:
-        first = inputs.table("manifest_files").agg(F.min("manifest_path")).first()[0]
-        manifest_path = first
-    return manifests.replace_section_entries(inputs.entries, inputs.catalog, manifest_path, asset_type, term)
+    manifest_path = manifest_path or _first_manifest(inputs)
+    names = catalog.asset_names(inputs.table("job_defs"), inputs.table("pipeline_defs"))
+    return manifests.replace_section_entries(inputs.table("manifest_files"), names, manifest_path, asset_type, term)
+
+
+def _first_manifest(inputs: ExportInputs) -> str:
+    return inputs.table("manifest_files").agg(F.min("manifest_path")).first()[0]
+
+
+def write_replaced_manifest(spark: SparkSession, data_dir: str, out_dir: str, manifest_path: str | None = None,
+                            asset_type: str = "job", term: str = "load") -> DataFrame:
+    """Write the manifest with one section replaced as YAML to
+    ``out_dir``/<manifest folder>/config.yml; other sections are unchanged.
+    Returns the written file's result row."""
+    inputs = ExportInputs(spark, data_dir)
+    manifest_path = manifest_path or _first_manifest(inputs)
+    entries = replace_manifest_section(spark, data_dir, manifest_path, asset_type, term)
+    nodes = inputs.manifest_nodes.filter(F.col("manifest_path") == manifest_path)
+    edited = manifests.replace_section_nodes(nodes, entries, asset_type)
+    docs = edited.select(F.col("workspace_id"), F.lit("manifest").alias("asset_type"),
+                         F.col("manifest_path").alias("asset_id"), F.col("manifest_path").alias("path"),
+                         "pos", "keys", "kind", "value")
+    text = writers.render_documents(docs)
+    rel = F.concat(F.regexp_replace(F.col("path"), r"[^\p{L}\p{N}]+", "_"), F.lit("/config.yml"))
+    written = writers.write_files(text.withColumn("rel_path", rel), out_dir, rel_col="rel_path")
+    # A manifest that does not parse cannot keep its other sections: it is
+    # reported as a failed write, never rewritten from the entries alone.
+    failed = (manifests.manifest_quarantine(nodes)
+              .select("workspace_id", F.lit("manifest").alias("asset_type"), F.col("manifest_path").alias("asset_id"),
+                      F.col("manifest_path").alias("path"), F.lit(None).cast("string").alias("rel_path"),
+                      F.lit("").alias("local_path"), F.lit(False).alias("success"),
+                      F.concat(F.lit("manifest is not valid YAML: "), F.col("error")).alias("error_message")))
+    return written.unionByName(failed)
