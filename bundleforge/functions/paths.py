@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,18 +61,64 @@ def suffix_type(c, mode: str) -> Column:
     raise ValueError(f"unknown mode {mode}")
 
 
+def glob_to_java_regex(pattern: str) -> str:
+    """Java regex matching what ``fnmatch.fnmatchcase`` matches for ``pattern``.
+
+    Python's own ``fnmatch.translate`` decides what every '*', '?' and
+    bracket means; its output is then carried to Java's dialect: a '[' or a
+    leading ']' inside a set is escaped (Java would read a nested set or an
+    empty one), the start is anchored with '^' (Spark's RLIKE searches
+    rather than matches), and the end anchor becomes '\\z'.
+    """
+    import fnmatch
+
+    src = fnmatch.translate(pattern)
+    out, i, n, in_set, set_start = [], 0, len(src), False, False
+    while i < n:
+        c = src[i]
+        if c == "\\" and i + 1 < n:
+            if not in_set and src[i + 1] == "Z" and i + 2 == n:
+                out.append("\\z")
+            else:
+                out.append(src[i:i + 2])
+            i += 2
+            set_start = False
+            continue
+        if in_set:
+            if c == "[" or (c == "]" and set_start):
+                out.append("\\" + c)
+            elif c == "]":
+                out.append(c)
+                in_set = False
+            else:
+                out.append(c)
+            set_start = False
+            i += 1
+            continue
+        if c == "[":
+            in_set = True
+            out.append(c)
+            if i + 1 < n and src[i + 1] == "^":
+                out.append("^")
+                i += 1
+            set_start = True
+            i += 1
+            continue
+        out.append(c)
+        i += 1
+    return "^" + "".join(out)
+
+
 def glob_regex(pattern) -> Column:
-    """Java regex for an fnmatch pattern: '*' matches any run of characters
-    including '/', '?' one character, '[...]' a set and '[!...]' its
-    complement.  Other characters match themselves; an unclosed '[' is a
-    literal."""
-    p = col_(pattern)
-    r = F.regexp_replace(p, r"([\\.^$|()+{}])", r"\\$1")
-    r = F.regexp_replace(r, r"\[(?=[^\]]*$)", r"\\[")
-    r = F.replace(r, F.lit("*"), F.lit(".*"))
-    r = F.replace(r, F.lit("?"), F.lit("."))
-    r = F.replace(r, F.lit("[!"), F.lit("[^"))
-    return F.concat(F.lit("(?s)^"), r, F.lit(r"\z"))
+    """Java regex of each fnmatch pattern in a column: '*' matches any run
+    of characters including '/', '?' one character, '[...]' a set and
+    '[!...]' its complement; case-sensitive.  Patterns are few (one per glob
+    library), so the translation runs in an Arrow-batched UDF."""
+    return F.pandas_udf(_translate_globs, "string")(col_(pattern))
+
+
+def _translate_globs(patterns: pd.Series) -> pd.Series:
+    return patterns.map(lambda p: None if p is None else glob_to_java_regex(p))
 
 
 def glob_dir(pattern) -> Column:
