@@ -125,26 +125,28 @@ def plan_flow_artifacts(exported_pipes: DataFrame, flags: DataFrame, rooted_rows
                      "notebook", F.col("path"))
     t = F.col("library_type")
     p = F.col("path")
-    notebooks = rows(legacy_rows.filter(t == "notebook"), 1, F.col("lib_pos"), F.lit(0), empty, "notebook", p)
+    # Notebooks always; file (not .py or .sql), jar and whl libraries only
+    # with the flag.  One projection of the library rows covers all four.
+    category = (F.when(t == "notebook", "notebook")
+                .when((t == "file") & ~(p.endswith(".py") | p.endswith(".sql")), "file_library")
+                .when(t == "jar", "jar_library").when(t == "whl", "whl_library"))
+    listed = legacy_rows.withColumn("_category", category).filter(F.col("_category").isNotNull())
+    libraries = (listed.select("pipeline_id", F.lit(1).alias("_b"), F.col("lib_pos").cast("int").alias("_l"),
+                               F.lit(0).alias("_i"), empty.alias("_s"), F.col("_category").alias("category"),
+                               p.alias("path"), F.lit(None).cast("string").alias("_dest"),
+                               (F.col("_category") != "notebook").alias("_needs_flag")))
     glob_rows = (globs.join(legacy_rows.select("pipeline_id", "library_key", "lib_pos"),
                             ["pipeline_id", "library_key"]))
     code_suffix = p.endswith(".py") | p.endswith(".sql") | p.endswith(".ipynb")
     lib_suffix = p.endswith(".whl") | p.endswith(".jar")
     globbed = rows(glob_rows.filter(code_suffix | lib_suffix), 1, F.col("lib_pos"), F.lit(0), p, "glob", p) \
         .withColumn("_needs_flag", ~code_suffix)
-    files = rows(legacy_rows.filter((t == "file") & ~(p.endswith(".py") | p.endswith(".sql"))), 1, F.col("lib_pos"),
-                 F.lit(0), empty, "file_library", p).withColumn("_needs_flag", F.lit(True))
-    jars = rows(legacy_rows.filter(t == "jar"), 1, F.col("lib_pos"), F.lit(0), empty, "jar_library", p) \
-        .withColumn("_needs_flag", F.lit(True))
-    whls = rows(legacy_rows.filter(t == "whl"), 1, F.col("lib_pos"), F.lit(0), empty, "whl_library", p) \
-        .withColumn("_needs_flag", F.lit(True))
     legacy_ids = legacy_rows.select("pipeline_id").distinct()
     dep_rows = (deps.join(legacy_ids, "pipeline_id", "left_semi")
                 .select("pipeline_id", F.posexplode("dependencies").alias("dep_pos", "path")))
     env = rows(dep_rows, 2, F.lit(0), F.col("dep_pos"), empty, "environment_library", p) \
         .withColumn("_needs_flag", F.lit(True))
-    parts = root_files.unionByName(externals).unionByName(notebooks).unionByName(globbed) \
-        .unionByName(files).unionByName(jars).unionByName(whls).unionByName(env)
+    parts = root_files.unionByName(externals).unionByName(libraries).unionByName(globbed).unionByName(env)
     joined = (pipes.join(parts, "pipeline_id")
               .filter(~F.coalesce(F.col("_needs_flag"), F.lit(False)) | F.col("flag")))
     numbered = ordinal(joined, ["manifest_path", "pipeline_id"], ["_b", "_l", "_i", "_s"], "ord")

@@ -51,7 +51,7 @@ class ExportInputs:
 
     @cached_property
     def flags(self) -> DataFrame:
-        return manifests.resolve_library_flag(self.entries, self.active)
+        return materialize(manifests.resolve_library_flag(self.entries, self.active))
 
     # definitions
     @cached_property
@@ -60,7 +60,7 @@ class ExportInputs:
 
     @cached_property
     def attached(self) -> DataFrame:
-        return staging.attach_definitions(self.active, self.definitions)
+        return materialize(staging.attach_definitions(self.active, self.definitions))
 
     @cached_property
     def exported(self) -> DataFrame:
@@ -144,10 +144,23 @@ class ExportInputs:
     def job_plan(self) -> DataFrame:
         return artifacts.job_artifact_plan(self.exported_jobs, self.flags, self.table("job_defs"), self.rules.path)
 
+    # Exported pipelines only: roots and globs are expanded for the pipelines
+    # an export takes, not for every definition (the filter cannot pass the
+    # expansion joins by itself).
+    @cached_property
+    def export_classified(self) -> DataFrame:
+        ids = self.exported_pipes.select("workspace_id", F.col("asset_id").alias("pipeline_id"))
+        return materialize(self.classified.join(ids, ["workspace_id", "pipeline_id"], "left_semi"))
+
     @cached_property
     def flow_plan(self) -> DataFrame:
-        return artifacts.plan_flow_artifacts(self.exported_pipes, self.flags, self.rooted_rows, self.legacy_rows,
-                                             self.roots, self.globs, self.flow_deps, self.rules.path)
+        rooted = pipelines.flatten_rooted_flows(self.export_classified)
+        legacy = pipelines.flatten_legacy_flows(self.export_classified)
+        roots = pipelines.expand_roots(self.export_classified, self.objects, self.rules.path)
+        globs = pipelines.expand_globs(legacy, self.objects)
+        deps = self.flow_deps.join(self.export_classified.select("pipeline_id"), "pipeline_id", "left_semi")
+        return artifacts.plan_flow_artifacts(self.exported_pipes, self.flags, rooted, legacy, roots, globs, deps,
+                                             self.rules.path)
 
     @cached_property
     def plan(self) -> DataFrame:
