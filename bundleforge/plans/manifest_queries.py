@@ -33,6 +33,12 @@ def write_manifest_entries(spark: SparkSession, data_dir: str, out_dir: str) ->
         nodes.unpersist()
 
 
+def quarantine_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifests that are not valid YAML, with the parser's message; their
+    entries are not exported, so a team fixes these first."""
+    return manifests.manifest_quarantine(ExportInputs(spark, data_dir).manifest_nodes)
+
+
 def select_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries marked active, with status Existing or New."""
     return ExportInputs(spark, data_dir).active
