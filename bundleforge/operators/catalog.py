@@ -134,7 +134,7 @@ def library_usage(task_libs: DataFrame, environments: DataFrame, pipeline_defs:
     dep_paths = flow_deps.select("workspace_id", F.col("pipeline_id").alias("asset_id"),
                                  F.explode("dependencies").alias("path"))
     pipe_refs = (lib_paths.unionByName(dep_paths)
-                 .filter(F.col("path").isNotNull() & (F.col("path") != ""))
+                 .filter(F.col("path").isNotNull())
                  .withColumn("asset_type", F.lit("pipeline")))
     refs = job_refs.unionByName(pipe_refs).distinct()
     return (refs.groupBy("workspace_id", "path")

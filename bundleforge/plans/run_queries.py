@@ -78,17 +78,52 @@ def expire_runs(spark: SparkSession, data_dir: str, as_of: _dt.datetime = runs.D
     return runs.expire_runs(runs.latest_run_state(_events(spark, data_dir)), as_of).select("run_id", "saved_at")
 
 
+# Runs kept at 2026-03-15 00:00: saved at most 24 h earlier, or no save time.
+EXPIRE_RUNS_SQL = """
+WITH r AS ({latest})
+SELECT run_id, saved_at FROM r
+WHERE saved_at IS NULL OR saved_at = ''
+   OR try_cast(saved_at AS TIMESTAMP) >= TIMESTAMP '2026-03-15 00:00:00' - INTERVAL 24 HOUR
+""".replace("{latest}", LATEST_RUN_STATE_SQL)
+
+
 def active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs still in progress, stored or only polled."""
     events = _events(spark, data_dir)
     return runs.active_runs(runs.latest_run_state(events), events)
 
 
+# Stored running or pending runs, then never-saved runs whose last update
+# classifies as running.
+ACTIVE_RUNS_SQL = """
+WITH r AS ({latest}),
+stored AS (SELECT run_id, 'stored' AS source FROM r WHERE status IN ('running', 'pending')),
+e AS (SELECT DISTINCT ON (seq) * FROM run_events),
+lu AS (
+  SELECT run_id, arg_max(lifecycle_state, seq) AS l FROM e WHERE op = 'update' GROUP BY run_id
+), polled AS (
+  SELECT run_id, 'polled' AS source FROM lu
+  WHERE run_id NOT IN (SELECT run_id FROM e WHERE op = 'save')
+    AND run_id NOT IN (SELECT run_id FROM stored)
+    AND coalesce(upper(regexp_extract(l, '([^.]*)$', 1)), '') NOT IN ('TERMINATED', 'CANCELLED', 'INTERNAL_ERROR')
+)
+SELECT * FROM stored UNION ALL SELECT * FROM polled
+""".replace("{latest}", LATEST_RUN_STATE_SQL)
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, active and completed stored runs."""
     return runs.run_summary(runs.latest_run_state(_events(spark, data_dir)))
 
 
+RUN_SUMMARY_SQL = """
+WITH r AS ({latest})
+SELECT count(*) AS total, count(*) FILTER (WHERE status IN ('running', 'pending')) AS active,
+       count(*) - count(*) FILTER (WHERE status IN ('running', 'pending')) AS completed
+FROM r
+""".replace("{latest}", LATEST_RUN_STATE_SQL)
+
+
 def run_report(spark: SparkSession, data_dir: str, as_of: _dt.datetime = runs.DEFAULT_AS_OF) -> DataFrame:
     """Elapsed time and outcome details of every stored run."""
     return runs.run_report(runs.latest_run_state(_events(spark, data_dir), with_lists=True), as_of)
