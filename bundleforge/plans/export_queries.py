@@ -210,7 +210,8 @@ def _flow_path_map(inputs: ExportInputs) -> DataFrame:
     refs = (documents.extract_references(inputs.doc_nodes).join(docs, DOCUMENT_KEY)
             .select("manifest_path", "workspace_id", "asset_id", "ref").distinct()
             .withColumn("stem", stem(F.col("ref"))))
-    transfers = (_transfers(inputs).filter((F.col("asset_type") == "pipeline") & F.col("success"))
+    transfers = (outcomes.resolve_transfers(inputs.flow_plan_rows, inputs.objects, inputs.entries)
+                 .filter(F.col("success"))
                  .withColumn("bundle_path", rewrite_path(F.col("path"), inputs.rules.path)))
     by_stem = (transfers.withColumn("stem", stem(F.col("path")))
                .groupBy("manifest_path", "workspace_id", "asset_id", "stem")
@@ -257,8 +258,9 @@ def _export_job_nodes(inputs: ExportInputs) -> DataFrame:
     copy of the document, keyed by '<manifest>\\0<document path>'."""
     docs = _job_documents(inputs).select(*DOCUMENT_KEY, "manifest_path")
     nodes = documents.drop_pause_status(inputs.doc_nodes).join(docs, DOCUMENT_KEY)
-    keyed = nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
-    edited = materialize(documents.add_permissions(keyed.select(*documents.NODE_COLS), inputs.permissions))
+    keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
+                        .select(*documents.NODE_COLS))
+    edited = materialize(documents.add_permissions(keyed, inputs.permissions))
     edited = documents.substitute_in_place(edited, inputs.rules.value)
     edited = documents.normalize_nulls_in_place(edited)
     edited = documents.remap_in_place(_with_manifest(edited), inputs.path_map,
@@ -279,8 +281,9 @@ def _export_flow_nodes(inputs: ExportInputs) -> DataFrame:
     permissions, value rules, nulls, then the pipeline path map."""
     docs = _flow_documents(inputs).select(*DOCUMENT_KEY, "manifest_path")
     nodes = documents.parsed(inputs.doc_nodes).join(docs, DOCUMENT_KEY)
-    keyed = nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
-    edited = materialize(documents.add_permissions(keyed.select(*documents.NODE_COLS), inputs.permissions))
+    keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
+                        .select(*documents.NODE_COLS))
+    edited = materialize(documents.add_permissions(keyed, inputs.permissions))
     edited = documents.substitute_in_place(edited, inputs.rules.value)
     edited = documents.normalize_nulls_in_place(edited)
     pm = _flow_path_map(inputs).filter(F.col("dest").isNotNull())

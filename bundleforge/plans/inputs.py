@@ -162,6 +162,13 @@ class ExportInputs:
         return artifacts.plan_flow_artifacts(self.exported_pipes, self.flags, rooted, legacy, roots, globs, deps,
                                              self.rules.path)
 
+    @cached_property
+    def flow_plan_rows(self) -> DataFrame:
+        """The pipeline part of the artifact plan, in the plan's columns."""
+        return materialize(self.flow_plan.select(
+            "manifest_path", "workspace_id", F.lit("pipeline").alias("asset_type"),
+            F.col("pipeline_id").alias("asset_id"), "ord", "category", "type", "path", "dest_path"))
+
     @cached_property
     def plan(self) -> DataFrame:
         return materialize(artifacts.artifact_plan(self.job_plan, self.flow_plan))

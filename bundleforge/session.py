@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,12 +80,17 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a frame that reads it.
-
-    Used where one result feeds many later steps (the parsed node table, the
-    artifact plan): later plans start from the written rows instead of
-    re-running, and re-planning, the whole lineage.  The copy is reliable, so
-    a lost executor costs a re-read, not a recomputation.
+    """Write ``df`` as a Parquet table under the checkpoint folder and return
+    a frame that reads it.
+
+    Used where one result feeds many later steps (parsed manifests, the
+    definition lookup, library flags, the node table, the artifact plan):
+    later plans start from the written rows instead of re-running, and
+    re-planning, the whole lineage.  The table is computed once, survives a
+    lost executor, and its file sizes let the optimizer pick broadcast
+    joins for small results.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
