@@ -23,6 +23,9 @@ version per batch id:
 - ``commits``: one row per finished batch with its id and the largest event
   time seen, which is the expiry clock.
 
+A tracker keeps the last two versions it wrote and removes older ones it
+wrote itself in the same run.
+
 Spark's own checkpoint records which input files each batch read, so a
 restart resumes after the last committed batch.
 """
@@ -121,6 +124,9 @@ class RunTracker:
         self.spark = spark
         self.root = root
         self.ttl_seconds = ttl_seconds
+        # Versions this tracker wrote in this run; older ones are removed
+        # once two newer versions are committed.
+        self._written: list[int] = []
 
     def _path(self, table: str, version: int) -> str:
         return os.path.join(self.root, table, f"v={version}")
@@ -174,6 +180,24 @@ class RunTracker:
 
         spark.createDataFrame([(batch_id, as_of)], "batch_id bigint, as_of timestamp") \
             .write.mode("append").parquet(os.path.join(self.root, "commits"))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        self._prune()
+
+    def _prune(self) -> None:
+        """Remove versions this tracker wrote that two newer committed
+        versions have replaced."""
+        keep = sorted(self._written)[-2:]
+        old = [v for v in self._written if v not in keep]
+        if not old:
+            return
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        for v in old:
+            for table in ("runs", "extra", "current"):
+                path = jvm.org.apache.hadoop.fs.Path(self._path(table, v))
+                path.getFileSystem(conf).delete(path, True)
+        self._written = keep
 
     def current(self) -> DataFrame:
         """The keyed table of current run states after the last batch."""
