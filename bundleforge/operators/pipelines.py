@@ -119,17 +119,29 @@ def listed_files(objects: DataFrame) -> DataFrame:
 
 def expand_globs(legacy_rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Files each glob pattern includes.  A pattern without '*' is returned
-    as it is, unchecked; other patterns match whole listed paths."""
+    as it is, unchecked; other patterns match whole listed paths.
+
+    Candidates come from equi-joins, never from comparing every pattern with
+    every object: on the folder a pattern lists, and, when the text after
+    its last wildcard ends in a literal extension ('*.py'), on that extension
+    too, since every match must end in it.  A pattern listing a whole
+    workspace ('**/*.py') then meets only that workspace's '.py' files."""
     globs = (legacy_rows.filter((F.col("library_type") == "glob") & F.col("path").isNotNull())
              .select("workspace_id", "pipeline_id", "library_key", F.col("path").alias("pattern")))
     unchecked = (globs.filter(~F.col("pattern").contains("*"))
                  .select("pipeline_id", "library_key", "pattern", F.col("pattern").alias("path"),
                          F.lit(False).alias("matched")))
+    tail = F.regexp_extract(F.col("pattern"), r"([^*?\[\]]*)$", 1)
     wild = (globs.filter(F.col("pattern").contains("*"))
             .select("workspace_id", "pipeline_id", "library_key", "pattern",
-                    glob_dir(F.col("pattern")).alias("dir"), glob_regex(F.col("pattern")).alias("regex")))
-    matched = (wild.join(listed_files(objects), ["workspace_id", "dir"])
-               .filter(F.regexp_like(F.col("path"), F.col("regex")))
+                    glob_dir(F.col("pattern")).alias("dir"), glob_regex(F.col("pattern")).alias("regex"),
+                    F.when(tail.rlike(r"\.[^./]*$"), F.regexp_extract(tail, r"(\.[^./]*)$", 1)).alias("ext")))
+    files = listed_files(objects).withColumn("ext", F.regexp_extract(F.col("path"), r"(\.[^./]*)$", 1))
+    by_ext = wild.filter(F.col("ext").isNotNull()).join(files, ["workspace_id", "dir", "ext"])
+    by_dir = wild.filter(F.col("ext").isNull()).drop("ext").join(files.drop("ext"), ["workspace_id", "dir"])
+    candidates = by_ext.select("pipeline_id", "library_key", "pattern", "path", "regex").unionByName(
+        by_dir.select("pipeline_id", "library_key", "pattern", "path", "regex"))
+    matched = (candidates.filter(F.regexp_like(F.col("path"), F.col("regex")))
                .select("pipeline_id", "library_key", "pattern", "path", F.lit(True).alias("matched"))
                .dropDuplicates(["pipeline_id", "library_key", "path"]))
     return unchecked.unionByName(matched)
