@@ -2,7 +2,7 @@
 
 A window partitioned by the group puts every row of a hot group in one
 task.  ``ordinal`` instead range-partitions by (group, order), numbers rows
-per (partition, group) and adds the counts of earlier partitions, so a
+within each partition and adds the counts of earlier partitions, so a
 group larger than a partition is split across tasks.  ``top_k`` keeps the k
 best rows per (group, salt) first, so the last window sees at most
 k x buckets rows per group.
@@ -16,19 +16,29 @@ from pyspark.sql import functions as F
 
 def ordinal(df: DataFrame, group_cols: list[str], order_cols: list, out: str) -> DataFrame:
     """Add ``out``: the 0-based rank of each row within its group by
-    ``order_cols``, which must order the rows of a group totally."""
+    ``order_cols``, which must order the rows of a group totally.
+
+    Rows are range-partitioned and sorted by (group, order); a row's index
+    within its partition comes from ``monotonically_increasing_id`` (its
+    low bits count records in the partition), so numbering needs no second
+    shuffle.  Only the per-(group, partition) counts are aggregated, and
+    their running sums give each partition's offset within the group."""
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(*[F.col(c) for c in group_cols], *orders)
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*orders)) - 1)
-    counts = local.groupBy(*group_cols, "_part").agg(F.count("*").alias("_n"))
+    groups = [F.col(c) for c in group_cols]
+    part = F.spark_partition_id()
+    # An explicit partition count keeps adaptive execution from coalescing
+    # this shuffle, so both readers of ``ranged`` see the same partitions.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *groups, *orders).sortWithinPartitions(*groups, *orders)
+              .withColumn("_part", part)
+              .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
+    counts = ranged.groupBy(*group_cols, "_part").agg(F.count("*").alias("_n"), F.min("_idx").alias("_start"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, "_part",
+    offsets = counts.select(*group_cols, "_part", "_start",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, [*group_cols, "_part"])
-            .withColumn(out, (F.col("_local") + F.col("_off")).cast("int"))
-            .drop("_part", "_local", "_off"))
+    return (ranged.join(offsets, [*group_cols, "_part"])
+            .withColumn(out, (F.col("_idx") - F.col("_start") + F.col("_off")).cast("int"))
+            .drop("_part", "_idx", "_start", "_off"))
 
 
 def top_k(df: DataFrame, group_cols: list[str], order_cols: list, k: int, out: str,

@@ -75,6 +75,21 @@ def replace_manifest_section(spark: SparkSession, data_dir: str, manifest_path:
     return manifests.replace_section_entries(inputs.table("manifest_files"), names, manifest_path, asset_type, term)
 
 
+# The default selection: jobs of the first manifest's workspace whose name
+# contains 'load', ordered by id text.
+REPLACE_SECTION_SQL = """
+WITH m AS (SELECT manifest_path, workspace_id FROM manifest_files ORDER BY manifest_path LIMIT 1),
+c AS (
+  SELECT m.manifest_path, CAST(j.job_id AS VARCHAR) AS asset_id, j.settings.name AS name
+  FROM job_defs j JOIN m ON j.workspace_id = m.workspace_id
+  WHERE contains(lower(j.settings.name), 'load')
+)
+SELECT manifest_path, 'job' AS asset_type, CAST(row_number() OVER (ORDER BY asset_id) - 1 AS INTEGER) AS entry_pos,
+       asset_id, name, true AS is_existing, true AS is_active, false AS export_libraries
+FROM c
+"""
+
+
 def _first_manifest(inputs: ExportInputs) -> str:
     return inputs.table("manifest_files").agg(F.min("manifest_path")).first()[0]
 
