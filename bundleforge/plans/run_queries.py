@@ -127,3 +127,28 @@ FROM r
 def run_report(spark: SparkSession, data_dir: str, as_of: _dt.datetime = runs.DEFAULT_AS_OF) -> DataFrame:
     """Elapsed time and outcome details of every stored run."""
     return runs.run_report(runs.latest_run_state(_events(spark, data_dir), with_lists=True), as_of)
+
+
+# Elapsed time at 2026-03-15 00:00, and job names or message by outcome.
+RUN_REPORT_SQL = """
+WITH r AS ({latest}),
+e AS (SELECT DISTINCT ON (seq) * FROM run_events),
+s AS (SELECT run_id, arg_max(workflows, seq) AS workflows FROM e WHERE op = 'save' GROUP BY run_id),
+o AS (
+  SELECT r.*, s.workflows, upper(regexp_extract(lifecycle_state, '([^.]*)$', 1)) AS st,
+         upper(regexp_extract(result_state, '([^.]*)$', 1)) AS rs
+  FROM r LEFT JOIN s ON r.run_id = s.run_id
+), c AS (
+  SELECT *, CASE WHEN lifecycle_state IS NULL THEN NULL
+                 WHEN st = 'TERMINATED' AND rs = 'SUCCESS' THEN 'success'
+                 WHEN st IN ('TERMINATED', 'CANCELLED', 'INTERNAL_ERROR') THEN 'failed'
+                 ELSE 'running' END AS outcome
+  FROM o
+)
+SELECT run_id, epoch(TIMESTAMP '2026-03-15 00:00:00') - start_time AS elapsed_seconds, outcome,
+  CASE WHEN outcome = 'success' THEN
+    list_transform(list_filter(workflows, lambda w: w.is_active IS DISTINCT FROM false),
+                   lambda w: coalesce(w.job_name, 'Job ' || CAST(w.job_id AS VARCHAR))) END AS job_names,
+  CASE WHEN outcome = 'failed' THEN state_message END AS message
+FROM c
+""".replace("{latest}", LATEST_RUN_STATE_SQL)
