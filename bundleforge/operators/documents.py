@@ -169,7 +169,7 @@ def classify_documents(nodes: DataFrame) -> DataFrame:
     NULL when it does not parse."""
     docs = nodes.filter((F.col("asset_type") == "pipeline") & F.col("path").endswith(".pipeline.yml"))
     is_glob = (F.size("keys") > 0) & (last_key() == "glob")
-    is_legacy = ((F.col("kind") == "str") & F.array_contains(F.col("keys"), "path")
+    is_legacy = ((F.col("kind") == "str") & (F.size("keys") > 0) & (last_key() == "path")
                  & F.col("value").contains("../src/"))
     per = docs.groupBy("workspace_id", "asset_id", "path").agg(
         F.max(F.coalesce(is_glob, F.lit(False)).cast("int")).alias("g"),

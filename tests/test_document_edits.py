@@ -134,3 +134,33 @@ def test_cluster_conf_and_permissions(spark, request, which):
     assert got_conf == want_conf
     got_perm = {tuple(x) for x in document_queries.attach_permissions(spark, data_dir).collect()}
     assert got_perm == want_perm
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_classify_documents(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+
+    def has_glob(node):
+        if isinstance(node, dict):
+            return "glob" in node or any(has_glob(v) for v in node.values())
+        return isinstance(node, list) and any(has_glob(v) for v in node)
+
+    def has_src(node):
+        if isinstance(node, dict):
+            return any((k == "path" and isinstance(v, str) and "../src/" in v) or has_src(v)
+                       for k, v in node.items())
+        return isinstance(node, list) and any(has_src(v) for v in node)
+
+    want = set()
+    for r in read_table(spark, data_dir, "staged_files").collect():
+        if r.asset_type != "pipeline" or not r.path.endswith(".pipeline.yml"):
+            continue
+        try:
+            doc = yaml.safe_load(r.text)
+        except yaml.YAMLError:
+            want.add((r.workspace_id, r.asset_id, r.path, None))
+            continue
+        style = "glob" if has_glob(doc) else "legacy" if has_src(doc) else "unknown"
+        want.add((r.workspace_id, r.asset_id, r.path, style))
+    got = {tuple(x) for x in document_queries.classify_documents(spark, data_dir).collect()}
+    assert got == want
