@@ -142,7 +142,8 @@ class ExportInputs:
 
     @cached_property
     def job_plan(self) -> DataFrame:
-        return artifacts.job_artifact_plan(self.exported_jobs, self.flags, self.table("job_defs"), self.rules.path)
+        return materialize(artifacts.job_artifact_plan(self.exported_jobs, self.flags, self.table("job_defs"),
+                                                       self.rules.path))
 
     # Exported pipelines only: roots and globs are expanded for the pipelines
     # an export takes, not for every definition (the filter cannot pass the
@@ -159,15 +160,15 @@ class ExportInputs:
         roots = pipelines.expand_roots(self.export_classified, self.objects, self.rules.path)
         globs = pipelines.expand_globs(legacy, self.objects)
         deps = self.flow_deps.join(self.export_classified.select("pipeline_id"), "pipeline_id", "left_semi")
-        return artifacts.plan_flow_artifacts(self.exported_pipes, self.flags, rooted, legacy, roots, globs, deps,
-                                             self.rules.path)
+        return materialize(artifacts.plan_flow_artifacts(self.exported_pipes, self.flags, rooted, legacy, roots,
+                                                         globs, deps, self.rules.path))
 
     @cached_property
     def flow_plan_rows(self) -> DataFrame:
         """The pipeline part of the artifact plan, in the plan's columns."""
-        return materialize(self.flow_plan.select(
+        return self.flow_plan.select(
             "manifest_path", "workspace_id", F.lit("pipeline").alias("asset_type"),
-            F.col("pipeline_id").alias("asset_id"), "ord", "category", "type", "path", "dest_path"))
+            F.col("pipeline_id").alias("asset_id"), "ord", "category", "type", "path", "dest_path")
 
     @cached_property
     def plan(self) -> DataFrame:
