@@ -139,3 +139,33 @@ def test_export_flows_documents(spark, request, which):
         want = expected_flow_document(copy.deepcopy(doc), perms.get((r.workspace_id, "pipeline", r.asset_id), []),
                                       value_rules, maps.get((r.manifest_path, r.asset_id), {}))
         assert ordered(yaml.safe_load(r.text)) == ordered(want), (r.manifest_path, r.asset_id, r.path)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_remap_job_paths(spark, request, which):
+    from test_document_edits import walk
+
+    data_dir = request.getfixturevalue(which)
+    chosen = {}
+    for r in export_queries.discover_staged_files(spark, data_dir).collect():
+        if r.asset_type != "job" or r.role == "source":
+            continue
+        k = (r.manifest_path, r.asset_id)
+        rank = (r.role != "document", r.path)
+        if k not in chosen or rank < chosen[k]:
+            chosen[k] = rank
+    maps = {}
+    for m in export_queries.build_path_map(spark, data_dir).collect():
+        maps.setdefault((m.manifest_path, m.asset_id), {})[m.src] = m.dest
+    docs = {(r.asset_id, r.path): doc for r, doc in documents(spark, data_dir) if r.asset_type == "job"}
+    want = set()
+    for (manifest, asset_id), (_, path) in chosen.items():
+        doc = docs.get((asset_id, path))
+        if doc is None:
+            continue
+        for pos, keys, node, _ in walk(doc):
+            if isinstance(node, str) and len(keys) > 3 and keys[:2] == ("resources", "jobs") and keys[3:] in SLOTS:
+                want.add((manifest, asset_id, pos, node, maps.get((manifest, asset_id), {}).get(node, node)))
+    got = {(r.manifest_path, r.asset_id, tuple(r.pos), r.value, r.new_value)
+           for r in export_queries.remap_job_paths(spark, data_dir).collect()}
+    assert got == want
