@@ -201,17 +201,6 @@ def remap_values(candidates: DataFrame, path_map: DataFrame, keys: list[str]) ->
 NODE_COLS = [*DOCUMENT_KEY, "pos", "keys", "kind", "value"]
 
 
-def apply_values(nodes: DataFrame, edits: DataFrame, kind_col: str | None = None) -> DataFrame:
-    """Replace the value (and optionally the kind) of nodes named by
-    ``edits`` (document key, pos, new_value[, new_kind])."""
-    cols = [*DOCUMENT_KEY, "pos", "new_value"] + ([kind_col] if kind_col else [])
-    e = edits.select(*cols).withColumn("_hit", F.lit(True))
-    j = nodes.join(e, [*DOCUMENT_KEY, "pos"], "left")
-    value = F.when(F.col("_hit"), F.col("new_value")).otherwise(F.col("value"))
-    kind = F.when(F.col("_hit"), F.col(kind_col)).otherwise(F.col("kind")) if kind_col else F.col("kind")
-    return j.select(*DOCUMENT_KEY, "pos", "keys", kind.alias("kind"), value.alias("value"))
-
-
 def add_permissions(nodes: DataFrame, permissions: DataFrame) -> DataFrame:
     """Nodes with each asset's permission list attached to its body: jobs
     only when the key is absent (an empty list too), pipelines only when

@@ -199,3 +199,11 @@ def test_attach_definitions(spark, request, which):
         want.add((e[0], e[2], e[3], e[4], found, reason, name))
     got = {tuple(r) for r in export_queries.attach_definitions(spark, data_dir).collect()}
     assert got == want
+
+
+def test_write_manifest_entries(spark, mid_dir, scratch):
+    paths = manifest_queries.write_manifest_entries(spark, mid_dir, scratch)
+    written = sorted(map(tuple, spark.read.parquet(paths["entries"]).collect()), key=repr)
+    assert written == sorted(expected_entries(spark, mid_dir), key=repr)
+    bad = {r.manifest_path for r in spark.read.parquet(paths["quarantine"]).collect()}
+    assert bad == {r.manifest_path for r, doc in parsed_manifests(spark, mid_dir) if doc is Exception}
