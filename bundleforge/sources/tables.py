@@ -1,15 +1,42 @@
-"""Readers for the exported dumps, one Parquet table per name."""
+"""Readers for the exported dumps: Parquet tables, or JSON-lines dumps.
+
+Schemas are always explicit.  A JSON dump may hold records that do not
+parse or do not fit the schema; those become error rows beside the good
+ones instead of failing the read.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bundleforge.schemas import TABLE_SCHEMAS
 
+CORRUPT = "_corrupt_record"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its explicit schema."""
     schema = TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def read_json_dump(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Read a JSON-lines dump of table ``name`` (for example ``job_defs``).
+
+    Returns (rows, errors): the records that fit the table's schema, and one
+    row per unreadable record with its raw text.  The corrupt-record column
+    is kept only until both frames are split, so nothing downstream sees it.
+    """
+    schema = f"{TABLE_SCHEMAS[name]}, {CORRUPT} string"
+    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", CORRUPT).json(path))
+    good = raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    # The error rows carry the table's first column as far as it parsed
+    # (often the id), next to the raw record.
+    key = raw.columns[0]
+    bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
+        F.lit(name).alias("table"), F.col(key).cast("string").alias("key"), F.col(CORRUPT).alias("record"))
+    return good, bad

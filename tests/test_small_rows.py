@@ -35,3 +35,24 @@ def test_replace_section_keeps_other_sections_and_order(spark):
         {"job_name": "nightly load", "job_id": 20, "is_existing": True, "is_active": True, "export_libraries": False},
         {"job_name": "Load x", "job_id": 3, "is_existing": True, "is_active": True, "export_libraries": False}]
     assert "job_id: 20" in dump_document(tree, job_style=False)
+
+
+def test_json_dump_splits_unreadable_records(spark, scratch):
+    from bundleforge.sources.tables import read_json_dump
+
+    # Made-up dump lines: two good job records, one broken line, one with a
+    # wrongly typed id.
+    lines = [
+        '{"job_id": 1, "workspace_id": "w", "created_time": 5, "settings": {"name": "a", "tasks": []}}',
+        '{"job_id": 2, "workspace_id": "w", "created_time": 6, "settings": null}',
+        '{"job_id": 3, "workspace_id": ',
+        '{"job_id": "not a number", "workspace_id": "w", "created_time": 7}',
+    ]
+    path = scratch + "/jobs.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    good, bad = read_json_dump(spark, path, "job_defs")
+    good, bad = good.cache(), bad.cache()
+    assert sorted(r.job_id for r in good.collect()) == [1, 2]
+    assert sorted(r.record for r in bad.collect()) == sorted(lines[2:])
+    assert "_corrupt_record" not in good.columns
