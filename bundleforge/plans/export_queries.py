@@ -78,7 +78,7 @@ def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(inputs: ExportInputs) -> DataFrame:
     return outcomes.export_outcomes(inputs.attached, inputs.exported, inputs.permissions,
-                                    inputs.missing_documents, inputs.doc_nodes)
+                                    inputs.missing_documents, inputs.export_doc_nodes)
 
 
 def export_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,27 +177,19 @@ def write_relocated_notebooks(spark: SparkSession, data_dir: str, out_root: str)
 
 
 def _job_documents(inputs: ExportInputs) -> DataFrame:
-    """The one document per exported job that its export rewrites: the
-    resource document, else the first fallback document by path."""
-    docs = staging.discover_staged_files(inputs.exported_jobs, inputs.staged).filter(
-        F.col("role").isin("document", "fallback_document"))
-    pick = (docs.groupBy("manifest_path", "workspace_id", "asset_type", "asset_id")
-            .agg(F.min(F.struct((F.col("role") != "document").alias("fb"), "path")).alias("d")))
-    return pick.select("manifest_path", "workspace_id", "asset_type", "asset_id", F.col("d.path").alias("path"))
+    return inputs.job_documents
 
 
 def remap_job_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path slots of each exported job's document with their remapped value."""
     inputs = ExportInputs(spark, data_dir)
-    slots = documents.job_path_slots(inputs.doc_nodes).join(_job_documents(inputs), DOCUMENT_KEY)
+    slots = documents.job_path_slots(inputs.export_doc_nodes).join(_job_documents(inputs), DOCUMENT_KEY)
     out = documents.remap_values(slots, inputs.path_map, ["manifest_path", "workspace_id", "asset_id"])
     return out.select("manifest_path", "asset_id", "pos", "value", "new_value")
 
 
 def _flow_documents(inputs: ExportInputs) -> DataFrame:
-    docs = staging.discover_staged_files(inputs.exported_pipes, inputs.staged).filter(
-        F.col("role").isin("document", "fallback_document"))
-    return docs.select("manifest_path", "workspace_id", "asset_type", "asset_id", "path")
+    return inputs.flow_documents
 
 
 def _flow_path_map(inputs: ExportInputs) -> DataFrame:
@@ -207,10 +199,10 @@ def _flow_path_map(inputs: ExportInputs) -> DataFrame:
     legacy = inputs.classified.filter(F.col("kind") == "legacy").select(
         "workspace_id", F.col("pipeline_id").alias("asset_id"))
     docs = _flow_documents(inputs).join(legacy, ["workspace_id", "asset_id"], "left_semi")
-    refs = (documents.extract_references(inputs.doc_nodes).join(docs, DOCUMENT_KEY)
+    refs = (documents.extract_references(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
             .select("manifest_path", "workspace_id", "asset_id", "ref").distinct()
             .withColumn("stem", stem(F.col("ref"))))
-    transfers = (outcomes.resolve_transfers(inputs.flow_plan_rows, inputs.objects, inputs.entries)
+    transfers = (outcomes.resolve_transfers(inputs.legacy_flow_rows, inputs.objects, inputs.entries)
                  .filter(F.col("success"))
                  .withColumn("bundle_path", rewrite_path(F.col("path"), inputs.rules.path)))
     by_stem = (transfers.withColumn("stem", stem(F.col("path")))
@@ -239,7 +231,7 @@ def remap_flow_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """String values of each exported pipeline's document that equal a
     source of its path map, with the destination that replaces them."""
     inputs = ExportInputs(spark, data_dir)
-    strs = (documents.parsed(inputs.doc_nodes).filter(F.col("kind") == "str")
+    strs = (documents.parsed(inputs.export_doc_nodes).filter(F.col("kind") == "str")
             .join(_flow_documents(inputs), DOCUMENT_KEY))
     pm = _flow_path_map(inputs).filter(F.col("dest").isNotNull())
     out = documents.remap_values(strs, pm, ["manifest_path", "workspace_id", "asset_id"])
@@ -257,7 +249,7 @@ def _export_job_nodes(inputs: ExportInputs) -> DataFrame:
     path slots, cluster confs.  Each manifest that lists a job edits its own
     copy of the document, keyed by '<manifest>\\0<document path>'."""
     docs = _job_documents(inputs).select(*DOCUMENT_KEY, "manifest_path")
-    nodes = documents.drop_pause_status(inputs.doc_nodes).join(docs, DOCUMENT_KEY)
+    nodes = documents.drop_pause_status(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
     keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
                         .select(*documents.NODE_COLS))
     edited = materialize(documents.add_permissions(keyed, inputs.permissions))
@@ -280,7 +272,7 @@ def _export_flow_nodes(inputs: ExportInputs) -> DataFrame:
     """Node table of every exported pipeline's rewritten document:
     permissions, value rules, nulls, then the pipeline path map."""
     docs = _flow_documents(inputs).select(*DOCUMENT_KEY, "manifest_path")
-    nodes = documents.parsed(inputs.doc_nodes).join(docs, DOCUMENT_KEY)
+    nodes = documents.parsed(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
     keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
                         .select(*documents.NODE_COLS))
     edited = materialize(documents.add_permissions(keyed, inputs.permissions))

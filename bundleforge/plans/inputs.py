@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundleforge.operators import acls, artifacts, catalog, documents, jobs, manifests, pipelines, staging
-from bundleforge.sources.rules import RuleSets, load_rules
+from bundleforge.schemas import DOCUMENT_KEY
 from bundleforge.session import materialize
+from bundleforge.sources.rules import RuleSets, load_rules
 from bundleforge.sources.tables import read_table
 
 
@@ -153,20 +154,26 @@ class ExportInputs:
         ids = self.exported_pipes.select("workspace_id", F.col("asset_id").alias("pipeline_id"))
         return materialize(self.classified.join(ids, ["workspace_id", "pipeline_id"], "left_semi"))
 
-    @cached_property
-    def flow_plan(self) -> DataFrame:
-        rooted = pipelines.flatten_rooted_flows(self.export_classified)
-        legacy = pipelines.flatten_legacy_flows(self.export_classified)
-        roots = pipelines.expand_roots(self.export_classified, self.objects, self.rules.path)
+    def _plan_flows(self, classified: DataFrame) -> DataFrame:
+        rooted = pipelines.flatten_rooted_flows(classified)
+        legacy = pipelines.flatten_legacy_flows(classified)
+        roots = pipelines.expand_roots(classified, self.objects, self.rules.path)
         globs = pipelines.expand_globs(legacy, self.objects)
-        deps = self.flow_deps.join(self.export_classified.select("pipeline_id"), "pipeline_id", "left_semi")
+        deps = self.flow_deps.join(classified.select("pipeline_id"), "pipeline_id", "left_semi")
         return materialize(artifacts.plan_flow_artifacts(self.exported_pipes, self.flags, rooted, legacy, roots,
                                                          globs, deps, self.rules.path))
 
     @cached_property
-    def flow_plan_rows(self) -> DataFrame:
-        """The pipeline part of the artifact plan, in the plan's columns."""
-        return self.flow_plan.select(
+    def flow_plan(self) -> DataFrame:
+        return self._plan_flows(self.export_classified)
+
+    @cached_property
+    def legacy_flow_rows(self) -> DataFrame:
+        """The plan rows of exported legacy pipelines, in the plan's columns.
+        A legacy pipeline has no root, so its positions are the same as in
+        the whole plan; root folders are not expanded for it."""
+        legacy = self.export_classified.filter(F.col("kind") == "legacy")
+        return self._plan_flows(legacy).select(
             "manifest_path", "workspace_id", F.lit("pipeline").alias("asset_type"),
             F.col("pipeline_id").alias("asset_id"), "ord", "category", "type", "path", "dest_path")
 
@@ -183,6 +190,36 @@ class ExportInputs:
     def doc_nodes(self) -> DataFrame:
         return materialize(documents.document_nodes(self.staged))
 
+    @cached_property
+    def job_documents(self) -> DataFrame:
+        """The one document per exported job that its export rewrites: the
+        resource document, else the first fallback document by path."""
+        docs = staging.discover_staged_files(self.exported_jobs, self.staged).filter(
+            F.col("role").isin("document", "fallback_document"))
+        pick = (docs.groupBy("manifest_path", "workspace_id", "asset_type", "asset_id")
+                .agg(F.min(F.struct((F.col("role") != "document").alias("fb"), "path")).alias("d")))
+        return materialize(pick.select("manifest_path", "workspace_id", "asset_type", "asset_id",
+                                       F.col("d.path").alias("path")))
+
+    @cached_property
+    def flow_documents(self) -> DataFrame:
+        """Every resource document (or fallback) of each exported pipeline."""
+        docs = staging.discover_staged_files(self.exported_pipes, self.staged).filter(
+            F.col("role").isin("document", "fallback_document"))
+        return materialize(docs.select("manifest_path", "workspace_id", "asset_type", "asset_id", "path"))
+
+    @cached_property
+    def export_doc_nodes(self) -> DataFrame:
+        """Nodes of the documents the exports edit, and of the expected
+        resource documents whose parse errors fail an export.  Only these
+        are parsed: the semi-join runs before the parser, which filters
+        cannot pass."""
+        expected = self.exported.select("workspace_id", "asset_type", "asset_id",
+                                        staging.expected_document().alias("path"))
+        keys = (self.job_documents.select(*DOCUMENT_KEY).unionByName(self.flow_documents.select(*DOCUMENT_KEY))
+                .unionByName(expected).distinct())
+        return materialize(documents.document_nodes(self.staged.join(keys, DOCUMENT_KEY, "left_semi")))
+
     @cached_property
     def permissions(self) -> DataFrame:
         return acls.normalize_acls(self.table("asset_acls"))
