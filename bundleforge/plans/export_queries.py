@@ -78,7 +78,7 @@ def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(inputs: ExportInputs) -> DataFrame:
     return outcomes.export_outcomes(inputs.attached, inputs.exported, inputs.permissions,
-                                    inputs.missing_documents, inputs.export_doc_nodes)
+                                    inputs.missing_documents, inputs.expected_doc_nodes)
 
 
 def export_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

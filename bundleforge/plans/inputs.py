@@ -210,16 +210,20 @@ class ExportInputs:
 
     @cached_property
     def export_doc_nodes(self) -> DataFrame:
-        """Nodes of the documents the exports edit, and of the expected
-        resource documents whose parse errors fail an export.  Only these
-        are parsed: the semi-join runs before the parser, which filters
-        cannot pass."""
-        expected = self.exported.select("workspace_id", "asset_type", "asset_id",
-                                        staging.expected_document().alias("path"))
+        """Nodes of the documents the exports edit.  Only these are parsed:
+        the semi-join runs before the parser, which filters cannot pass."""
         keys = (self.job_documents.select(*DOCUMENT_KEY).unionByName(self.flow_documents.select(*DOCUMENT_KEY))
-                .unionByName(expected).distinct())
+                .distinct())
         return materialize(documents.document_nodes(self.staged.join(keys, DOCUMENT_KEY, "left_semi")))
 
+    @cached_property
+    def expected_doc_nodes(self) -> DataFrame:
+        """Nodes of each exported asset's expected resource document, whose
+        parse error fails its export."""
+        expected = self.exported.select("workspace_id", "asset_type", "asset_id",
+                                        staging.expected_document().alias("path"))
+        return documents.document_nodes(self.staged.join(expected, DOCUMENT_KEY, "left_semi"))
+
     @cached_property
     def permissions(self) -> DataFrame:
         return acls.normalize_acls(self.table("asset_acls"))
