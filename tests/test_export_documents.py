@@ -169,3 +169,28 @@ def test_remap_job_paths(spark, request, which):
     got = {(r.manifest_path, r.asset_id, tuple(r.pos), r.value, r.new_value)
            for r in export_queries.remap_job_paths(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_remap_flow_paths(spark, request, which):
+    from test_document_edits import walk
+
+    data_dir = request.getfixturevalue(which)
+    maps = {}
+    for m in export_queries.match_flow_sources(spark, data_dir).filter("dest IS NOT NULL").collect():
+        maps.setdefault((m.manifest_path, m.pipeline_id), {})[m.src] = m.dest
+    chosen = {(r.manifest_path, r.asset_id, r.path) for r in export_queries.discover_staged_files(spark, data_dir)
+              .collect() if r.asset_type == "pipeline" and r.role != "source"}
+    docs = {(r.asset_id, r.path): doc for r, doc in documents(spark, data_dir) if r.asset_type == "pipeline"}
+    want = set()
+    for manifest, asset_id, path in chosen:
+        doc = docs.get((asset_id, path))
+        m = maps.get((manifest, asset_id), {})
+        if doc is None:
+            continue
+        for pos, _, node, _ in walk(doc):
+            if isinstance(node, str) and node in m and m[node] != node:
+                want.add((manifest, asset_id, path, pos, node, m[node]))
+    got = {(r.manifest_path, r.asset_id, r.path, tuple(r.pos), r.value, r.new_value)
+           for r in export_queries.remap_flow_paths(spark, data_dir).collect()}
+    assert got == want
