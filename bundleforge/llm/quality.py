@@ -2,7 +2,7 @@
 
 Two raw-content zstandard dictionaries hold snippets of good and of bad texts.
 How much smaller the good one makes a text, by byte of text, is turned into a
-probability by logistic regression on labelled texts.
+probability by isotonic regression on labelled texts.
 """
 
 from __future__ import annotations
@@ -25,17 +25,17 @@ SETTINGS = {"min_match": 6, "table_log": 15, "slice_bytes": 4096}
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionary contents and the line that maps a size difference to log-odds."""
+    """Dictionary contents and the points of the curve from size differences to probabilities."""
 
     good: bytes
     bad: bytes
-    intercept: float = 0.0
-    slope: float = 1.0
+    differences: tuple[float, ...] = (-1.0, 1.0)
+    probabilities: tuple[float, ...] = (0.0, 1.0)
 
 
 def size_differences(docs: DataFrame, model: QualityModel, id_col: str, text_col: str, batch_bytes: int = 8 << 20) -> DataFrame:
-    """``id_col`` and ``difference``: (size with the bad dictionary - size with the
-    good one) / bytes of text; 0 for an empty or null text."""
+    """``id_col``, ``difference``: (size with the bad dictionary - size with the good
+    one) / bytes of text, 0 for an empty or null text, and its probability as ``score``."""
     ship_package(docs.sparkSession)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,24 +46,31 @@ def size_differences(docs: DataFrame, model: QualityModel, id_col: str, text_col
                 data = (text or "").encode("utf-8", "replace")
                 good, bad = compressor.sizes(data)
                 found.append((bad - good) / max(1, len(data)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.float64())], ["id", "difference"])
+            scores = np.interp(found, model.differences, model.probabilities)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.float64()), pa.array(scores, pa.float64())],
+                                             ["id", "difference", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = StructType([rows.schema["id"], StructField("difference", DoubleType())])
+    schema = StructType([rows.schema["id"], StructField("difference", DoubleType()), StructField("score", DoubleType())])
     return rows.mapInArrow(compare, schema).withColumnRenamed("id", id_col)
 
 
-def fit_line(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 50) -> tuple[float, float]:
-    """Intercept and slope of a logistic regression of ``y`` (0 or 1) on ``x``, by Newton steps."""
-    scale = float(x.std()) or 1.0
-    design = np.column_stack([np.ones(len(x)), x / scale])
-    weights = np.zeros(2)
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (y - p) - penalty * weights
-        curve = (design * (p * (1 - p))[:, None]).T @ design + penalty * np.eye(2)
-        weights = weights + np.linalg.solve(curve, slope)
-    return float(weights[0]), float(weights[1] / scale)
+def fit_curve(x: np.ndarray, y: np.ndarray, groups: int = 50) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    """A curve that never falls, from values ``x`` to the share of ``y`` = 1 near them.
+
+    Isotonic regression over ``groups`` groups of equal size; neighbours that
+    would make the curve fall are merged.  Points of equal height keep a
+    slight slope, so that different values keep their order."""
+    order = np.argsort(x, kind="stable")
+    merged: list[list[float]] = []  # share, rows, middle
+    for part in np.array_split(order, min(groups, len(x))):
+        merged.append([(y[part].sum() + y.mean()) / (len(part) + 1), len(part), float(np.median(x[part]))])
+        while len(merged) > 1 and merged[-2][0] >= merged[-1][0]:
+            (p, n, u), (q, m, v) = merged[-2:]
+            merged[-2:] = [[(p * n + q * m) / (n + m), n + m, (u * n + v * m) / (n + m)]]
+    shares, _, middles = zip(*merged, strict=True)
+    edge = float(x.max() - x.min()) + 1e-9
+    return (middles[0] - edge, *middles, middles[-1] + edge), (0.0, *shares, 1.0)
 
 
 def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
@@ -71,10 +78,9 @@ def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     """Learn from rows labelled 1 (good) or 0 (bad).
 
     The dictionaries hold at most ``snippets`` snippets of ``chars`` characters
-    each; the line is fitted on the ``calibration_rows`` texts with the largest
+    each; the curve is fitted on the ``calibration_rows`` texts with the largest
     hashes, which the dictionaries, made of those with the smallest, rarely
-    hold.  Rows without label or text are left out; without any of either
-    class, scores are all about the share of good rows.
+    hold.  Rows without label or text are left out.
     """
     known = labelled.filter(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
     found = class_snippets(known, label_col, text_col, snippets, chars)
@@ -85,11 +91,10 @@ def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     if not rows:
         return model
     x, y = np.array([r["difference"] for r in rows]), np.array([float(r["label"]) for r in rows])
-    return QualityModel(model.good, model.bad, *fit_line(x, y))
+    return QualityModel(model.good, model.bad, *fit_curve(x, y))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_col`` and ``score``, the probability (0 to 1)
     that the text is good.  Empty and null texts get the score of no difference."""
-    odds = F.lit(model.intercept) + F.lit(model.slope) * F.col("difference")
-    return size_differences(docs, model, id_col, text_col).select(id_col, (1 / (1 + F.exp(-odds))).alias("score"))
+    return size_differences(docs, model, id_col, text_col).select(id_col, "score")
