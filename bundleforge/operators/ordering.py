@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bundleforge.session import materialize
+
 
 def ordinal(df: DataFrame, group_cols: list[str], order_cols: list, out: str) -> DataFrame:
     """Add ``out``: the 0-based rank of each row within its group by
@@ -21,24 +23,25 @@ def ordinal(df: DataFrame, group_cols: list[str], order_cols: list, out: str) ->
     Rows are range-partitioned and sorted by (group, order); a row's index
     within its partition comes from ``monotonically_increasing_id`` (its
     low bits count records in the partition), so numbering needs no second
-    shuffle.  Only the per-(group, partition) counts are aggregated, and
-    their running sums give each partition's offset within the group."""
+    shuffle.  They are stored with that index, since a range partitioning
+    that is computed twice may cut elsewhere the second time.  Only the
+    per-(group, partition) counts are aggregated, and their running sums
+    give each partition's offset within the group."""
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     groups = [F.col(c) for c in group_cols]
     part = F.spark_partition_id()
-    # An explicit partition count keeps adaptive execution from coalescing
-    # this shuffle, so both readers of ``ranged`` see the same partitions.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *groups, *orders).sortWithinPartitions(*groups, *orders)
-              .withColumn("_part", part)
-              .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
+    ranged = materialize(df.repartitionByRange(*groups, *orders).sortWithinPartitions(*groups, *orders)
+                         .withColumn("_part", part)
+                         .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
     counts = ranged.groupBy(*group_cols, "_part").agg(F.count("*").alias("_n"), F.min("_idx").alias("_start"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, "_part", "_start",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (ranged.join(offsets, [*group_cols, "_part"])
+    offsets = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in [*group_cols, "_part"]], "_start", "_off")
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*group_cols, "_part"]]
+    return (ranged.join(offsets, same)
             .withColumn(out, (F.col("_idx") - F.col("_start") + F.col("_off")).cast("int"))
-            .drop("_part", "_idx", "_start", "_off"))
+            .drop("_part", "_idx", "_start", "_off", *[f"_of_{c}" for c in [*group_cols, "_part"]]))
 
 
 def top_k(df: DataFrame, group_cols: list[str], order_cols: list, k: int, out: str,
