@@ -102,7 +102,7 @@ def plan_flow_artifacts(exported_pipes: DataFrame, flags: DataFrame, rooted_rows
                         path_rules: tuple[Rule, ...]) -> DataFrame:
     """Files each exported pipeline copies, in order: root files, then
     libraries in list order (glob matches by path), then environment
-    dependencies.  Wheels, jars, file libraries and dependencies only when
+    dependencies (``deps``: those of legacy pipelines).  Wheels, jars, file libraries and dependencies only when
     the library flag is on; '.py' and '.sql' file libraries never."""
     on = (flags.filter(F.col("asset_type") == "pipeline")
           .groupBy("manifest_path", F.col("asset_id").alias("pipeline_id"))
@@ -141,9 +141,7 @@ def plan_flow_artifacts(exported_pipes: DataFrame, flags: DataFrame, rooted_rows
     lib_suffix = p.endswith(".whl") | p.endswith(".jar")
     globbed = rows(glob_rows.filter(code_suffix | lib_suffix), 1, F.col("lib_pos"), F.lit(0), p, "glob", p) \
         .withColumn("_needs_flag", ~code_suffix)
-    legacy_ids = legacy_rows.select("pipeline_id").distinct()
-    dep_rows = (deps.join(legacy_ids, "pipeline_id", "left_semi")
-                .select("pipeline_id", F.posexplode("dependencies").alias("dep_pos", "path")))
+    dep_rows = deps.select("pipeline_id", F.posexplode("dependencies").alias("dep_pos", "path"))
     env = rows(dep_rows, 2, F.lit(0), F.col("dep_pos"), empty, "environment_library", p) \
         .withColumn("_needs_flag", F.lit(True))
     parts = root_files.unionByName(externals).unionByName(libraries).unionByName(globbed).unionByName(env)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from bundleforge.functions.scoring import fuzzy_score
 from bundleforge.functions.text import resource_key, strip_ws
+from bundleforge.operators.components import connected_components
 from bundleforge.operators.jobs import kept_dependency
-from bundleforge.operators.ordering import top_k
+from bundleforge.operators.ordering import ordinal, top_k
+from bundleforge.session import materialize
 
 CHECKED_ROOTS = ("/Workspace/", "/Users/", "/Repos/", "/Shared/")
 
@@ -78,10 +80,8 @@ def _grams(col, sizes=(1, 2, 3)):
     return F.array_distinct(F.filter(F.flatten(F.array(*parts)), lambda g: g != ""))
 
 
-def search_assets(catalog: DataFrame, search_terms: DataFrame, page_size: int = 10) -> DataFrame:
-    """For each term (trimmed, lower-cased), assets whose lower-cased name
-    contains it, ordered by asset type and id: page 1, and the match count."""
-    terms = search_terms.select("term_id", F.lower(strip_ws(F.col("term"))).alias("t"))
+def search_matches(catalog: DataFrame, terms: DataFrame) -> DataFrame:
+    """Assets whose lower-cased name contains each distinct ``t`` of ``terms``."""
     distinct_terms = terms.select("t").distinct()
     names = catalog.select("asset_type", "asset_id", "name", F.lower(F.col("name")).alias("lname"))
     # A name containing the term contains its first three characters: an
@@ -93,7 +93,14 @@ def search_assets(catalog: DataFrame, search_terms: DataFrame, page_size: int =
                .drop("gram", "lname"))
     everything = (names.drop("lname").withColumn("t", F.lit(""))
                   .join(distinct_terms, "t", "left_semi"))
-    matches = matches.unionByName(everything)
+    return matches.unionByName(everything)
+
+
+def search_assets(catalog: DataFrame, search_terms: DataFrame, page_size: int = 10) -> DataFrame:
+    """For each term (trimmed, lower-cased), assets whose lower-cased name
+    contains it, ordered by asset type and id: page 1, and the match count."""
+    terms = search_terms.select("term_id", F.lower(strip_ws(F.col("term"))).alias("t"))
+    matches = search_matches(catalog, terms)
     totals = matches.groupBy("t").agg(F.count("*").cast("bigint").alias("total"))
     page = top_k(matches, ["t"], ["asset_type", "asset_id"], page_size, "rank", ["asset_type", "asset_id"])
     per_term = page.join(totals, "t")
@@ -101,6 +108,18 @@ def search_assets(catalog: DataFrame, search_terms: DataFrame, page_size: int =
             .select("term_id", "rank", "asset_type", "asset_id", "name", "total"))
 
 
+def search_pages(catalog: DataFrame, search_terms: DataFrame, page_size: int = 10) -> DataFrame:
+    """Every match of each term, in the order of ``search_assets``, with its
+    page, its position there and the term's number of pages (all from 1)."""
+    terms = search_terms.select("term_id", F.lower(strip_ws(F.col("term"))).alias("t"))
+    placed = ordinal(search_matches(catalog, terms), ["t"], ["asset_type", "asset_id"], "at")
+    pages = placed.groupBy("t").agg(F.floor((F.count("*") - 1) / page_size).cast("bigint").alias("last"))
+    return (terms.join(placed.join(pages, "t"), "t")
+            .select("term_id", (F.floor(F.col("at") / page_size) + 1).cast("bigint").alias("page"),
+                    (F.col("at") % page_size + 1).cast("int").alias("pos"), "asset_type", "asset_id", "name",
+                    (F.col("last") + 1).alias("pages")))
+
+
 def fuzzy_rank(catalog: DataFrame, search_terms: DataFrame, k: int = 5) -> DataFrame:
     """Fuzzy score of every name against each term; the k best per term."""
     terms = search_terms.select("term_id", F.lower(F.col("term")).alias("t"))
@@ -176,3 +195,40 @@ def unresolved_references(refs: DataFrame, objects: DataFrame) -> DataFrame:
     listed = objects.select("workspace_id", "path")
     return (keyed.join(listed, ["workspace_id", "path"], "left_anti")
             .select("workspace_id", "asset_type", "asset_id", "reference").distinct())
+
+
+def code_files(tasks: DataFrame, pipeline_defs: DataFrame) -> DataFrame:
+    """Distinct workspace code files of each job and pipeline, as complete
+    paths: ``workspace_id``, ``asset`` ('<type>:<id>') and ``path``."""
+    job_files = tasks.select("workspace_id", F.concat(F.lit("job:"), "asset_id").alias("asset"),
+                             F.explode(F.array("notebook_path", "python_file", "sql_file")).alias("path"))
+    libraries = pipeline_defs.select("workspace_id", F.concat(F.lit("pipeline:"), "pipeline_id").alias("asset"),
+                                     F.explode("spec.libraries").alias("l"))
+    pipe_files = libraries.select("workspace_id", "asset", F.explode(F.array("l.notebook.path", "l.file.path")).alias("path"))
+    path = F.col("path")
+    return (job_files.unionByName(pipe_files)
+            .filter(path.startswith("/") & ~path.endswith(".whl") & ~path.endswith(".jar"))
+            .withColumn("path", F.when(path.rlike("^/(Users|Repos|Shared)/"), F.concat(F.lit("/Workspace"), path)).otherwise(path))
+            .distinct())
+
+
+def migration_groups(job_defs: DataFrame, pipeline_defs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Each job and pipeline with the group that shares code files with it,
+    directly or through others.  Every asset is linked to the first user of
+    each of its files, so a popular file costs one link per user."""
+    assets = (job_defs.select("workspace_id", F.lit("job").alias("asset_type"), F.col("job_id").cast("string").alias("asset_id"))
+              .unionByName(pipeline_defs.select("workspace_id", F.lit("pipeline").alias("asset_type"),
+                                                F.col("pipeline_id").alias("asset_id")))
+              .withColumn("asset", F.concat("asset_type", F.lit(":"), "asset_id")))
+    files = materialize(code_files(tasks, pipeline_defs))
+    first = files.groupBy("workspace_id", "path").agg(F.min("asset").alias("first"))
+    links = files.join(first, ["workspace_id", "path"]).select("asset", "first")
+    groups = connected_components(links, "asset", "first").select(F.col("node").alias("asset"), "component")
+    grouped = materialize(assets.join(groups, "asset", "left")
+                          .withColumn("group_id", F.coalesce("component", "asset")).drop("component"))
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("n_assets"))
+    used = (files.join(grouped.select("asset", "group_id"), "asset").groupBy("group_id")
+            .agg(F.count_distinct("workspace_id", "path").alias("n_files")))
+    return (grouped.join(sizes, "group_id").join(used, "group_id", "left")
+            .select("workspace_id", "asset_type", "asset_id", "group_id", "n_assets",
+                    F.coalesce("n_files", F.lit(0).cast("bigint")).alias("n_files")))

@@ -269,7 +269,15 @@ def apply_cluster_conf(nodes: DataFrame, conf_rules: tuple[Rule, ...]) -> DataFr
                          F.concat("map_keys", F.array("e.key")).alias("keys"),
                          F.when(F.col("e.value").isNull(), "null").otherwise("str").alias("kind"),
                          F.col("e.value").alias("value"))
-    return kept.select(*NODE_COLS).unionByName(new)
+    # Entries that the rules left alone keep their type.
+    old = nodes.filter(F.size("pos") == 8).select(
+        *DOCUMENT_KEY, F.slice("pos", 1, 7).alias("_map"), last_key().alias("_key"), F.col("value").alias("_value"),
+        F.col("kind").alias("_kind"))
+    new = (new.withColumn("_map", F.slice("pos", 1, 7)).withColumn("_key", last_key())
+           .join(old, [*DOCUMENT_KEY, "_map", "_key"], "left")
+           .withColumn("kind", F.when(F.col("value").eqNullSafe(F.col("_value")), F.coalesce("_kind", "kind"))
+                       .otherwise(F.col("kind"))))
+    return kept.select(*NODE_COLS).unionByName(new.select(*NODE_COLS))
 
 
 def substitute_in_place(nodes: DataFrame, value_rules: tuple[Rule, ...]) -> DataFrame:

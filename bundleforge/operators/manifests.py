@@ -20,8 +20,9 @@ FLAGS = ("is_existing", "is_active", "export_libraries")
 
 
 def manifest_nodes(manifest_files: DataFrame) -> DataFrame:
-    """Nodes of every manifest text, keyed by manifest_path and workspace_id."""
-    return shred(manifest_files, ["manifest_path", "workspace_id"])
+    """Nodes of every manifest text, keyed by manifest_path and workspace_id.
+    Numbers keep their spelling, since an id such as 012 is text."""
+    return shred(manifest_files, ["manifest_path", "workspace_id"], as_written=True)
 
 
 def manifest_quarantine(nodes: DataFrame) -> DataFrame:
@@ -111,7 +112,9 @@ def resolve_library_flag(entries: DataFrame, active: DataFrame | None = None) ->
     active = active if active is not None else select_active(entries)
     first = (entries.groupBy("manifest_path", "asset_type", "asset_id")
              .agg(F.min(F.struct("entry_pos", "export_libraries", "global_export_libraries")).alias("_f")))
-    joined = active.join(first, ["manifest_path", "asset_type", "asset_id"], "left")
+    keys = ["manifest_path", "asset_type", "asset_id"]
+    first = first.select(*[F.col(k).alias(f"_first_{k}") for k in keys], "_f")
+    joined = active.join(first, [F.col(k).eqNullSafe(F.col(f"_first_{k}")) for k in keys], "left")
     g = F.col("_f.global_export_libraries")
     flag = F.when(g.eqNullSafe(False), F.lit(False)).otherwise(F.coalesce(F.col("_f.export_libraries"), F.lit(True)))
     return joined.select("manifest_path", "workspace_id", "asset_type", "entry_pos", "asset_id",

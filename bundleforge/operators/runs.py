@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bundleforge.functions.runstate import run_status
@@ -85,6 +85,7 @@ def active_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     last_up = (events.filter(F.col("op") == "update")
                .groupBy("run_id").agg(F.max_by(F.struct("lifecycle_state", "result_state"), "seq").alias("u")))
     polled = (last_up.join(saved_ids, "run_id", "left_anti")
+              .filter(F.col("u.lifecycle_state").isNotNull())
               .filter(run_status(F.col("u.lifecycle_state"), F.col("u.result_state"))["run_state"] == "running")
               .select("run_id", F.lit("polled").alias("source"))
               .join(stored.select("run_id"), "run_id", "left_anti"))
@@ -110,3 +111,38 @@ def run_report(runs_with_lists: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF)
     return r.select("run_id", (as_of_s - F.col("start_time")).alias("elapsed_seconds"), "outcome",
                     F.when(F.col("outcome") == "success", names).alias("job_names"),
                     F.when(F.col("outcome") == "failed", F.col("state_message")).alias("message"))
+
+
+def export_history(events: DataFrame) -> DataFrame:
+    """Per workspace and asset: attempts, successes and failures over all runs.
+
+    Every save of a run is one attempt for each asset it lists as active.  Its
+    result is the state that the run's last update shows before the next save
+    or delete.  ``events`` holds each ``seq`` once."""
+    begins = F.when(F.col("op").isin("save", "delete"), F.col("seq"))
+    upto = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    placed = events.withColumn("_save", F.last(begins, ignorenulls=True).over(upto))
+    state = run_status(F.col("u.lifecycle_state"), F.col("u.result_state"))["run_state"]
+    results = (placed.filter((F.col("op") == "update") & F.col("lifecycle_state").isNotNull())
+               .groupBy(F.col("_save").alias("seq"))
+               .agg(F.max_by(F.struct("lifecycle_state", "result_state"), "seq").alias("u")).select("seq", state.alias("result")))
+
+    def listed(column: str, kind: str, id_field: str):
+        active = F.filter(column, lambda a: ~a["is_active"].eqNullSafe(False) & a[id_field].isNotNull())
+        return F.coalesce(F.transform(active, lambda a: F.struct(
+            F.lit(kind).alias("asset_type"), a[id_field].cast("string").alias("asset_id"))), F.array())
+
+    assets = F.array_distinct(F.concat(listed("workflows", "job", "job_id"), listed("pipelines", "pipeline", "pipeline_id")))
+    attempts = (events.filter(F.col("op") == "save").select("workspace_id", "seq", "ts", F.explode(assets).alias("a"))
+                .join(results, "seq", "left")
+                .select("workspace_id", "a.asset_type", "a.asset_id", "seq", "ts", F.coalesce("result", F.lit("running")).alias("result")))
+    key = ["workspace_id", "asset_type", "asset_id"]
+    won = F.col("result") == "success"
+    totals = attempts.groupBy(*key).agg(
+        F.count("*").alias("attempts"), F.count_if(won).alias("succeeded"), F.count_if(F.col("result") == "failed").alias("failed"),
+        F.max(F.when(won, F.struct("seq", "ts"))).alias("_last"))
+    since = (attempts.filter(F.col("result") == "failed").join(totals.select(*key, F.col("_last.seq").alias("_won")), key)
+             .filter(F.col("_won").isNull() | (F.col("seq") > F.col("_won"))).groupBy(*key).agg(F.count("*").alias("failures_since")))
+    return totals.join(since, key, "left").select(
+        *key, "attempts", "succeeded", "failed", F.col("_last.ts").alias("last_success"),
+        F.coalesce("failures_since", F.lit(0).cast("bigint")).alias("failures_since"))

@@ -243,12 +243,19 @@ def _with_manifest(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("manifest_path", F.substring_index(F.col("path"), "\u0000", 1))
 
 
+def _succeeding(inputs: ExportInputs, docs: DataFrame) -> DataFrame:
+    """Documents of entries whose export succeeds.  The others would be
+    deployed with what could be read of them, such as an empty access list."""
+    good = _outcomes(inputs).filter("success").select("manifest_path", "asset_type", "asset_id")
+    return docs.join(good, ["manifest_path", "asset_type", "asset_id"], "left_semi")
+
+
 def _export_job_nodes(inputs: ExportInputs) -> DataFrame:
     """Node table of every exported job's rewritten document.  The edits run
     in the export's order: pause status, permissions, value rules, nulls,
     path slots, cluster confs.  Each manifest that lists a job edits its own
     copy of the document, keyed by '<manifest>\\0<document path>'."""
-    docs = _job_documents(inputs).select(*DOCUMENT_KEY, "manifest_path")
+    docs = _succeeding(inputs, _job_documents(inputs)).select(*DOCUMENT_KEY, "manifest_path")
     nodes = documents.drop_pause_status(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
     keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
                         .select(*documents.NODE_COLS))
@@ -261,7 +268,7 @@ def _export_job_nodes(inputs: ExportInputs) -> DataFrame:
 
 
 def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rewritten YAML document of every exported job, per manifest."""
+    """The rewritten YAML document of every job whose export succeeds, per manifest."""
     inputs = ExportInputs(spark, data_dir)
     rendered = writers.render_documents(_export_job_nodes(inputs))
     return rendered.select(F.substring_index(F.col("path"), "\u0000", 1).alias("manifest_path"), "workspace_id",
@@ -271,7 +278,7 @@ def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _export_flow_nodes(inputs: ExportInputs) -> DataFrame:
     """Node table of every exported pipeline's rewritten document:
     permissions, value rules, nulls, then the pipeline path map."""
-    docs = _flow_documents(inputs).select(*DOCUMENT_KEY, "manifest_path")
+    docs = _succeeding(inputs, _flow_documents(inputs)).select(*DOCUMENT_KEY, "manifest_path")
     nodes = documents.parsed(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
     keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
                         .select(*documents.NODE_COLS))
@@ -283,7 +290,7 @@ def _export_flow_nodes(inputs: ExportInputs) -> DataFrame:
 
 
 def export_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rewritten YAML document of every exported pipeline, per manifest."""
+    """The rewritten YAML document of every pipeline whose export succeeds, per manifest."""
     inputs = ExportInputs(spark, data_dir)
     rendered = writers.render_documents(_export_flow_nodes(inputs))
     return rendered.select(F.substring_index(F.col("path"), "\u0000", 1).alias("manifest_path"), "workspace_id",
@@ -301,3 +308,22 @@ def write_bundle(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame
     docs = export_jobs(spark, data_dir).unionByName(export_flows(spark, data_dir))
     rel = F.concat(F.regexp_replace(F.col("manifest_path"), r"[^\p{L}\p{N}]+", "_"), F.lit("/"), F.col("path"))
     return writers.write_files(docs.withColumn("rel_path", rel), out_root, rel_col="rel_path")
+
+
+def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged documents of exported assets that can't be read as YAML, with
+    the parser's message and the stage their entry fails at.  The documents
+    are written with their unchanged text beside the other shared tables."""
+    inputs = ExportInputs(spark, data_dir)
+    files = staging.discover_staged_files(inputs.exported, inputs.staged).filter(
+        F.col("role").isin("document", "fallback_document")).distinct()
+    texts = inputs.staged.join(files, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
+    errors = documents.document_nodes(texts).filter(F.col("kind") == "error").select(
+        *DOCUMENT_KEY, F.when(F.trim("value") == "", "unreadable").otherwise(F.col("value")).alias("message"))
+    stages = (_outcomes(inputs).groupBy("manifest_path", "asset_type", "asset_id")
+              .agg(F.min("failed_stage").alias("failed_stage")))
+    quarantined = materialize(errors.join(texts.select(*DOCUMENT_KEY, "text"), DOCUMENT_KEY).join(files, DOCUMENT_KEY)
+                              .join(stages, ["manifest_path", "asset_type", "asset_id"], "left"))
+    return quarantined.select("manifest_path", "asset_type", "asset_id", "path", "role",
+                              F.when(F.col("role") == "document", "parse").alias("blocked_stage"), "failed_stage",
+                              F.coalesce("message", F.lit("unreadable")).alias("message"))

@@ -159,7 +159,8 @@ class ExportInputs:
         legacy = pipelines.flatten_legacy_flows(classified)
         roots = pipelines.expand_roots(classified, self.objects, self.rules.path)
         globs = pipelines.expand_globs(legacy, self.objects)
-        deps = self.flow_deps.join(classified.select("pipeline_id"), "pipeline_id", "left_semi")
+        deps = self.flow_deps.join(classified.filter(F.col("kind") == "legacy").select("pipeline_id"),
+                                   "pipeline_id", "left_semi")
         return materialize(artifacts.plan_flow_artifacts(self.exported_pipes, self.flags, rooted, legacy, roots,
                                                          globs, deps, self.rules.path))
 

@@ -152,3 +152,8 @@ SELECT run_id, epoch(TIMESTAMP '2026-03-15 00:00:00') - start_time AS elapsed_se
   CASE WHEN outcome = 'failed' THEN state_message END AS message
 FROM c
 """.replace("{latest}", LATEST_RUN_STATE_SQL)
+
+
+def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's export record over all runs, to find overdue exports."""
+    return runs.export_history(_events(spark, data_dir))

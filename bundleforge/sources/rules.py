@@ -1,7 +1,7 @@
 """Ordered rule sets: path regexes, literal value edits and cluster-conf rules.
 
 Rules are configuration, not data: a handful of rows that every task needs.
-They are read once, checked against a size bound and compiled into literal
+They are read once and compiled into literal
 column expressions, so that a cascade of N rules is one projection.
 """
 
@@ -12,8 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -31,13 +29,11 @@ class RuleSets:
 
 
 def load_rules(rules: DataFrame) -> RuleSets:
-    """Collect the rule table (bounded by ``MAX_RULES``) into ordered tuples.
+    """Collect the rule table into ordered tuples.
 
     Copies of a rule (same set and position) count once.
     """
-    rows = rules.dropDuplicates(["rule_set", "rule_pos"]).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rewrite rules; rules are configuration")
+    rows = rules.dropDuplicates(["rule_set", "rule_pos"]).collect()
     by_set: dict[str, list[Rule]] = {"path": [], "value": [], "conf": []}
     for r in rows:
         if r["rule_set"] in by_set and r["rule_pos"] is not None and r["search"] is not None:

@@ -6,7 +6,8 @@ projection, filter or join.  ``pos`` holds the sibling index at each depth
 (sorting by it restores document order), ``keys`` the map keys from the root
 with '[]' for a list step, ``kind`` one of map, list, str, int, float, bool,
 date, timestamp, null.  A text that does not parse gives one row of kind
-``error`` whose value is the parser's message.
+``error`` whose value is the parser's message; so does one that contains
+itself through an alias.
 
 Parsing runs inside tasks through Arrow batches; each document is parsed
 where its row lives, and nothing is shuffled.
@@ -50,9 +51,9 @@ def scalar_kind(v):
     if isinstance(v, bool):
         return "bool", "true" if v else "false"
     if isinstance(v, int):
-        return "int", str(v)
+        return "int", getattr(v, "text", None) or str(v)
     if isinstance(v, float):
-        return "float", repr(v)
+        return "float", getattr(v, "text", None) or repr(v)
     if isinstance(v, _dt.datetime):
         return "timestamp", v.isoformat()
     if isinstance(v, _dt.date):
@@ -62,12 +63,58 @@ def scalar_kind(v):
     return "str", str(v)
 
 
-def nodes_of(text: str):
-    """Yield (pos, keys, kind, value) for every node of one document."""
+class WrittenInt(int):
+    """An integer that knows how the document spells it."""
+
+
+class WrittenFloat(float):
+    """A number that knows how the document spells it."""
+
+
+class _WrittenLoader(_Loader):
+    """Reads numbers together with their spelling."""
+
+
+def _as_written(kind, construct):
+    def build(loader, node):
+        number = kind(construct(loader, node))
+        number.text = node.value
+        return number
+
+    return build
+
+
+_WrittenLoader.add_constructor("tag:yaml.org,2002:int", _as_written(WrittenInt, _Loader.construct_yaml_int))
+_WrittenLoader.add_constructor("tag:yaml.org,2002:float", _as_written(WrittenFloat, _Loader.construct_yaml_float))
+
+
+def contains_itself(doc) -> bool:
+    """True if a container of ``doc`` lies, at any depth, inside itself."""
+    path, done = set(), set()
+    stack = [(doc, False)]
+    while stack:
+        node, leaving = stack.pop()
+        if leaving:
+            path.discard(id(node))
+            done.add(id(node))
+        elif isinstance(node, (dict, list)) and id(node) not in done:
+            if id(node) in path:
+                return True
+            path.add(id(node))
+            stack.append((node, True))
+            stack.extend((child, False) for child in (node.values() if isinstance(node, dict) else node))
+    return False
+
+
+def nodes_of(text: str, as_written: bool = False):
+    """Yield (pos, keys, kind, value) for every node of one document; with
+    ``as_written``, numbers as the document spells them."""
     import yaml
 
     try:
-        doc = yaml.load(text, Loader=_Loader)
+        doc = yaml.load(text, Loader=_WrittenLoader if as_written else _Loader)
+        if "*" in text and contains_itself(doc):
+            raise ValueError("a node contains itself")
     except Exception as exc:  # any parser failure is an error row
         yield None, None, "error", str(exc)
         return
@@ -89,8 +136,9 @@ def nodes_of(text: str):
             yield list(pos), list(keys), kind, value
 
 
-def shred(df: DataFrame, carry: list[str], text_col: str = "text") -> DataFrame:
-    """One row per node of each row's YAML text, with the ``carry`` columns."""
+def shred(df: DataFrame, carry: list[str], text_col: str = "text", as_written: bool = False) -> DataFrame:
+    """One row per node of each row's YAML text, with the ``carry`` columns;
+    with ``as_written``, numbers keep the document's spelling."""
     carry_fields = [df.schema[c] for c in carry]
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in carry_fields)
     out_schema = f"{out_schema}, {NODE_COLUMNS}" if out_schema else NODE_COLUMNS
@@ -102,7 +150,7 @@ def shred(df: DataFrame, carry: list[str], text_col: str = "text") -> DataFrame:
             out = {name: [] for name in carry}
             node_cols = {"pos": [], "keys": [], "kind": [], "value": []}
             for i, text in enumerate(texts):
-                for pos, keys, kind, value in nodes_of(text if text is not None else ""):
+                for pos, keys, kind, value in nodes_of(text if text is not None else "", as_written):
                     for c in carry:
                         out[c].append(cols[c][i])
                     node_cols["pos"].append(pos)

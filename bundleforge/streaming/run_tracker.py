@@ -134,10 +134,10 @@ class RunTracker:
     def last_commit(self, before: int | None = None):
         """(batch id, as_of) of the last finished batch, or None."""
         commits = os.path.join(self.root, "commits")
-        try:
-            df = self.spark.read.parquet(commits)
-        except Exception:  # no batch has finished yet
-            return None
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(commits)
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return None  # no batch has finished yet; any other failure stops this one
+        df = self.spark.read.parquet(commits)
         if before is not None:
             df = df.filter(F.col("batch_id") < before)
         row = df.orderBy(F.col("batch_id").desc()).select("batch_id", "as_of").first()
