@@ -29,9 +29,10 @@ def class_snippets(labelled: DataFrame, class_col: str, text_col: str, snippets:
     known = (labelled.filter(F.col(class_col).isNotNull() & (F.length(text) > 0))
              .select(F.col(class_col).alias("class"), F.pmod(F.xxhash64(text), F.lit(1 << 40)).alias("hash"),
                      F.substring(text, middle, F.lit(chars)).alias("snippet")))
-    # About eight times as many texts as asked for are ranked, however large the class.
+    # About eight times as many texts as asked for are ranked, however large the
+    # class.  ``share`` has one row per class, as the result has.
     share = known.groupBy("class").agg((F.lit(8.0 * snippets * (1 << 40)) / F.count("*")).alias("below"))
-    rows = (known.join(share, "class").filter(F.col("hash") < F.col("below"))
+    rows = (known.join(F.broadcast(share), "class").filter(F.col("hash") < F.col("below"))
             .groupBy("class", "hash").agg(F.min("snippet").alias("snippet"))
             .withColumn("rank", F.row_number().over(Window.partitionBy("class").orderBy("hash")))
             .filter(F.col("rank") <= snippets).orderBy("class", "rank"))
