@@ -17,18 +17,23 @@ from pyspark.sql import functions as F
 SEARCH = {"window_log": 17, "target_length": 16, "write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
 
 
-def class_snippets(labelled: DataFrame, class_col: str, text_col: str, snippets: int, chars: int) -> dict[object, list[str]]:
-    """Up to ``snippets`` snippets of ``chars`` characters per class, from the middle of texts.
-
-    The texts are those with the smallest hashes, so the choice depends on
-    content alone, and copies count once.  Null classes and texts are left
-    out.  The result has a fixed size per class and comes to the driver.
-    """
+def text_snippets(docs: DataFrame, text_col: str, chars: int, *kept: str | F.Column) -> DataFrame:
+    """The columns ``kept``, a ``hash`` of the text (40 bits) and the ``chars`` characters
+    in its middle as ``snippet``.  Null and empty texts are left out."""
     text = F.col(text_col)
     middle = F.greatest(F.floor((F.length(text) - chars) / 2), F.lit(0)).cast("int") + 1
-    known = (labelled.filter(F.col(class_col).isNotNull() & (F.length(text) > 0))
-             .select(F.col(class_col).alias("class"), F.pmod(F.xxhash64(text), F.lit(1 << 40)).alias("hash"),
-                     F.substring(text, middle, F.lit(chars)).alias("snippet")))
+    return docs.filter(F.length(text) > 0).select(
+        *kept, F.pmod(F.xxhash64(text), F.lit(1 << 40)).alias("hash"), F.substring(text, middle, F.lit(chars)).alias("snippet"))
+
+
+def class_snippets(rows: DataFrame, snippets: int) -> dict[object, list[str]]:
+    """Up to ``snippets`` snippets of each ``class``, from ``rows`` of ``class``, ``hash`` and ``snippet``.
+
+    They come from the texts with the smallest hashes, so the choice depends on
+    content alone, and copies count once.  Null classes are left out.  The
+    result has a fixed size per class and comes to the driver.
+    """
+    known = rows.filter(F.col("class").isNotNull())
     # About eight times as many texts as asked for are ranked, however large the
     # class.  ``share`` has one row per class, as the result has.
     share = known.groupBy("class").agg((F.lit(8.0 * snippets * (1 << 40)) / F.count("*")).alias("below"))

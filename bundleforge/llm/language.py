@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from bundleforge.llm.batches import by_bytes
-from bundleforge.llm.dictionaries import DictionaryCompressor, class_snippets
+from bundleforge.llm.dictionaries import DictionaryCompressor, class_snippets, text_snippets
 from bundleforge.session import ship_package
 
 UNDETERMINED = "und"
@@ -34,7 +34,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                     snippets: int = 320, chars: int = 100) -> dict[str, bytes]:
     """Dictionary contents by language, from at most ``snippets`` snippets of
     ``chars`` characters of each language's texts."""
-    found = class_snippets(labelled, lang_col, text_col, snippets, chars)
+    found = class_snippets(text_snippets(labelled, text_col, chars, F.col(lang_col).alias("class")), snippets)
     return {lang: b" ".join(map(language_bytes, texts)) for lang, texts in found.items()}
 
 

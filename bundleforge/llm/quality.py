@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bundleforge.llm.batches import by_bytes
-from bundleforge.llm.dictionaries import DictionaryCompressor, class_snippets
-from bundleforge.session import ship_package
+from bundleforge.llm.dictionaries import DictionaryCompressor, class_snippets, text_snippets
+from bundleforge.session import materialize, ship_package
 
 SETTINGS = {"min_match": 6, "table_log": 15, "slice_bytes": 4096}
 
@@ -58,12 +58,12 @@ def size_differences(docs: DataFrame, model: QualityModel, id_col: str, text_col
 def fit_curve(x: np.ndarray, y: np.ndarray, groups: int = 50) -> tuple[tuple[float, ...], tuple[float, ...]]:
     """A curve that never falls, from values ``x`` to the share of ``y`` = 1 near them.
 
-    Isotonic regression over ``groups`` groups of equal size; neighbours that
+    Isotonic regression over up to ``groups`` groups of equal size, at least 20 each; neighbours that
     would make the curve fall are merged.  Points of equal height keep a
     slight slope, so that different values keep their order."""
     order = np.argsort(x, kind="stable")
     merged: list[list[float]] = []  # share, rows, middle
-    for part in np.array_split(order, min(groups, len(x))):
+    for part in np.array_split(order, max(1, min(groups, len(x) // 20))):
         merged.append([(y[part].sum() + y.mean()) / (len(part) + 1), len(part), float(np.median(x[part]))])
         while len(merged) > 1 and merged[-2][0] >= merged[-1][0]:
             (p, n, u), (q, m, v) = merged[-2:]
@@ -73,24 +73,26 @@ def fit_curve(x: np.ndarray, y: np.ndarray, groups: int = 50) -> tuple[tuple[flo
     return (middles[0] - edge, *middles, middles[-1] + edge), (0.0, *shares, 1.0)
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
                   snippets: int = 82, chars: int = 400, calibration_rows: int = 4000) -> QualityModel:
-    """Learn from rows labelled 1 (good) or 0 (bad).
+    """Learn from the texts of ``docs`` that ``labels`` calls 1 (good) or 0 (bad).
 
     The dictionaries hold at most ``snippets`` snippets of ``chars`` characters
-    each; the curve is fitted on the ``calibration_rows`` texts with the largest
-    hashes, which the dictionaries, made of those with the smallest, rarely
-    hold.  Rows without label or text are left out.
+    each; the curve is fitted on up to ``calibration_rows`` texts that the
+    dictionaries don't hold.  Rows without label or text are left out.  Only ids, hashes and
+    snippets meet the labels, not whole texts.
     """
-    known = labelled.filter(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    found = class_snippets(known, label_col, text_col, snippets, chars)
+    known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("class"))
+    rows = materialize(text_snippets(docs, text_col, chars, id_col).join(known, id_col))
+    half = 1 << 39  # of the hashes: the dictionaries learn from one half of the texts, the curve from the other
+    found = class_snippets(rows.filter(F.col("hash") < half), snippets)
     model = QualityModel(*("\n".join(found.get(c, [])).encode("utf-8", "replace") for c in (1, 0)))
-    chosen = known.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
-    chosen = chosen.orderBy(F.desc("hash"), "label").limit(calibration_rows)
-    rows = size_differences(chosen, model, "label", "text").collect()
-    if not rows:
+    chosen = rows.filter(F.col("hash") >= half).select(id_col, "class", "hash").orderBy(F.desc("hash"), id_col).limit(calibration_rows)
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+    scored = size_differences(texts, model, "class", "text").collect()
+    if not scored:
         return model
-    x, y = np.array([r["difference"] for r in rows]), np.array([float(r["label"]) for r in rows])
+    x, y = np.array([r["difference"] for r in scored]), np.array([float(r["class"]) for r in scored])
     return QualityModel(model.good, model.bad, *fit_curve(x, y))
 
 

@@ -78,8 +78,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from four fifths of the labelled ones."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     held_out = F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False))
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality").filter(~held_out), "doc_id")
-    scored = quality.score_quality(docs, quality.learn_quality(labelled))
+    scored = quality.score_quality(docs, quality.learn_quality(docs, labels.filter(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 

@@ -40,9 +40,9 @@ def test_quality_without_texts_or_labels(spark):
     # Made-up texts.
     rows = [(1, "a fine text about trees and rivers " * 4, 1), (2, "$$$ %%% $$$ ### " * 9, 0), (3, None, 1), (4, "", None), (5, "x", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    scores = {r["doc_id"]: r["score"] for r in score_quality(docs, learn_quality(docs)).collect()}
+    scores = {r["doc_id"]: r["score"] for r in score_quality(docs, learn_quality(docs, docs)).collect()}
     assert scores[1] > scores[2] and all(0 <= s <= 1 for s in scores.values()) and scores[3] == scores[4]
-    assert score_quality(docs, learn_quality(docs.filter("false"))).count() == 5
+    assert score_quality(docs, learn_quality(docs, docs.filter("false"))).count() == 5
     assert score_quality(docs.filter("false"), QualityModel(b"", b"")).count() == 0
 
 
