@@ -79,13 +79,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     The dictionaries hold at most ``snippets`` snippets of ``chars`` characters
     each; the curve is fitted on up to ``calibration_rows`` texts that the
-    dictionaries don't hold.  Rows without label or text are left out.  Only ids, hashes and
+    dictionaries don't hold, unless half of the texts lack a class.  Rows without label or text are left out.  Only ids, hashes and
     snippets meet the labels, not whole texts.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("class"))
     rows = materialize(text_snippets(docs, text_col, chars, id_col).join(known, id_col))
     half = 1 << 39  # of the hashes: the dictionaries learn from one half of the texts, the curve from the other
     found = class_snippets(rows.filter(F.col("hash") < half), snippets)
+    if len(found) < 2:  # too few texts for two halves: both learn from all
+        half, found = 0, class_snippets(rows, snippets)
     model = QualityModel(*("\n".join(found.get(c, [])).encode("utf-8", "replace") for c in (1, 0)))
     chosen = rows.filter(F.col("hash") >= half).select(id_col, "class", "hash").orderBy(F.desc("hash"), id_col).limit(calibration_rows)
     texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
