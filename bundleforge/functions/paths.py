@@ -36,6 +36,12 @@ def destination(bundle_path) -> Column:
     )
 
 
+def complete_path(path) -> Column:
+    """A workspace path as listings and file contents name it, with '/Workspace' in front."""
+    p = col_(path)
+    return F.when(p.rlike("^/(Users|Repos|Shared)/"), F.concat(F.lit("/Workspace"), p)).otherwise(p)
+
+
 def suffix_type(c, mode: str) -> Column:
     """Artifact type of a path by case-sensitive suffix.
 

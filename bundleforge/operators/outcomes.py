@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bundleforge.functions.paths import complete_path
 from bundleforge.operators.ordering import top_k
 from bundleforge.operators.staging import expected_document
 
@@ -79,26 +80,22 @@ def workspace_readiness(active: DataFrame, attached: DataFrame, missing: DataFra
                                ("active", "missing_definition", "missing_document", "unresolved", "succeeded")])
 
 
-def resolve_transfers(plan: DataFrame, objects: DataFrame, entries: DataFrame) -> DataFrame:
-    """One transfer row per planned artifact.  Workspace sources must be
-    listed as a FILE or NOTEBOOK (a path without the '/Workspace' prefix is
-    looked up with it); volume sources ('/Volume...') are not in the listing
-    and are reported as unverified.  A destination that would escape the
-    bundle and an empty path are errors."""
+def resolve_transfers(plan: DataFrame, files: DataFrame, entries: DataFrame) -> DataFrame:
+    """One transfer row per planned artifact.  It succeeds if ``files`` holds
+    the content of its source.  An empty path, a destination that would escape
+    the bundle, a missing file and one that couldn't be read are errors."""
     roots = entries.select("manifest_path", "start_path").distinct()
-    listed = (objects.filter(F.col("object_type").isin("FILE", "NOTEBOOK"))
-              .select("workspace_id", F.col("path").alias("_lookup")).distinct()
-              .withColumn("_listed", F.lit(True)))
+    stored = files.groupBy("workspace_id", F.col("path").alias("_source")).agg(
+        F.max(F.col("content").isNotNull()).alias("_readable"))
     p = F.col("path")
-    lookup = F.when(p.startswith("/Workspace/"), p).when(p.startswith("/"), F.concat(F.lit("/Workspace"), p))
-    t = (plan.withColumn("_lookup", lookup)
-         .join(listed, ["workspace_id", "_lookup"], "left")
+    t = (plan.withColumn("_source", complete_path(p))
+         .join(stored, ["workspace_id", "_source"], "left")
          .join(roots, "manifest_path", "left"))
     store = F.when(p.startswith("/Volume"), "volume").otherwise("workspace")
     error = (F.when(p.isNull() | ~p.rlike(r"\S"), "empty path")
              .when(F.col("dest_path").isNull(), "destination escapes the bundle")
-             .when(store == "volume", "volume source not in the listing")
-             .when(F.col("_listed").isNull(), "source not found in the workspace listing"))
+             .when(F.col("_readable").isNull(), "source not found")
+             .when(~F.col("_readable"), "source could not be read"))
     local = F.when(error.isNull(), F.concat(F.coalesce(F.col("start_path"), F.lit("")), F.col("dest_path")))
     return t.select("manifest_path", "workspace_id", "asset_type", "asset_id", "ord", "category", "type", "path",
                     "dest_path", store.alias("store"), error.isNull().alias("success"),

@@ -76,14 +76,9 @@ def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
                                    inputs.legacy_rows, inputs.plan)
 
 
-def _outcomes(inputs: ExportInputs) -> DataFrame:
-    return outcomes.export_outcomes(inputs.attached, inputs.exported, inputs.permissions,
-                                    inputs.missing_documents, inputs.expected_doc_nodes)
-
-
 def export_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success, or the failing stage and message, of every active entry."""
-    return _outcomes(ExportInputs(spark, data_dir)).select(
+    return ExportInputs(spark, data_dir).outcomes.select(
         "manifest_path", "asset_type", "entry_pos", "asset_id", "success", "failed_stage", "error_message")
 
 
@@ -91,25 +86,25 @@ def write_outcomes(spark: SparkSession, data_dir: str, out_dir: str, run_id: str
     """Write one run's outcomes under ``run_id=<id>`` (replacing that run)
     and return the totals of succeeded and failed entries per asset type."""
     inputs = ExportInputs(spark, data_dir)
-    res = _outcomes(inputs).withColumn("run_id", F.lit(run_id))
+    res = inputs.outcomes.withColumn("run_id", F.lit(run_id))
     (res.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
      .parquet(out_dir))
     written = spark.read.parquet(out_dir).filter(F.col("run_id") == run_id)
     return outcomes.outcome_totals(written)
 
 
-def _bindings(inputs: ExportInputs) -> DataFrame:
-    return outcomes.bindings(_outcomes(inputs), inputs.exported)
+def binding_rows(inputs: ExportInputs) -> DataFrame:
+    return outcomes.bindings(inputs.outcomes, inputs.exported)
 
 
 def write_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resource-key to id bindings of the successful exports."""
-    return _bindings(ExportInputs(spark, data_dir)).select("manifest_path", "asset_type", "job_key", "job_id")
+    return binding_rows(ExportInputs(spark, data_dir)).select("manifest_path", "asset_type", "job_key", "job_id")
 
 
 def write_bindings_files(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> str:
     """Write the bindings as CSV (header job_key,job_id) per workspace and run."""
-    return writers.write_bindings_csv(_bindings(ExportInputs(spark, data_dir)), out_dir, run_id)
+    return writers.write_bindings_csv(binding_rows(ExportInputs(spark, data_dir)), out_dir, run_id)
 
 
 def _unresolved(inputs: ExportInputs) -> DataFrame:
@@ -121,29 +116,19 @@ def workspace_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workspace and asset type, how ready the export is."""
     inputs = ExportInputs(spark, data_dir)
     return outcomes.workspace_readiness(inputs.active, inputs.attached, inputs.missing_documents,
-                                        _unresolved(inputs), _outcomes(inputs))
+                                        _unresolved(inputs), inputs.outcomes)
 
 
 def _transfers(inputs: ExportInputs) -> DataFrame:
-    return outcomes.resolve_transfers(inputs.plan, inputs.objects, inputs.entries)
+    return outcomes.resolve_transfers(inputs.plan, inputs.table("workspace_files"), inputs.entries)
 
 
 def copy_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One transfer row per planned artifact: the source checked against the
-    workspace listing, the local destination, success or the error."""
+    """One transfer row per planned artifact: whether the content of its source
+    can be had, the local destination or the error."""
     return _transfers(ExportInputs(spark, data_dir))
 
 
-def copy_artifact_files(spark: SparkSession, data_dir: str, source_root: str, out_root: str) -> DataFrame:
-    """Copy every planned artifact's bytes from a mirror of the workspace
-    under ``source_root`` to ``out_root``/<manifest folder>/<dest_path>."""
-    plan = ExportInputs(spark, data_dir).plan
-    rel = F.concat(F.regexp_replace(F.col("manifest_path"), r"[^\p{L}\p{N}]+", "_"), F.lit("/"), F.col("dest_path"))
-    dedup = plan.withColumn("rel_path", rel).dropDuplicates(["rel_path", "path"])
-    return writers.copy_files(dedup.repartition(max(1, spark.sparkContext.defaultParallelism)),
-                              source_root, out_root, src_col="path", rel_col="rel_path")
-
-
 def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset: transfers in total, succeeded, failed, by type, rate."""
     return outcomes.transfer_summary(_transfers(ExportInputs(spark, data_dir)))
@@ -192,7 +177,7 @@ def _flow_documents(inputs: ExportInputs) -> DataFrame:
     return inputs.flow_documents
 
 
-def _flow_path_map(inputs: ExportInputs) -> DataFrame:
+def flow_path_map(inputs: ExportInputs) -> DataFrame:
     """Per legacy pipeline: each '../src/' reference to the first successful
     transfer with the same stem (taking the reference's extension), plus
     every copied library's own path to its bundle path."""
@@ -202,7 +187,7 @@ def _flow_path_map(inputs: ExportInputs) -> DataFrame:
     refs = (documents.extract_references(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
             .select("manifest_path", "workspace_id", "asset_id", "ref").distinct()
             .withColumn("stem", stem(F.col("ref"))))
-    transfers = (outcomes.resolve_transfers(inputs.legacy_flow_rows, inputs.objects, inputs.entries)
+    transfers = (outcomes.resolve_transfers(inputs.legacy_flow_rows, inputs.table("workspace_files"), inputs.entries)
                  .filter(F.col("success"))
                  .withColumn("bundle_path", rewrite_path(F.col("path"), inputs.rules.path)))
     by_stem = (transfers.withColumn("stem", stem(F.col("path")))
@@ -212,18 +197,18 @@ def _flow_path_map(inputs: ExportInputs) -> DataFrame:
     dest = F.concat(F.regexp_extract(F.col("first.bundle_path"), r"(?s)^(.*/)", 1), basename(F.col("ref")))
     ref_map = matched.select("manifest_path", "workspace_id", "asset_id", F.col("ref").alias("src"),
                              F.when(F.col("first").isNotNull(), dest).alias("dest"),
-                             F.col("first").isNotNull().alias("matched"))
+                             F.col("first").isNotNull().alias("matched"), F.col("first.ord").alias("ord"))
     libs = (transfers.filter(F.col("type").isin("whl", "jar"))
             .join(legacy, ["workspace_id", "asset_id"], "left_semi")
             .select("manifest_path", "workspace_id", "asset_id", F.col("path").alias("src"),
-                    F.col("bundle_path").alias("dest"), F.lit(True).alias("matched")))
+                    F.col("bundle_path").alias("dest"), F.lit(True).alias("matched"), "ord"))
     return ref_map.unionByName(libs).dropDuplicates(["manifest_path", "asset_id", "src"])
 
 
 def match_flow_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy pipelines' '../src/' references and copied libraries mapped to
     their bundle paths; unmatched references have no destination."""
-    return _flow_path_map(ExportInputs(spark, data_dir)).select(
+    return flow_path_map(ExportInputs(spark, data_dir)).select(
         "manifest_path", F.col("asset_id").alias("pipeline_id"), "src", "dest", "matched")
 
 
@@ -233,7 +218,7 @@ def remap_flow_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ExportInputs(spark, data_dir)
     strs = (documents.parsed(inputs.export_doc_nodes).filter(F.col("kind") == "str")
             .join(_flow_documents(inputs), DOCUMENT_KEY))
-    pm = _flow_path_map(inputs).filter(F.col("dest").isNotNull())
+    pm = flow_path_map(inputs).filter(F.col("dest").isNotNull())
     out = documents.remap_values(strs, pm, ["manifest_path", "workspace_id", "asset_id"])
     return (out.filter(F.col("new_value") != F.col("value"))
             .select("manifest_path", "asset_id", "path", "pos", "value", "new_value"))
@@ -243,19 +228,19 @@ def _with_manifest(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("manifest_path", F.substring_index(F.col("path"), "\u0000", 1))
 
 
-def _succeeding(inputs: ExportInputs, docs: DataFrame) -> DataFrame:
+def succeeding(inputs: ExportInputs, docs: DataFrame) -> DataFrame:
     """Documents of entries whose export succeeds.  The others would be
     deployed with what could be read of them, such as an empty access list."""
-    good = _outcomes(inputs).filter("success").select("manifest_path", "asset_type", "asset_id")
+    good = inputs.outcomes.filter("success").select("manifest_path", "asset_type", "asset_id")
     return docs.join(good, ["manifest_path", "asset_type", "asset_id"], "left_semi")
 
 
-def _export_job_nodes(inputs: ExportInputs) -> DataFrame:
+def exported_job_nodes(inputs: ExportInputs) -> DataFrame:
     """Node table of every exported job's rewritten document.  The edits run
     in the export's order: pause status, permissions, value rules, nulls,
     path slots, cluster confs.  Each manifest that lists a job edits its own
     copy of the document, keyed by '<manifest>\\0<document path>'."""
-    docs = _succeeding(inputs, _job_documents(inputs)).select(*DOCUMENT_KEY, "manifest_path")
+    docs = succeeding(inputs, _job_documents(inputs)).select(*DOCUMENT_KEY, "manifest_path")
     nodes = documents.drop_pause_status(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
     keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
                         .select(*documents.NODE_COLS))
@@ -270,29 +255,29 @@ def _export_job_nodes(inputs: ExportInputs) -> DataFrame:
 def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rewritten YAML document of every job whose export succeeds, per manifest."""
     inputs = ExportInputs(spark, data_dir)
-    rendered = writers.render_documents(_export_job_nodes(inputs))
+    rendered = writers.render_documents(exported_job_nodes(inputs))
     return rendered.select(F.substring_index(F.col("path"), "\u0000", 1).alias("manifest_path"), "workspace_id",
                            "asset_id", F.substring_index(F.col("path"), "\u0000", -1).alias("path"), "text")
 
 
-def _export_flow_nodes(inputs: ExportInputs) -> DataFrame:
+def exported_flow_nodes(inputs: ExportInputs) -> DataFrame:
     """Node table of every exported pipeline's rewritten document:
     permissions, value rules, nulls, then the pipeline path map."""
-    docs = _succeeding(inputs, _flow_documents(inputs)).select(*DOCUMENT_KEY, "manifest_path")
+    docs = succeeding(inputs, _flow_documents(inputs)).select(*DOCUMENT_KEY, "manifest_path")
     nodes = documents.parsed(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
     keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
                         .select(*documents.NODE_COLS))
     edited = materialize(documents.add_permissions(keyed, inputs.permissions))
     edited = documents.substitute_in_place(edited, inputs.rules.value)
     edited = documents.normalize_nulls_in_place(edited)
-    pm = _flow_path_map(inputs).filter(F.col("dest").isNotNull())
+    pm = flow_path_map(inputs).filter(F.col("dest").isNotNull())
     return documents.remap_in_place(_with_manifest(edited), pm, ["manifest_path", "workspace_id", "asset_id"])
 
 
 def export_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rewritten YAML document of every pipeline whose export succeeds, per manifest."""
     inputs = ExportInputs(spark, data_dir)
-    rendered = writers.render_documents(_export_flow_nodes(inputs))
+    rendered = writers.render_documents(exported_flow_nodes(inputs))
     return rendered.select(F.substring_index(F.col("path"), "\u0000", 1).alias("manifest_path"), "workspace_id",
                            "asset_id", F.substring_index(F.col("path"), "\u0000", -1).alias("path"), "text")
 
@@ -302,14 +287,6 @@ def render_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return writers.render_documents(ExportInputs(spark, data_dir).doc_nodes)
 
 
-def write_bundle(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Write the rewritten job and pipeline documents of every manifest
-    under ``out_root``/<manifest folder>/resources/...; one row per file."""
-    docs = export_jobs(spark, data_dir).unionByName(export_flows(spark, data_dir))
-    rel = F.concat(F.regexp_replace(F.col("manifest_path"), r"[^\p{L}\p{N}]+", "_"), F.lit("/"), F.col("path"))
-    return writers.write_files(docs.withColumn("rel_path", rel), out_root, rel_col="rel_path")
-
-
 def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged documents of exported assets that can't be read as YAML, with
     the parser's message and the stage their entry fails at.  The documents
@@ -320,7 +297,7 @@ def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = inputs.staged.join(files, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY)
     errors = documents.document_nodes(texts).filter(F.col("kind") == "error").select(
         *DOCUMENT_KEY, F.when(F.trim("value") == "", "unreadable").otherwise(F.col("value")).alias("message"))
-    stages = (_outcomes(inputs).groupBy("manifest_path", "asset_type", "asset_id")
+    stages = (inputs.outcomes.groupBy("manifest_path", "asset_type", "asset_id")
               .agg(F.min("failed_stage").alias("failed_stage")))
     quarantined = materialize(errors.join(texts.select(*DOCUMENT_KEY, "text"), DOCUMENT_KEY).join(files, DOCUMENT_KEY)
                               .join(stages, ["manifest_path", "asset_type", "asset_id"], "left"))

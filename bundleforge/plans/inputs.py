@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleforge.operators import acls, artifacts, catalog, documents, jobs, manifests, pipelines, staging
+from bundleforge.operators import acls, artifacts, catalog, documents, jobs, manifests, outcomes, pipelines, staging
 from bundleforge.schemas import DOCUMENT_KEY
 from bundleforge.session import materialize
 from bundleforge.sources.rules import RuleSets, load_rules
@@ -241,6 +241,11 @@ class ExportInputs:
     def missing_documents(self) -> DataFrame:
         return staging.verify_outputs(self.exported, self.staged)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return materialize(outcomes.export_outcomes(self.attached, self.exported, self.permissions, self.missing_documents,
+                                                    self.expected_doc_nodes))
+
     @cached_property
     def catalog(self) -> DataFrame:
         return catalog.asset_catalog(self.table("job_defs"), self.table("pipeline_defs"))

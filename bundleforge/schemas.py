@@ -45,6 +45,8 @@ access_control_list array<struct<user_name: string, group_name: string,
 
 WORKSPACE_OBJECTS = "object_id bigint, workspace_id string, path string, object_type string, language string"
 
+WORKSPACE_FILES = "workspace_id string, path string, content binary"
+
 STAGED_FILES = "workspace_id string, asset_type string, asset_id string, path string, text string"
 
 RUN_EVENTS = """
@@ -67,6 +69,7 @@ TABLE_SCHEMAS = {
     "pipeline_defs": PIPELINE_DEFS,
     "asset_acls": ASSET_ACLS,
     "workspace_objects": WORKSPACE_OBJECTS,
+    "workspace_files": WORKSPACE_FILES,
     "staged_files": STAGED_FILES,
     "run_events": RUN_EVENTS,
     "rewrite_rules": REWRITE_RULES,
