@@ -94,13 +94,18 @@ def conf_children(nodes: DataFrame) -> DataFrame:
 
 
 def rewrite_cluster_conf(nodes: DataFrame, conf_rules: tuple[Rule, ...]) -> DataFrame:
-    """Per spark_conf map, the first conf rule whose search key is present:
-    that key is removed and the target key set to the template, with
-    '{existing_value}' replaced by the target's current value or 'auto'."""
+    """Every spark_conf map that a rule changes, by its cluster's position, as it becomes."""
     if not conf_rules:
         return nodes.sparkSession.createDataFrame(
             [], "workspace_id string, asset_id string, path string, cluster_pos int, rule_pos int, "
                 "spark_conf map<string,string>")
+    return changed_confs(nodes, conf_rules).select("workspace_id", "asset_id", "path", "cluster_pos", "rule_pos", "spark_conf")
+
+
+def changed_confs(nodes: DataFrame, conf_rules: tuple[Rule, ...]) -> DataFrame:
+    """Per spark_conf map (at ``map_pos`` of its document), the first conf rule
+    whose search key is present: that key is removed and the target key set to the template, with
+    '{existing_value}' replaced by the target's current value or 'auto'."""
     rules = F.array(*[F.struct(F.lit(r.rule_pos).alias("rule_pos"), F.lit(r.search).alias("search"),
                                F.lit(r.target_key).cast("string").alias("target"),
                                F.lit(r.replacement).alias("template")) for r in conf_rules])
@@ -120,7 +125,7 @@ def rewrite_cluster_conf(nodes: DataFrame, conf_rules: tuple[Rule, ...]) -> Data
         e["key"].alias("key"), F.when(e["key"] == target, new_value).otherwise(e["value"]).alias("value")))
     ).otherwise(F.concat(F.transform(kept, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"))),
                          F.array(F.struct(target.alias("key"), new_value.alias("value")))))
-    return m.select("workspace_id", "asset_id", "path", F.col("cluster_pos").cast("int"),
+    return m.select(*DOCUMENT_KEY, "map_pos", F.col("cluster_pos").cast("int"),
                     F.col("rule.rule_pos").cast("int").alias("rule_pos"),
                     F.map_from_entries(result).alias("spark_conf"))
 
@@ -254,10 +259,7 @@ def apply_cluster_conf(nodes: DataFrame, conf_rules: tuple[Rule, ...]) -> DataFr
     rewritten ones, in their new order."""
     if not conf_rules:
         return nodes
-    changed = rewrite_cluster_conf(nodes, conf_rules)
-    maps = (conf_children(nodes).select(*DOCUMENT_KEY, "map_pos", "cluster_pos").distinct()
-            .join(changed.select("workspace_id", "asset_id", "path", "cluster_pos", "spark_conf"),
-                  ["workspace_id", "asset_id", "path", "cluster_pos"]))
+    maps = changed_confs(nodes, conf_rules).select(*DOCUMENT_KEY, "map_pos", "spark_conf")
     drop = maps.select(*DOCUMENT_KEY, F.col("map_pos").alias("_mp"))
     kept = (nodes.withColumn("_mp", F.when(F.size("pos") >= 8, F.slice("pos", 1, 7)))
             .join(drop, [*DOCUMENT_KEY, "_mp"], "left_anti").drop("_mp"))

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+import yaml
 from pyspark.sql import functions as F
 
 from bundleforge.operators import catalog, manifests, runs
@@ -121,3 +122,19 @@ def test_quarantined_documents_do_not_parse(spark, odd_dir):
     found = export_queries.document_quarantine(spark, odd_dir).collect()
     assert all(r["message"].strip() and (r["blocked_stage"] == "parse") == (r["role"] == "document") for r in found)
     assert len({(r["manifest_path"], r["asset_type"], r["asset_id"], r["path"]) for r in found}) == len(found)
+
+
+def test_jobs_of_one_document_keep_their_own_cluster_conf(spark):
+    from bundleforge.operators.documents import apply_cluster_conf, document_nodes
+    from bundleforge.sources.rules import Rule
+    from bundleforge.sources.writers import render_documents
+
+    def cluster(**conf):
+        return {"job_clusters": [{"new_cluster": {"spark_conf": conf}}]}
+
+    tree = {"resources": {"jobs": {"a": cluster(old="1", keep=200), "b": cluster(old="2", new="x"), "c": cluster(other=True)}}}
+    staged = spark.createDataFrame([("w", "job", "1", "resources/a.job.yml", yaml.safe_dump(tree))],
+                                   "workspace_id string, asset_type string, asset_id string, path string, text string")
+    edited = apply_cluster_conf(document_nodes(staged), (Rule(0, "old", "was {existing_value}", "new"),))
+    tree["resources"]["jobs"] = {"a": cluster(keep=200, new="was auto"), "b": cluster(new="was x"), "c": cluster(other=True)}
+    assert yaml.safe_load(render_documents(edited).first()["text"]) == tree
