@@ -142,7 +142,7 @@ def find_windows(index: DataFrame, items: list[tuple[str, str | None]], id_col:
     """
     ship_package(index.sparkSession)
     windows = item_windows(items, window_words)
-    names = np.array([str(i) for i, _ in items], object)
+    names = np.array([None if i is None else str(i) for i, _ in items], object)
     width = (windows.words >= 0).sum(axis=1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +200,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     One row per row of ``docs``: ``id_col``, ``n_words``, ``n_hit``, ``item_ids``
     (distinct, sorted as text), ``near_ids`` (items met with words out of place
-    only) and ``contaminated``.  Null texts and items have no words.  Benchmarks
+    only) and ``contaminated``.  Null texts have no words; items without an id are listed as one null.  Benchmarks
     above ``part_bytes`` are searched in parts, whose hits are merged; rows
     that share an id are then counted as one document.
     """

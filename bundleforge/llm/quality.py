@@ -79,8 +79,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     The dictionaries hold at most ``snippets`` snippets of ``chars`` characters
     each; the curve is fitted on up to ``calibration_rows`` texts that the
-    dictionaries don't hold, unless half of the texts lack a class.  Rows without label or text are left out.  Only ids, hashes and
-    snippets meet the labels, not whole texts.
+    dictionaries don't hold, unless half of the texts lack a class.  Rows
+    without label or text are left out.  Only ids, hashes and snippets meet the
+    labels, not whole texts.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("class"))
     rows = materialize(text_snippets(docs, text_col, chars, id_col).join(known, id_col))

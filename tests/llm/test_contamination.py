@@ -58,3 +58,10 @@ def test_words_out_of_place_are_near(spark):
     items = spark.createDataFrame([(9, "one two three four five")], "item_id long, text string")
     found = {r["doc_id"]: (r["item_ids"], r["near_ids"]) for r in contamination(docs, items, window_words=5).collect()}
     assert found == {1: (["9"], []), 2: ([], ["9"]), 3: ([], [])}
+
+
+def test_items_without_an_id_count_once(spark):
+    docs = spark.createDataFrame([(1, "six seven eight"), (2, "nine")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "seven eight"), (None, "six"), (5, "eight")], "item_id long, text string")
+    found = {r["doc_id"]: (r["item_ids"], r["n_hit"]) for r in contamination(docs, items).collect()}
+    assert found == {1: (["5", None], 3), 2: ([], 0)}
