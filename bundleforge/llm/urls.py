@@ -13,22 +13,19 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from bundleforge.llm.batches import by_bytes
 from bundleforge.session import materialize, ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words that mark hosts of gambling, adult, drug, advertising and spam pages.
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "slots",
                   "spam", "viagra", "warez", "xxx")
-HOST_NAME, NUMBER, PATH_WORD = re.compile(r"[a-z]+|[^a-z.\-_0-9]+"), re.compile(r"[0-9]+"), re.compile(r"[a-z]+|[0-9]+")
+HOST_NAME = re.compile(r"[a-z]+|[^a-z.\-_0-9]+")
+LONGEST = 24  # letters of a word; longer runs in pages are encoded data
 
 
 def url_parts(url: F.Column) -> tuple[F.Column, F.Column]:
@@ -51,25 +48,24 @@ def first_rule(host: F.Column, path: F.Column, rules: dict[str, str]) -> tuple[F
     return chosen["rule"], chosen["verdict"]
 
 
-def word_counts(pages: DataFrame, html_col: str = "html", most: int = 50_000) -> dict[str, int]:
-    """How often the ``most`` frequent words (2 to 24 letters a-z) occur in the text of all pages."""
+def word_counts(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Every ``word`` (2 to 24 letters a-z) in the text of the pages and how often it occurs (``n``)."""
     words = F.split(F.translate(F.regexp_replace(html_col, "<[^>]*>", " "), UPPER, LOWER), "[^a-z]+")
-    counts = (pages.select(F.explode(words).alias("word")).filter(F.length("word").between(2, 24))
-              .groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(most))
-    return {r["word"]: r["n"] for r in counts.collect()}
+    return (pages.select(F.explode(words).alias("word")).filter(F.length("word").between(2, LONGEST))
+            .groupBy("word").agg(F.count("*").alias("n")))
 
 
 class WordSplitter:
     """Splits names into words by a unigram Viterbi search."""
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None) -> None:
+        """``total`` is the sum of all counts, if ``counts`` has only the words that the names can hold."""
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.unknown = math.log(total) + 2  # and once more per letter, so known words win
         self.longest = max(map(len, counts), default=1)
-        self.split = lru_cache(maxsize=100_000)(self._split)
 
-    def _split(self, name: str) -> tuple[str, ...]:
+    def split(self, name: str) -> tuple[str, ...]:
         """The words of ``name`` with the smallest cost; what no word explains stays in one part."""
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
@@ -91,71 +87,90 @@ class WordSplitter:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Word counts for splitting names, and the log-odds for ``block`` of each word of a URL."""
+    """What splits names and weighs words.
 
-    counts: dict[str, int]
-    weights: dict[str, float]
+    ``counts`` (``word``, ``n``) has all words of the pages, ``total`` their sum
+    and ``marks`` the counts of unwanted words, which are never rare; ``weights``
+    (``word``, ``weight``) has the log-odds for ``block`` of all words of URLs."""
 
+    counts: DataFrame
+    total: int
+    marks: dict[str, int]
+    weights: DataFrame
 
-def url_words(splitter: WordSplitter, host: str, path: str) -> list[str]:
-    """The words of a URL: its host's, split, and its path's with ``/`` before them; every number is ``#``."""
-    names = [w for name in HOST_NAME.findall(NUMBER.sub("-", host)) for w in splitter.split(name)]
-    return names + ["/" + ("#" if w[0].isdigit() else w) for w in PATH_WORD.findall(path.lower())]
+
+def host_words(hosts: DataFrame, counts: DataFrame, total: int, marks: dict[str, int]) -> DataFrame:
+    """Each distinct ``host``, the ``words`` its names split into and whether one of ``marks`` is among them (``bad``).
+
+    A host meets only the counts of words that its names contain, so the
+    table of ``counts`` may have any size."""
+    ship_package(hosts.sparkSession)
+    hosts = materialize(hosts.select("host").distinct())
+    names = hosts.select("host", F.explode(F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]{2,}"), F.lit(0)))).alias("name"))
+    begins = names.select("host", "name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("begin"))
+    parts = begins.select("host", F.explode(F.expr(
+        f"transform(sequence(2, least({LONGEST}, length(name) - begin + 1)), n -> substring(name, begin, n))")).alias("word"))
+    known = parts.join(counts, "word").groupBy("host").agg(F.collect_set(F.struct("word", "n")).alias("known"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {k["word"]: k["n"] for own in batch.column("known").to_pylist() for k in own or ()}
+            splitter = WordSplitter(found | marks, total)
+            words = [[w for name in HOST_NAME.findall(host) for w in splitter.split(name)] for host in batch.column("host").to_pylist()]
+            bad = [not marks.keys().isdisjoint(w) for w in words]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(words, pa.list_(pa.string())), pa.array(bad, pa.bool_())],
+                                             ["host", "words", "bad"])
+
+    return hosts.join(known, "host", "left").mapInArrow(split, "host string, words array<string>, bad boolean")
+
+
+def url_words(urls: DataFrame, counts: DataFrame, total: int, marks: dict[str, int]) -> DataFrame:
+    """``urls`` (``host``, ``path`` and others) with their ``words``: the host's, split,
+    and the path's with ``/`` before them; every number in a path is ``#``.  ``bad`` comes from the host."""
+    in_path = F.regexp_extract_all(F.regexp_replace(F.lower("path"), "[0-9]+", "#"), F.lit("[a-z]+|#"), F.lit(0))
+    hosts = materialize(host_words(urls, counts, total, marks))
+    return urls.join(hosts, "host").withColumn("words", F.concat("words", F.transform(in_path, lambda w: F.concat(F.lit("/"), w))))
 
 
 def learn_urls(pages: DataFrame, url_col: str = "url", html_col: str = "html", unwanted: tuple[str, ...] = UNWANTED_WORDS,
-               most_words: int = 50_000, smoothing: float = 0.1) -> UrlModel:
+               smoothing: float = 0.1) -> UrlModel:
     """Count words over all pages and weigh them by the hosts they occur with.
 
-    A URL counts as unwanted if its host has an ``unwanted`` word.  The model
-    keeps the ``most_words`` most frequent words of the pages and of their URLs."""
-    ship_package(pages.sparkSession)
-    counts = word_counts(pages, html_col, most_words)
-    counts |= {w: max(counts.get(w, 0), 1 + sum(counts.values()) // 100_000) for w in unwanted}
+    A URL counts as unwanted if its host has an ``unwanted`` word.  Both word
+    tables are stored whole."""
+    counts = materialize(word_counts(pages, html_col))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    seen = {r["word"]: r["n"] for r in counts.filter(F.col("word").isin(*unwanted)).collect()}
+    marks = {w: max(seen.get(w, 0), 1 + total // 100_000) for w in unwanted}
+    total += sum(marks.values()) - sum(seen.values())
     host, path = url_parts(F.col(url_col))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, marks = WordSplitter(counts), set(unwanted)
-        for batch in batches:
-            words = [url_words(splitter, h, p) for h, p in zip(*(c.to_pylist() for c in batch.columns[:2]), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.list_(pa.string())), pa.array([not marks.isdisjoint(w) for w in words], pa.bool_()), batch.column(2)],
-                ["words", "bad", "n"])
-
-    urls = pages.select(host.alias("host"), path.alias("path")).groupBy("host", "path").agg(F.count("*").alias("n"))
-    found = (urls.mapInArrow(split, "words array<string>, bad boolean, n long")
-             .select(F.explode("words").alias("word"), "bad", "n").groupBy("word")
-             .agg(F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("bad"),
-                  F.sum(F.when(F.col("bad"), 0).otherwise(F.col("n"))).alias("good")))
-    found = materialize(found)
+    words = (url_words(pages.select(host.alias("host"), path.alias("path")), counts, total, marks)
+             .select(F.explode("words").alias("word"), F.col("bad").cast("long").alias("bad")))
+    found = materialize(words.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good")))
     bad, good, n = (x or 0 for x in found.agg(F.sum("bad"), F.sum("good"), F.count("*")).first())
-    kept = found.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(most_words).collect()
-    rows = {r["word"]: (r["bad"], r["good"]) for r in kept} | {w: (1, 0) for w in unwanted if bad == 0}
-    weights = {w: math.log((b + smoothing) / (bad + smoothing * (n + 1))) - math.log((g + smoothing) / (good + smoothing * (n + 1)))
-               for w, (b, g) in rows.items()}
-    return UrlModel(counts, weights)
+    if not bad:
+        found = found.unionByName(pages.sparkSession.range(1).select(
+            F.explode(F.array(*map(F.lit, unwanted)).cast("array<string>")).alias("word"), F.lit(1).cast("long").alias("bad"), F.lit(0).cast("long").alias("good")))
+    weight = (F.log((F.col("bad") + smoothing) / (bad + smoothing * (n + 1)))
+              - F.log((F.col("good") + smoothing) / (good + smoothing * (n + 1))))
+    return UrlModel(counts, total, marks, found.select("word", weight.alias("weight")))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
-               threshold: float = 0.5, batch_bytes: int = 8 << 20) -> DataFrame:
+               threshold: float = 0.5) -> DataFrame:
     """One row per row of ``pages``: ``id_col``, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``score`` is the probability of an unwanted page, with equal odds before any
     word is seen; words that the model doesn't know say nothing.  Without a
     rule, ``verdict`` is ``block`` above ``threshold``, else ``allow``."""
-    ship_package(pages.sparkSession)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordSplitter(model.counts)
-        for batch in by_bytes(batches, "path", batch_bytes):
-            odds = np.array([sum(model.weights.get(w, 0.0) for w in url_words(splitter, h, p))
-                             for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)], float)
-            scores = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
-
     host, path = url_parts(F.col(url_col))
-    rows = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    scored = rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
+    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    rows = materialize(url_words(urls, model.counts, model.total, model.marks).drop("bad").withColumn("row", F.monotonically_increasing_id()))
+    # Sorted, so that the sum is the same in every run.
+    weights = F.array_sort(F.collect_list("weight"))
+    odds = (rows.select("row", F.explode("words").alias("word")).join(model.weights, "word")
+            .groupBy("row").agg(F.aggregate(weights, F.lit(0.0), lambda done, w: done + w).alias("odds")))
+    scored = rows.join(odds, "row", "left").withColumn("score", 1 / (1 + F.exp(-F.coalesce("odds", F.lit(0.0)))))
     rule, verdict = first_rule(F.col("host"), F.col("path"), rules)
     method = F.when(F.col("score") > threshold, "block").otherwise("allow")
     return scored.select(F.col("id").alias(id_col), "host", "path", rule.alias("rule"),

@@ -68,3 +68,14 @@ def test_urls(spark):
     assert [found[i]["verdict"] for i in (0, 1, 2, 3, 4, 7, 8, 10)] == ["block", "allow", "block", "block", "allow", "block", "block", "allow"]
     assert judge_urls(pages.filter("false"), learn_urls(pages.filter("false")), rules).count() == 0
     assert pages.filter(F.col("url").isNull()).count() == 1
+
+
+def test_rare_words_of_pages_and_urls_count(spark):
+    # Made-up pages: more than 50,000 words are more frequent than those of the hosts.
+    letters = "abcdefghijklmnop"
+    common = ["q" + "".join(letters[i >> s & 15] for s in (0, 4, 8, 12)) for i in range(60_000)]
+    rows = [(i, f"https://qaaaa.org/{'/'.join(common)}", " ".join(common)) for i in range(2)]
+    rows += [(2, "https://warez.org/", "zebra"), (3, "https://zebra.casino.net/", "farm"), (4, "https://zebrafarm.info/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, learn_urls(pages), {}).collect()}
+    assert found == {0: "allow", 1: "allow", 2: "block", 3: "block", 4: "block"}
