@@ -34,9 +34,10 @@ def class_snippets(rows: DataFrame, snippets: int) -> dict[object, list[str]]:
     result has a fixed size per class and comes to the driver.
     """
     known = rows.filter(F.col("class").isNotNull())
-    # About eight times as many texts as asked for are ranked, however large the
-    # class.  ``share`` has one row per class, as the result has.
-    share = known.groupBy("class").agg((F.lit(8.0 * snippets * (1 << 40)) / F.count("*")).alias("below"))
+    # At least about eight times as many different texts as asked for are ranked,
+    # however large the class.  ``share`` has one row per class, as the result has.
+    share = (known.select("class", "hash").distinct()
+             .groupBy("class").agg((F.lit(8.0 * snippets * (1 << 40)) / F.count("*")).alias("below")))
     rows = (known.join(F.broadcast(share), "class").filter(F.col("hash") < F.col("below"))
             .groupBy("class", "hash").agg(F.min("snippet").alias("snippet"))
             .withColumn("rank", F.row_number().over(Window.partitionBy("class").orderBy("hash")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from bundleforge.llm.dictionaries import class_snippets
 from bundleforge.llm.language import identify_languages, learn_languages
 from bundleforge.llm.queries import document_languages, document_quality
 from bundleforge.llm.quality import QualityModel, learn_quality, score_quality
@@ -79,3 +80,11 @@ def test_rare_words_of_pages_and_urls_count(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, learn_urls(pages), {}).collect()}
     assert found == {0: "allow", 1: "allow", 2: "block", 3: "block", 4: "block"}
+
+
+def test_copies_leave_room_for_other_texts(spark):
+    # Made-up rows: 400 different texts beside 200,000 copies of one.
+    number = F.greatest(F.col("id") - 200_000, F.lit(0))
+    rows = spark.range(200_400).select(F.lit("x").alias("class"), F.pmod(F.xxhash64(number), F.lit(1 << 40)).alias("hash"),
+                                       number.cast("string").alias("snippet"))
+    assert len(set(class_snippets(rows, 50)["x"])) == 50
