@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 SEARCH = {"window_log": 17, "target_length": 16, "write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
 
 
+def text_hash(text: F.Column) -> F.Column:
+    """40 bits of a hash of ``text``."""
+    return F.pmod(F.xxhash64(text), F.lit(1 << 40))
+
+
 def text_snippets(docs: DataFrame, text_col: str, chars: int, *kept: str | F.Column) -> DataFrame:
-    """The columns ``kept``, a ``hash`` of the text (40 bits) and the ``chars`` characters
+    """The columns ``kept``, the ``hash`` of the text and the ``chars`` characters
     in its middle as ``snippet``.  Null and empty texts are left out."""
     text = F.col(text_col)
     middle = F.greatest(F.floor((F.length(text) - chars) / 2), F.lit(0)).cast("int") + 1
     return docs.filter(F.length(text) > 0).select(
-        *kept, F.pmod(F.xxhash64(text), F.lit(1 << 40)).alias("hash"), F.substring(text, middle, F.lit(chars)).alias("snippet"))
+        *kept, text_hash(text).alias("hash"), F.substring(text, middle, F.lit(chars)).alias("snippet"))
 
 
 def class_snippets(rows: DataFrame, snippets: int) -> dict[object, list[str]]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bundleforge.llm.batches import by_bytes
-from bundleforge.llm.dictionaries import DictionaryCompressor, class_snippets, text_snippets
+from bundleforge.llm.dictionaries import DictionaryCompressor, class_snippets, text_hash, text_snippets
 from bundleforge.session import materialize, ship_package
 
 SETTINGS = {"min_match": 6, "table_log": 15, "slice_bytes": 4096}
@@ -78,7 +78,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Learn from the texts of ``docs`` that ``labels`` calls 1 (good) or 0 (bad).
 
     The dictionaries hold at most ``snippets`` snippets of ``chars`` characters
-    each; the curve is fitted on up to ``calibration_rows`` texts that the
+    each; the curve is fitted on up to ``calibration_rows`` different texts that the
     dictionaries don't hold, unless half of the texts lack a class.  Rows
     without label or text are left out.  Only ids, hashes and snippets meet the
     labels, not whole texts.
@@ -90,8 +90,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if len(found) < 2:  # too few texts for two halves: both learn from all
         half, found = 0, class_snippets(rows, snippets)
     model = QualityModel(*("\n".join(found.get(c, [])).encode("utf-8", "replace") for c in (1, 0)))
-    chosen = rows.filter(F.col("hash") >= half).select(id_col, "class", "hash").orderBy(F.desc("hash"), id_col).limit(calibration_rows)
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+    chosen = rows.filter(F.col("hash") >= half).select("class", "hash").distinct().orderBy(F.desc("hash"), "class").limit(calibration_rows)
+    texts = (docs.select(text_hash(F.col(text_col)).alias("hash"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "hash")
+             .groupBy("class", "hash").agg(F.min("text").alias("text")))
     scored = size_differences(texts, model, "class", "text").collect()
     if not scored:
         return model

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from bundleforge.llm.dictionaries import class_snippets
+from bundleforge.llm.dictionaries import class_snippets, text_hash
 from bundleforge.llm.language import identify_languages, learn_languages
 from bundleforge.llm.queries import document_languages, document_quality
 from bundleforge.llm.quality import QualityModel, learn_quality, score_quality
@@ -88,3 +88,13 @@ def test_copies_leave_room_for_other_texts(spark):
     rows = spark.range(200_400).select(F.lit("x").alias("class"), F.pmod(F.xxhash64(number), F.lit(1 << 40)).alias("hash"),
                                        number.cast("string").alias("snippet"))
     assert len(set(class_snippets(rows, 50)["x"])) == 50
+
+
+def test_copies_leave_the_curve_to_other_texts(spark):
+    # Made-up texts: 5,000 copies of the one whose hash is the largest.
+    rows = [(i, " ".join(f"{'river' if i % 2 else '$$$ win'} {i * k % 97}" for k in range(1, 30)), i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    last = docs.orderBy(text_hash(F.col("text")).desc()).limit(1)
+    copies = last.crossJoin(spark.range(1000, 6000)).select(F.col("id").alias("doc_id"), "text", "quality")
+    alone, beside = (learn_quality(d, d) for d in (docs, docs.unionByName(copies)))
+    assert beside == alone and len(alone.differences) > 3
