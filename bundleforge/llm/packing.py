@@ -88,9 +88,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     count per worker and class tells each worker where its pieces begin, so
     that only the last sequence of each class can lack pieces.  Those
     incomplete sequences hold a number of pieces that depends on the capacity
-    alone, not on the data; they are packed together first-fit.
+    alone, not on the data; they are packed together first-fit.  Places are found
+    from lengths alone, and each piece, with its ids, then moves once to its place.
     """
-    classed = pieces.withColumn("class", F.expr(f"{capacity} div length"))
+    pieces = pieces.withColumn("class", F.expr(f"{capacity} div length"))
+    classed = pieces.select("class", "worker", "seat", F.col("seat").alias("own_seat"), "length")
     of_class = Window.partitionBy("class")
     counts = (classed.groupBy("class", "worker").agg(F.count("*").alias("n"))
               .select("class", "worker",
@@ -118,8 +120,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         first_fit, "class long, seat long, sequence_id long")
     everything = full.unionByName(left.join(fitted, ["class", "seat"]))
     earlier = Window.partitionBy("sequence_id").orderBy("class", "seat").rowsBetween(Window.unboundedPreceding, -1)
-    return (everything.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-            .drop("class", "worker", "seat", "before", "in_class", "full"))
+    places = everything.select("class", "worker", F.col("own_seat").alias("seat"), "sequence_id",
+                               F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
+    return pieces.join(places, ["class", "worker", "seat"]).drop("class", "worker", "seat")
 
 
 def packed_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -131,10 +134,15 @@ def packed_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
         F.col("parts.id").alias("documents"), F.col("parts.length").alias("lengths"))
 
 
+def packed_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 4096,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Pack whole documents: their pieces with ``ids``, ``sequence_id`` and ``offset``, as ``packed_sequences`` takes them."""
+    return pack_pieces(materialize(token_pieces(docs, tokenizer_file, end_id, capacity, id_col, text_col)), capacity)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 4096,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack whole documents and return where each piece went: ``id_col``, ``start``,
     ``length``, ``ids_crc32`` (of its ids), ``doc_tokens``, ``sequence_id`` and ``offset``."""
-    pieces = token_pieces(docs, tokenizer_file, end_id, capacity, id_col, text_col)
-    stored = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return pack_pieces(stored, capacity).select(id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    packed = packed_pieces(docs, tokenizer_file, end_id, capacity, id_col, text_col)
+    return packed.select(id_col, "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bundleforge.llm.packing import harmonic_cuts, pack_documents, pack_pieces, packed_sequences, token_pieces
 from bundleforge.llm.subwords import SubwordEncoder
 from bundleforge.llm.token_counts import count_tokens
@@ -97,3 +98,12 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
     sequences = packed_sequences(pack_pieces(pieces)).collect()
     assert sum(len(s["input_ids"]) for s in sequences) == 4 * total
     assert all(len(s["input_ids"]) == 4 * sum(s["lengths"]) for s in sequences)
+
+
+def test_last_stage_returns_the_tokens_of_all_documents(spark):
+    rows, docs = made_up_documents(spark)
+    known = Tokenizer.from_file(path_of(FILES[0]))
+    expected = Counter(i for _, t, _ in rows for i in [*known.encode(t or "", add_special_tokens=False).ids, 2])
+    sequences = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert Counter(i for s in sequences for i in np.frombuffer(s["input_ids"], "<u4").tolist()) == expected
+    assert max(len(s["input_ids"]) for s in sequences) == 4 * 4096
