@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from bundleforge.session import materialize
 
 
-def ordinal(df: DataFrame, group_cols: list[str], order_cols: list, out: str) -> DataFrame:
+def ordinal(df: DataFrame, group_cols: list[str], order_cols: list, out: str, out_type: str = "int") -> DataFrame:
     """Add ``out``: the 0-based rank of each row within its group by
-    ``order_cols``, which must order the rows of a group totally.
+    ``order_cols``, which must order the rows of a group totally.  Groups of
+    over two billion rows need the ``out_type`` long.
 
     Rows are range-partitioned and sorted by (group, order); a row's index
     within its partition comes from ``monotonically_increasing_id`` (its
@@ -40,7 +41,7 @@ def ordinal(df: DataFrame, group_cols: list[str], order_cols: list, out: str) ->
     offsets = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in [*group_cols, "_part"]], "_start", "_off")
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*group_cols, "_part"]]
     return (ranged.join(offsets, same)
-            .withColumn(out, (F.col("_idx") - F.col("_start") + F.col("_off")).cast("int"))
+            .withColumn(out, (F.col("_idx") - F.col("_start") + F.col("_off")).cast(out_type))
             .drop("_part", "_idx", "_start", "_off", *[f"_of_{c}" for c in [*group_cols, "_part"]]))
 
 
