@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleforge.llm import (decontamination, exact_dedup, language, packing, quality, sharding, simhash, token_counts,
-                             urls)
+from bundleforge.llm import (decontamination, exact_dedup, language, minhash, packing, quality, sharding, simhash,
+                             token_counts, urls)
 
 SHARD_BYTES = 64 << 20
 TOKEN_LIMIT = 1024
@@ -63,6 +63,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and the one that stays."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"), shingle_words=4)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document and whether they exceed the context of a small model."""
     counts = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
