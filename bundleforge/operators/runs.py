@@ -118,7 +118,8 @@ def export_history(events: DataFrame) -> DataFrame:
 
     Every save of a run is one attempt for each asset it lists as active.  Its
     result is the state that the run's last update shows before the next save
-    or delete.  ``events`` holds each ``seq`` once."""
+    or delete.  Copies of an event (equal ``seq``) count once."""
+    events = events.dropDuplicates(["seq"])
     begins = F.when(F.col("op").isin("save", "delete"), F.col("seq"))
     upto = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     placed = events.withColumn("_save", F.last(begins, ignorenulls=True).over(upto))

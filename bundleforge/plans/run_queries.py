@@ -157,3 +157,34 @@ FROM c
 def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's export record over all runs, to find overdue exports."""
     return runs.export_history(_events(spark, data_dir))
+
+
+# Each save lists its active assets; its result is the last state before the
+# run's next save or delete.
+EXPORT_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM run_events),
+b AS (SELECT *, lead(seq) OVER (PARTITION BY run_id ORDER BY seq) AS next_seq FROM e WHERE op IN ('save', 'delete')),
+u AS (
+  SELECT b.seq, arg_max(upper(regexp_extract(e.lifecycle_state, '([^.]*)$', 1)), e.seq) AS s,
+         arg_max(coalesce(upper(regexp_extract(e.result_state, '([^.]*)$', 1)), ''), e.seq) AS r
+  FROM b JOIN e ON e.run_id = b.run_id AND e.seq > b.seq AND (b.next_seq IS NULL OR e.seq < b.next_seq)
+  WHERE e.op = 'update' AND e.lifecycle_state IS NOT NULL GROUP BY b.seq
+), listed AS (
+  SELECT seq, ts, workspace_id, 'job' AS asset_type, CAST(w.job_id AS VARCHAR) AS asset_id, w.is_active AS active
+  FROM (SELECT *, unnest(workflows) AS w FROM b WHERE op = 'save')
+  UNION ALL
+  SELECT seq, ts, workspace_id, 'pipeline', p.pipeline_id, p.is_active
+  FROM (SELECT *, unnest(pipelines) AS p FROM b WHERE op = 'save')
+), a AS (
+  SELECT DISTINCT listed.seq, ts, workspace_id, asset_type, asset_id,
+    CASE WHEN s = 'TERMINATED' AND r = 'SUCCESS' THEN 'success'
+         WHEN s IN ('TERMINATED', 'CANCELLED', 'INTERNAL_ERROR') THEN 'failed' ELSE 'running' END AS result
+  FROM listed LEFT JOIN u ON u.seq = listed.seq WHERE asset_id IS NOT NULL AND active IS DISTINCT FROM false
+), w AS (
+  SELECT *, max(CASE WHEN result = 'success' THEN seq END) OVER (PARTITION BY workspace_id, asset_type, asset_id) AS won FROM a
+)
+SELECT workspace_id, asset_type, asset_id, count(*) AS attempts, count(*) FILTER (WHERE result = 'success') AS succeeded,
+  count(*) FILTER (WHERE result = 'failed') AS failed, max(CASE WHEN seq = won THEN ts END) AS last_success,
+  count(*) FILTER (WHERE result = 'failed' AND (won IS NULL OR seq > won)) AS failures_since
+FROM w GROUP BY workspace_id, asset_type, asset_id
+"""
