@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", segment_bytes: int = 4 << 20) -> DataFrame:
-    """One row per segment: ``ids`` and ``n_words`` of its documents, its distinct
+    """One row per ``segment``: ``ids`` and ``n_words`` of its documents, its distinct
     ``terms``, how many ``positions`` each has (``counts``), and these lists one after the other, ascending.
 
     Positions count words through the segment and skip one number between
@@ -53,7 +54,8 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ship_package(docs.sparkSession)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", segment_bytes):
+        segment = TaskContext.get().partitionId() << 32
+        for segment, batch in enumerate(by_bytes(batches, "text", segment_bytes), segment):
             words, first = words_of(batch.column("text"))
             n_words = np.diff(first)
             named = words.dictionary_encode()
@@ -64,11 +66,12 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 "counts": pa.array(np.bincount(codes, minlength=len(named.dictionary)), pa.int32()),
                 "positions": pa.array(places[np.argsort(codes, kind="stable")], pa.int32())}
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()], list(columns))
+                [*(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()), pa.array([segment])],
+                [*columns, "segment"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(build, f"ids array<{kind}>, n_words array<int>, terms array<string>, counts array<int>, positions array<int>")
+    return rows.mapInArrow(build, f"ids array<{kind}>, n_words array<int>, terms array<string>, counts array<int>, positions array<int>, segment long")
 
 
 @dataclass(frozen=True)
@@ -135,7 +138,7 @@ def find_windows(index: DataFrame, items: list[tuple[str, str | None]], id_col:
                  slop: int = 2) -> DataFrame:
     """Search a stored positional index for the windows of ``items`` (id and text).
 
-    One row per document: ``id_col``, ``n_words``, ``hits`` (merged ranges of
+    One row per document: ``id_col``, its ``segment`` and ``place`` there, ``n_words``, ``hits`` (merged ranges of
     words inside exact occurrences), ``item_ids`` of these, and ``near_ids`` of
     items with a window of which every word is within ``slop`` of its place.
     ``items`` go to every task; give large sets in parts and merge the hits.
@@ -173,12 +176,12 @@ def find_windows(index: DataFrame, items: list[tuple[str, str | None]], id_col:
                         found[document].append(names[item])
                 spans = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(n_words, pa.int64()), pa.array(hits, spans), pa.array(by_item, pa.list_(pa.string())),
-                     pa.array(by_near, pa.list_(pa.string()))], ["id", "n_words", "hits", "item_ids", "near_ids"])
+                    [ids, pa.array([batch.column("segment")[row].as_py()] * len(ids)), pa.array(range(len(ids)), pa.int64()), pa.array(n_words, pa.int64()), pa.array(hits, spans), pa.array(by_item, pa.list_(pa.string())),
+                     pa.array(by_near, pa.list_(pa.string()))], ["id", "segment", "place", "n_words", "hits", "item_ids", "near_ids"])
 
     kind = index.schema["ids"].dataType.elementType.simpleString()
-    return (index.select("ids", "n_words", "terms", "counts", "positions")
-            .mapInArrow(search, f"id {kind}, n_words long, hits {HIT}, item_ids array<string>, near_ids array<string>")
+    return (index.select("ids", "n_words", "terms", "counts", "positions", "segment")
+            .mapInArrow(search, f"id {kind}, segment long, place long, n_words long, hits {HIT}, item_ids array<string>, near_ids array<string>")
             .withColumnRenamed("id", id_col))
 
 
@@ -200,9 +203,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     One row per row of ``docs``: ``id_col``, ``n_words``, ``n_hit``, ``item_ids``
     (distinct, sorted as text), ``near_ids`` (items met with words out of place
-    only) and ``contaminated``.  Null texts have no words; items without an id are listed as one null.  Benchmarks
-    above ``part_bytes`` are searched in parts, whose hits are merged; rows
-    that share an id are then counted as one document.
+    only) and ``contaminated``.  Null texts have no words; items without an id are listed as one null.  Rows that
+    share an id stay apart.  Benchmarks above ``part_bytes`` are searched in parts, whose hits are merged.
     """
     index = materialize(positional_index(docs, id_col, text_col))
     found, parts = None, 0
@@ -211,7 +213,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         found = part_hits if found is None else found.unionByName(part_hits)
         parts += 1
     if parts > 1:
-        found = found.groupBy(id_col).agg(F.max("n_words").alias("n_words"), *(
+        found = found.groupBy("segment", "place").agg(F.first(id_col).alias(id_col), F.max("n_words").alias("n_words"), *(
             F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "item_ids", "near_ids")))
     union = F.aggregate(
         F.array_sort("hits"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("stop")),

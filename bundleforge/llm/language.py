@@ -39,12 +39,13 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def identify_languages(docs: DataFrame, languages: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text",
-                       min_margin: float = 0.002, batch_bytes: int = 8 << 20) -> DataFrame:
+                       min_margin: float = 0.025, batch_bytes: int = 8 << 20) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``lang_pred``, ``score`` and ``accepted``.
 
     ``score`` (0 to 1) compares the smallest size with all others; it is 1 over
     the number of languages if all tie.  ``accepted`` is false if the second
-    smallest size is less than ``min_margin`` larger, relative to it, or if the
+    smallest size is less than ``min_margin`` larger, relative to it, which a text in
+    a language that was not learned seldom reaches, or if the
     text has no letters or is null: then ``lang_pred`` is ``und`` and the score
     0.  Ties go to the language learned first, in alphabetical order.
     """

@@ -24,8 +24,8 @@ from bundleforge.operators.components import connected_components
 from bundleforge.session import materialize, ship_package
 
 LOWER_ASCII = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
-# Any five of eight bytes include three from one half.
-POSTING_KEYS = [*combinations(range(4), 3), *combinations(range(4, 8), 3)]
+# 14 choices of four bytes, such that any five of the eight bytes include one of them whole.
+POSTING_KEYS = [p for p in combinations(range(8), 4) if p[0] ^ p[1] ^ p[2] ^ p[3] == 0]
 
 
 def fingerprint(text: str, shingle_words: int = 3, seed: int = 42, at_once: int = 1 << 16) -> int:

@@ -25,7 +25,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "slots",
                   "spam", "viagra", "warez", "xxx")
 HOST_NAME = re.compile(r"[a-z]+|[^a-z.\-_0-9]+")
-LONGEST = 24  # letters of a word; longer runs in pages are encoded data
+LOOKED_UP = 24  # first letters by which words are looked up; the rest is compared afterwards
 
 
 def url_parts(url: F.Column) -> tuple[F.Column, F.Column]:
@@ -49,9 +49,9 @@ def first_rule(host: F.Column, path: F.Column, rules: dict[str, str]) -> tuple[F
 
 
 def word_counts(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Every ``word`` (2 to 24 letters a-z) in the text of the pages and how often it occurs (``n``)."""
+    """Every ``word`` (two letters a-z or more) in the text of the pages and how often it occurs (``n``)."""
     words = F.split(F.translate(F.regexp_replace(html_col, "<[^>]*>", " "), UPPER, LOWER), "[^a-z]+")
-    return (pages.select(F.explode(words).alias("word")).filter(F.length("word").between(2, LONGEST))
+    return (pages.select(F.explode(words).alias("word")).filter(F.length("word") >= 2)
             .groupBy("word").agg(F.count("*").alias("n")))
 
 
@@ -63,14 +63,14 @@ class WordSplitter:
         total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.unknown = math.log(total) + 2  # and once more per letter, so known words win
-        self.longest = max(map(len, counts), default=1)
+        self.sizes = sorted(set(map(len, counts)))
 
     def split(self, name: str) -> tuple[str, ...]:
         """The words of ``name`` with the smallest cost; what no word explains stays in one part."""
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
-            options = [(best[begin][0] + self.cost[name[begin:end]], begin)
-                       for begin in range(max(0, end - self.longest), end) if name[begin:end] in self.cost]
+            options = [(best[end - size][0] + self.cost[name[end - size:end]], end - size)
+                       for size in self.sizes if size <= end and name[end - size:end] in self.cost]
             options += [(best[end - 1][0] + self.unknown, end - 1)]
             best.append(min(options))
         words, end = [], len(name)
@@ -108,9 +108,11 @@ def host_words(hosts: DataFrame, counts: DataFrame, total: int, marks: dict[str,
     hosts = materialize(hosts.select("host").distinct())
     names = hosts.select("host", F.explode(F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]{2,}"), F.lit(0)))).alias("name"))
     begins = names.select("host", "name", F.explode(F.expr("sequence(1, length(name) - 1)")).alias("begin"))
-    parts = begins.select("host", F.explode(F.expr(
-        f"transform(sequence(2, least({LONGEST}, length(name) - begin + 1)), n -> substring(name, begin, n))")).alias("word"))
-    known = parts.join(counts, "word").groupBy("host").agg(F.collect_set(F.struct("word", "n")).alias("known"))
+    parts = begins.select("host", "name", "begin", F.explode(F.expr(
+        f"transform(sequence(2, least({LOOKED_UP}, length(name) - begin + 1)), n -> substring(name, begin, n))")).alias("start"))
+    found = parts.join(counts.withColumn("start", F.substring("word", 1, LOOKED_UP)), "start").filter(
+        F.substring(F.col("name"), F.col("begin"), F.length("word")) == F.col("word"))
+    known = found.groupBy("host").agg(F.collect_set(F.struct("word", "n")).alias("known"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

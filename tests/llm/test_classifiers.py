@@ -8,7 +8,7 @@ from bundleforge.llm.dictionaries import class_snippets, text_hash
 from bundleforge.llm.language import identify_languages, learn_languages
 from bundleforge.llm.queries import document_languages, document_quality
 from bundleforge.llm.quality import QualityModel, learn_quality, score_quality
-from bundleforge.llm.urls import WordSplitter, judge_urls, learn_urls
+from bundleforge.llm.urls import WordSplitter, host_words, judge_urls, learn_urls, url_parts
 
 
 def test_languages_of_held_out_documents(spark, mid_dir):
@@ -19,6 +19,21 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert held_out["accepted"].mean() > 0.97
 
 
+# Made-up paragraphs in languages that the documents don't have.
+UNLEARNED = [
+    "Suomen kesä on lyhyt mutta valoisa, ja monet perheet viettävät lomansa järven rannalla pienessä mökissä. Aamulla lämmitetään sauna, päivällä soudetaan ja kalastetaan.",
+    "Kasabanın en eski fırınında her sabah taze ekmek pişer ve insanlar kapının önünde sıraya girer. Yaşlı fırıncı herkesi adıyla tanır ve akşam olunca dükkânını kapatır.",
+    "Każdego ranka stary rybak wypływał na jezioro, zanim wzeszło słońce. Wracał dopiero w południe z koszem pełnym ryb, które jego żona sprzedawała na targu.",
+    "Az öreg halász minden reggel napkelte előtt kihajózott a tóra. Csak délben tért vissza egy kosár hallal, amelyet a felesége a piacon adott el.",
+]
+
+
+def test_unlearned_languages_are_rejected(spark, mid_dir):
+    languages = learn_languages(spark.read.parquet(f"{mid_dir}/documents.parquet"))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(UNLEARNED + [4 * t for t in UNLEARNED])], "doc_id long, text string")
+    assert not any(r["accepted"] for r in identify_languages(docs, languages).collect())
+
+
 def test_texts_without_a_language(spark):
     # Made-up texts in two made-up languages.
     rows = [(1, "alpha beta gamma delta " * 5, "x"), (2, "uno duo tres quattuor " * 5, "y"), (3, "... 12 !", "x"), (4, None, None), (5, "", "y")]
@@ -53,6 +68,8 @@ def test_names_split_into_words():
     assert split("casinowins") == ("casino", "wins")
     assert split("zqkwin") == ("zqk", "win")
     assert split("") == ()
+    long = "donaudampfschifffahrtsgesellschaft"
+    assert WordSplitter({long: 3, "win": 9}).split(f"win{long}win") == ("win", long, "win")
 
 
 def test_urls(spark):
@@ -82,6 +99,17 @@ def test_rare_words_of_pages_and_urls_count(spark):
     assert found == {0: "allow", 1: "allow", 2: "block", 3: "block", 4: "block"}
 
 
+def test_long_words_split_too(spark):
+    # Made-up pages.  A host name of more than 24 letters starts with a word of that kind.
+    long = "hottentottententoonstelling"
+    rows = [(1, f"https://{long}casino.net/", f"{long} tent {long}x"), (2, f"https://{long[:-1]}z.net/", "casino")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    model = learn_urls(pages)
+    words = {r["host"]: r["words"] for r in host_words(pages.select(url_parts(F.col("url"))[0].alias("host")), model.counts, model.total, model.marks).collect()}
+    assert words[f"{long}casino.net"][:2] == [long, "casino"]
+    assert long not in words[f"{long[:-1]}z.net"]
+
+
 def test_copies_leave_room_for_other_texts(spark):
     # Made-up rows: 400 different texts beside 200,000 copies of one.
     number = F.greatest(F.col("id") - 200_000, F.lit(0))

@@ -37,7 +37,8 @@ def test_hits_match_a_plain_search(spark):
     vocabulary = ["The", "cat", "sat", "é", "7", "on", "mat", "Über"]
     text = lambda k: chance.choice([" ", ", ", "--"]).join(chance.choices(vocabulary, k=k))
     docs = [(i, text(chance.choice([0, 1, 5, 60, 400]))) for i in range(80)]
-    docs += [(100, None), (101, ""), (102, "..."), (103, "sat on"), (None, "the cat sat on the mat")]
+    docs += [(100, None), (101, ""), (102, "..."), (103, "sat on"), (None, "the cat sat on the mat"),
+             (5, "sat on mat"), (5, "sat on mat"), (5, "Über cat sat on the mat"), (None, "é 7")]
     items = [(i, text(chance.choice([4, 5, 9]))) for i in range(25)]
     items += [(30, "on mat"), (31, None), (32, ""), (33, "unseen words here"), (34, docs[3][1]), (34, "é 7 é 7 é")]
     # A passage that crosses from one document to the next is none.

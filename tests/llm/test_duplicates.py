@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
 
 from bundleforge.llm.exact_dedup import exact_duplicates, name_values
-from bundleforge.llm.simhash import fingerprint, links_by_midpoint, near_duplicates, near_links
+from bundleforge.llm.simhash import POSTING_KEYS, fingerprint, links_by_midpoint, near_duplicates, near_links
 from bundleforge.operators.components import connected_components
 
 
@@ -80,6 +81,11 @@ def near_values(seed):
     return sorted(v - (1 << 64) if v >> 63 else v for v in values)
 
 
+def test_five_shared_bytes_hold_a_key():
+    assert len(POSTING_KEYS) == 14
+    assert all(any(set(k) <= set(shared) for k in POSTING_KEYS) for shared in combinations(range(8), 5))
+
+
 @pytest.mark.parametrize("long_list", [2000, 5])
 def test_links_connect_all_pairs_within_three_bits(spark, long_list):
     values = near_values(4)

@@ -13,10 +13,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from bundleforge.llm.packing import harmonic_cuts, pack_documents, pack_pieces, packed_sequences, token_pieces
+from bundleforge.llm.packing import harmonic_cuts, pack_documents, packed_sequences
 from bundleforge.llm.subwords import SubwordEncoder
 from bundleforge.llm.token_counts import count_tokens
-from bundleforge.session import materialize
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 PARTS = [" ", "  ", "\n", "a", "Word", "é", "É.", " the", "漢字", "😀", "\t", "́", "12", "'s", "'", "<|endoftext|>", ".", ",",
@@ -91,13 +90,22 @@ def test_packed_documents_hold_every_token_once(spark):
     assert pack_documents(docs.filter("doc_id < 0"), path_of(FILES[0])).count() == 0
 
 
-def test_sequences_hold_the_ids_of_their_pieces(spark):
-    _, docs = made_up_documents(spark)
-    pieces = materialize(token_pieces(docs, path_of(FILES[0]), 2))
-    total = pieces.selectExpr("sum(length)").first()[0]
-    sequences = packed_sequences(pack_pieces(pieces)).collect()
-    assert sum(len(s["input_ids"]) for s in sequences) == 4 * total
-    assert all(len(s["input_ids"]) == 4 * sum(s["lengths"]) for s in sequences)
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_sequences_hold_the_ids_of_their_pieces(spark, partitions):
+    rows, docs = made_up_documents(spark)
+    known = Tokenizer.from_file(path_of(FILES[0]))
+    ids = {i: [*known.encode(t or "", add_special_tokens=False).ids, 2] for i, t, _ in rows}
+    sequences = packed_sequences(docs.repartition(partitions), path_of(FILES[0]), capacity=256).collect()
+    assert len({s["sequence_id"] for s in sequences}) == len(sequences)
+    held = Counter()
+    for s in sequences:
+        own = np.frombuffer(s["input_ids"], "<u4").tolist()
+        assert len(own) <= 256 and sum(p["length"] for p in s["pieces"]) == len(own)
+        for p in s["pieces"]:
+            assert own[p["offset"]:p["offset"] + p["length"]] == ids[p["id"]][p["start"]:p["start"] + p["length"]]
+            held[p["id"]] += p["length"]
+    assert held == {i: len(own) * (2 if i == 62 else 1) for i, own in ids.items()}
+    assert sum(held.values()) > 0.95 * 256 * (len(sequences) - 2)
 
 
 def test_last_stage_returns_the_tokens_of_all_documents(spark):
