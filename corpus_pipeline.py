@@ -47,7 +47,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 4096 tokens, one row each with its token ids."""
-    return packing.packed_sequences(packing.packed_pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    return packing.packed_sequences(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
