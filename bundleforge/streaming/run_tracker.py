@@ -1,33 +1,21 @@
 """Continuous run tracking over the export-run event stream.
 
-Run events (saves, updates, deletes) arrive in micro-batches, late and
-repeated rows included.  Every batch folds its events into a per-run fold
-state and then upserts the runs it touched into a keyed table of current
-run states, removing runs that have expired.
-
-The fold keeps, per run, the last save or delete by ``seq``, the last update
-by ``seq``, and for every extra key the value of its last update.  Each
-merge is a max by ``seq``, which is commutative, associative and idempotent:
-the result after all events is the same for any batch split, a late row is
-applied by its ``seq``, a repeated row changes nothing, and a batch run
-twice after a restart writes the same version again.  The update that
-counts is the last one when it follows the last save; extra keys count when
-their last update follows that save.
-
-Tables live under one folder (on a shared file system on a cluster), one
-version per batch id:
-
-- ``runs/v=<id>``: fold state, one row per run ever seen;
-- ``extra/v=<id>``: fold state of extra keys, one row per (run, key);
-- ``current/v=<id>``: the keyed table of current run states;
-- ``commits``: one row per finished batch with its id and the largest event
-  time seen, which is the expiry clock.
-
-A tracker keeps the last two versions it wrote and removes older ones it
-wrote itself in the same run.
-
-Spark's own checkpoint records which input files each batch read, so a
-restart resumes after the last committed batch.
+Run events (saves, updates, deletes) arrive in micro-batches, late and repeated
+rows included.  The state store holds, per run, the last save or delete and the
+last update by ``seq``.  Taking the latest is commutative and idempotent: the
+result is the same for any batch split, a late row counts by its ``seq``, and a
+repeated row changes nothing.
+
+A batch passes on only the runs that it touches.  They are appended to a keyed
+table under one folder (on a shared file system on a cluster):
+
+- ``changes/batch=<id>``: the new state of the runs that batch touched;
+- ``base/batch=<id>``: every few batches, all runs up to that one, without those
+  deleted or expired.
+
+The current state of a run is its last row by batch.  Spark's checkpoint records
+what each batch read and the state it left, so a restart resumes after the last
+finished batch; a batch that runs again writes its folder again.
 """
 
 from __future__ import annotations
@@ -35,7 +23,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundleforge.functions.runstate import run_status
@@ -44,9 +32,8 @@ from bundleforge.schemas import RUN_EVENTS
 from bundleforge.session import checkpoint_path
 
 CURRENT_COLUMNS = ["run_id", "status", "lifecycle_state", "result_state", "saved_at", "updated_at", "progress"]
-
-_SAVE = ("seq", "op", "ts", "workspace_id", "status", "saved_at", "config_path", "start_time")
-_UPDATE = ("seq", "ts", "status", "lifecycle_state", "result_state", "state_message")
+SAVE = ["seq", "op", "ts", "status", "saved_at"]
+UPDATE = ["seq", "ts", "status", "lifecycle_state", "result_state"]
 
 
 def event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,162 +52,116 @@ def event_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
-def _fold_batch(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-run fold state and per-(run, key) extra state of one batch."""
-    ev = events.dropDuplicates(["seq"])
-    is_sd = F.col("op").isin("save", "delete")
-    is_up = F.col("op") == "update"
-    s = F.struct(*[F.col(c) for c in _SAVE])
-    u = F.struct(*[F.col(c) for c in _UPDATE])
-    runs = ev.groupBy("run_id").agg(
-        F.max_by(F.when(is_sd, s), F.when(is_sd, F.col("seq"))).alias("s"),
-        F.max_by(F.when(is_up, u), F.when(is_up, F.col("seq"))).alias("u"))
-    extra = (ev.filter(is_up).select("run_id", "seq", F.explode("extra").alias("k", "v"))
-             .groupBy("run_id", "k").agg(F.max("seq").alias("seq"), F.max_by("v", "seq").alias("v")))
-    return runs, extra
+def fold_runs(events: DataFrame) -> DataFrame:
+    """Per run, the last save or delete (``s``), the last update (``u``) and the latest time seen (``last_ts``).
 
+    On a stream, this is the state that the state store keeps."""
+    def last(wanted: Column, fields: list[str]) -> Column:
+        return F.max_by(F.when(wanted, F.struct(*fields)), F.when(wanted, F.col("seq")))
 
-def _merge_runs(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
-    return both.groupBy("run_id").agg(F.max_by("s", "s.seq").alias("s"), F.max_by("u", "u.seq").alias("u"))
+    return events.groupBy("run_id").agg(last(F.col("op").isin("save", "delete"), SAVE).alias("s"),
+                                        last(F.col("op") == "update", UPDATE).alias("u"), F.max("ts").alias("last_ts"))
 
 
-def _merge_extra(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
-    return both.groupBy("run_id", "k").agg(F.max("seq").alias("seq"), F.max_by("v", "seq").alias("v"))
+def current_states(runs: DataFrame) -> DataFrame:
+    """What ``fold_runs`` knows of every stored run, in the columns of the current table.
+    An update counts if it follows the save."""
+    applied = F.col("u").isNotNull() & (F.col("u.seq") > F.col("s.seq"))
+    out = runs.filter(F.col("s.op") == "save").select(
+        "run_id", F.when(applied, F.col("u.status")).otherwise(F.col("s.status")).alias("status"),
+        F.when(applied, F.col("u.lifecycle_state")).alias("lifecycle_state"), F.when(applied, F.col("u.result_state")).alias("result_state"),
+        F.col("s.saved_at").alias("saved_at"), F.when(applied, F.col("u.ts")).otherwise(F.col("s.ts")).alias("updated_at"))
+    return out.withColumn("progress", F.when(F.col("lifecycle_state").isNotNull(),
+                                             run_status(F.col("lifecycle_state"), F.col("result_state"))["progress"]))
 
 
-def current_states(runs: DataFrame, as_of_col, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
-    """Current state of every stored, unexpired run of a fold state."""
-    stored = runs.filter(F.col("s.op") == "save")
-    applied = F.col("u").isNotNull() & (F.col("u.seq") > F.col("s.seq"))
-    lifecycle = F.when(applied, F.col("u.lifecycle_state"))
-    out = stored.select(
-        "run_id",
-        F.when(applied, F.col("u.status")).otherwise(F.col("s.status")).alias("status"),
-        lifecycle.alias("lifecycle_state"),
-        F.when(applied, F.col("u.result_state")).alias("result_state"),
-        F.col("s.saved_at").alias("saved_at"),
-        F.when(applied, F.col("u.ts")).otherwise(F.col("s.ts")).alias("updated_at"))
-    out = out.withColumn("progress", F.when(F.col("lifecycle_state").isNotNull(),
-                                            run_status(F.col("lifecycle_state"), F.col("result_state"))["progress"]))
-    return out.filter(~expired(as_of_col, ttl_seconds))
-
-
-def expired(as_of_col, ttl_seconds: int = TTL_SECONDS):
-    """True for a run saved more than ``ttl_seconds`` before ``as_of_col``,
+def expired(saved_at: str, as_of: Column, ttl_seconds: int = TTL_SECONDS) -> Column:
+    """True for a run saved more than ``ttl_seconds`` before ``as_of``,
     or with a non-empty save time that does not parse."""
-    s = F.col("saved_at")
+    s = F.col(saved_at)
     blank = s.isNull() | (s == "")
-    t = saved_time("saved_at")
-    cutoff = as_of_col - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+    t = saved_time(saved_at)
+    cutoff = as_of - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
     return ~blank & (t.isNull() | (t < cutoff))
 
 
-class RunTracker:
-    """Folds run-event batches into versioned tables under ``root``."""
+class RunTable:
+    """The keyed table of run states under ``root``, which grows by the runs that change."""
 
-    def __init__(self, spark: SparkSession, root: str, ttl_seconds: int = TTL_SECONDS):
+    def __init__(self, spark: SparkSession, root: str, ttl_seconds: int = TTL_SECONDS, batches_per_base: int = 20):
         self.spark = spark
         self.root = root
         self.ttl_seconds = ttl_seconds
-        # Versions this tracker wrote in this run; older ones are removed
-        # once two newer versions are committed.
-        self._written: list[int] = []
-
-    def _path(self, table: str, version: int) -> str:
-        return os.path.join(self.root, table, f"v={version}")
-
-    def last_commit(self, before: int | None = None):
-        """(batch id, as_of) of the last finished batch, or None."""
-        commits = os.path.join(self.root, "commits")
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(commits)
-        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
-            return None  # no batch has finished yet; any other failure stops this one
-        df = self.spark.read.parquet(commits)
-        if before is not None:
-            df = df.filter(F.col("batch_id") < before)
-        row = df.orderBy(F.col("batch_id").desc()).select("batch_id", "as_of").first()
-        return None if row is None else (row.batch_id, row.as_of)
-
-    def _empty_state(self, events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        runs, extra = _fold_batch(events.limit(0))
-        current = current_states(runs, F.lit(None).cast("timestamp"), self.ttl_seconds)
-        return runs, extra, current
-
-    def process(self, events: DataFrame, batch_id: int) -> None:
-        """Fold one batch into a new version of every table."""
-        spark = self.spark
-        prev = self.last_commit(before=batch_id)
-        if prev is None:
-            old_runs, old_extra, old_current = self._empty_state(events)
-            old_as_of = None
-        else:
-            v, old_as_of = prev
-            old_runs = spark.read.parquet(self._path("runs", v))
-            old_extra = spark.read.parquet(self._path("extra", v))
-            old_current = spark.read.parquet(self._path("current", v))
-        batch_runs, batch_extra = _fold_batch(events)
-        batch_max = events.agg(F.max("ts")).first()[0]
-        candidates = [t for t in (old_as_of, batch_max) if t is not None]
-        as_of = max(candidates) if candidates else None
-        as_of_col = F.lit(as_of).cast("timestamp")
-
-        runs = _merge_runs(old_runs, batch_runs)
-        runs.write.mode("overwrite").parquet(self._path("runs", batch_id))
-        runs = spark.read.parquet(self._path("runs", batch_id))
-        _merge_extra(old_extra, batch_extra).write.mode("overwrite").parquet(self._path("extra", batch_id))
-
-        # Upsert the runs this batch touched, then remove expired runs.
-        touched = batch_runs.select("run_id")
-        fresh = current_states(runs.join(touched, "run_id", "left_semi"), as_of_col, self.ttl_seconds)
-        kept = old_current.join(touched, "run_id", "left_anti").filter(~expired(as_of_col, self.ttl_seconds))
-        kept.select(*CURRENT_COLUMNS).unionByName(fresh.select(*CURRENT_COLUMNS)) \
-            .write.mode("overwrite").parquet(self._path("current", batch_id))
-
-        spark.createDataFrame([(batch_id, as_of)], "batch_id bigint, as_of timestamp") \
-            .write.mode("append").parquet(os.path.join(self.root, "commits"))
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        self._prune()
-
-    def _prune(self) -> None:
-        """Remove versions this tracker wrote that two newer committed
-        versions have replaced."""
-        keep = sorted(self._written)[-2:]
-        old = [v for v in self._written if v not in keep]
-        if not old:
+        self.batches_per_base = batches_per_base
+        self._written: list[tuple[str, int]] = []
+
+    def _batches(self, kind: str) -> list[int]:
+        """The finished batches under ``kind``."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, kind))
+        store = folder.getFileSystem(conf)
+        if not store.exists(folder):
+            return []
+        found = [f.getPath() for f in store.listStatus(folder)]
+        return sorted(int(p.getName().split("=")[1]) for p in found if store.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(self.root, kind, f"batch={batch_id}"))
+        self._written.append((kind, batch_id))
+
+    def runs(self, upto: int | None = None) -> DataFrame | None:
+        """The state of every run after batch ``upto`` (by default the last one), or None before the first batch."""
+        bases = [b for b in self._batches("base") if upto is None or b <= upto]
+        changes = [b for b in self._batches("changes") if (upto is None or b <= upto) and (not bases or b > bases[-1])]
+        paths = [os.path.join(self.root, "base", f"batch={b}") for b in bases[-1:]]
+        paths += [os.path.join(self.root, "changes", f"batch={b}") for b in changes]
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        return rows.groupBy("run_id").agg(F.max_by(F.struct("s", "u", "last_ts"), "written").alias("r")).select("run_id", "r.*")
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Add the runs that a batch changed; every few batches, write all runs as a new base."""
+        self._write(changed.withColumn("written", F.lit(batch_id)), "changes", batch_id)
+        if (batch_id + 1) % self.batches_per_base:
             return
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        for v in old:
-            for table in ("runs", "extra", "current"):
-                path = jvm.org.apache.hadoop.fs.Path(self._path(table, v))
-                path.getFileSystem(conf).delete(path, True)
-        self._written = keep
+        runs = self.runs(batch_id)
+        as_of = runs.agg(F.max("last_ts")).first()[0]
+        stored = (F.col("s.op") == "save") & ~expired("s.saved_at", F.lit(as_of), self.ttl_seconds)
+        # The run with the latest event stays, since its time is the clock.
+        self._write(runs.filter(F.coalesce(stored, F.lit(False)) | (F.col("last_ts") == as_of)).withColumn("written", F.lit(batch_id)),
+                    "base", batch_id)
+        self._remove_replaced(batch_id - self.batches_per_base)
+
+    def _remove_replaced(self, upto: int) -> None:
+        """Remove what this table wrote in this run up to the base before the last one."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for kind, batch_id in [w for w in self._written if w[1] < upto or w == ("changes", upto)]:
+            path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, kind, f"batch={batch_id}"))
+            path.getFileSystem(conf).delete(path, True)
+            self._written.remove((kind, batch_id))
 
     def current(self) -> DataFrame:
-        """The keyed table of current run states after the last batch."""
-        last = self.last_commit()
-        if last is None:
-            return self.spark.createDataFrame(
-                [], "run_id string, status string, lifecycle_state string, result_state string, "
-                    "saved_at string, updated_at timestamp, progress int")
-        return self.spark.read.parquet(self._path("current", last[0])).select(*CURRENT_COLUMNS)
+        """The current state of every stored run that has not expired at the latest time seen."""
+        runs = self.runs()
+        if runs is None:
+            runs = fold_runs(self.spark.createDataFrame([], RUN_EVENTS))
+        as_of = runs.agg(F.max("last_ts")).first()[0]
+        return current_states(runs).filter(~expired("saved_at", F.lit(as_of).cast("timestamp"), self.ttl_seconds)).select(*CURRENT_COLUMNS)
 
 
 def run_tracker(spark: SparkSession, events_path: str, root: str, ttl_seconds: int = TTL_SECONDS,
-                files_per_batch: int | None = None, available_now: bool = True):
+                files_per_batch: int | None = None, available_now: bool = True, batches_per_base: int = 20):
     """Start tracking runs from the events under ``events_path``; tables and
     the stream checkpoint go under ``root``.  With ``available_now`` the
     query processes what is there and stops; otherwise it runs until
-    stopped.  Returns the streaming query and the tracker."""
-    tracker = RunTracker(spark, os.path.join(root, "tables"), ttl_seconds)
-    writer = (event_stream(spark, events_path, files_per_batch).writeStream
-              .foreachBatch(tracker.process)
+    stopped.  Returns the streaming query and the table of runs."""
+    table = RunTable(spark, os.path.join(root, "tables"), ttl_seconds, batches_per_base)
+    writer = (fold_runs(event_stream(spark, events_path, files_per_batch)).writeStream.outputMode("update")
+              .foreachBatch(table.upsert)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(), tracker
+    return writer.start(), table
 
 
 def track_runs_once(spark: SparkSession, events_path: str, root: str | None = None,
@@ -229,6 +170,6 @@ def track_runs_once(spark: SparkSession, events_path: str, root: str | None = No
     run states.  Without ``root`` a fresh folder under the session's
     checkpoint folder is used."""
     root = root or checkpoint_path(spark, f"track_runs/{uuid.uuid4().hex}")
-    query, tracker = run_tracker(spark, events_path, root, ttl_seconds)
+    query, table = run_tracker(spark, events_path, root, ttl_seconds)
     query.awaitTermination()
-    return tracker.current()
+    return table.current()
