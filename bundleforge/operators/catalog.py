@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundleforge.functions.scoring import fuzzy_score
@@ -232,3 +232,73 @@ def migration_groups(job_defs: DataFrame, pipeline_defs: DataFrame, tasks: DataF
     return (grouped.join(sizes, "group_id").join(used, "group_id", "left")
             .select("workspace_id", "asset_type", "asset_id", "group_id", "n_assets",
                     F.coalesce("n_files", F.lit(0).cast("bigint")).alias("n_files")))
+
+
+def unused_places(objects: DataFrame, used: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The topmost folders and files of each workspace at or below which nothing is ``used``.
+
+    ``used`` and ``sizes`` have ``workspace_id`` and ``path``, ``sizes`` also
+    ``size``.  One row per place: ``path``, ``n_files`` and ``size``; the path '' is a
+    whole workspace.  Only folders are compared level by level, never files."""
+    files = objects.filter(F.col("object_type").isin("FILE", "NOTEBOOK")).select("workspace_id", "path").distinct()
+    parent = F.regexp_extract("path", "(?s)^(.*)/", 1)
+    marked = files.join(used.select("workspace_id", "path").distinct().withColumn("used", F.lit(True)), ["workspace_id", "path"], "left")
+
+    def upwards(path: str) -> Column:
+        """``path`` and all places above it, the whole workspace last."""
+        steps = F.split(path, "/")
+        above = F.transform(F.sequence(F.size(steps), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))
+        return F.array_distinct(F.concat(above, F.array(F.lit(""))))
+
+    busy = (marked.filter("used").select("workspace_id", parent.alias("folder")).distinct()
+            .select("workspace_id", F.explode(upwards("folder")).alias("place"))
+            .unionByName(marked.filter("used").select("workspace_id", F.col("path").alias("place"))).distinct())
+    idle = (marked.filter("used IS NULL").join(sizes, ["workspace_id", "path"], "left")
+            .select("workspace_id", "path", parent.alias("folder"), F.coalesce("size", F.lit(0)).alias("size")))
+    folders = idle.groupBy("workspace_id", "folder").agg(F.count("*").alias("n_files"), F.sum("size").alias("size"))
+    free = (folders.select("workspace_id", "folder", F.explode(upwards("folder")).alias("place"))
+            .join(busy, ["workspace_id", "place"], "left_anti")
+            .groupBy("workspace_id", "folder").agg(F.min_by("place", F.length("place")).alias("place")))
+    whole = folders.join(free, ["workspace_id", "folder"]).select("workspace_id", "place", "n_files", "size")
+    # In a folder that is in use, each idle file stands for itself, unless it is also a folder in use.
+    single = (idle.join(free, ["workspace_id", "folder"], "left_anti")
+              .select("workspace_id", F.col("path").alias("place"), F.lit(1).cast("long").alias("n_files"), "size")
+              .join(busy, ["workspace_id", "place"], "left_anti"))
+    return (whole.unionByName(single).groupBy("workspace_id", F.col("place").alias("path"))
+            .agg(F.sum("n_files").alias("n_files"), F.sum("size").alias("size")))
+
+
+TABLE_NAME = r"[`]?([A-Za-z_][\w]*[`]?(?:\.[`]?[A-Za-z_][\w]*[`]?){0,2}+)"
+QUOTED_NAME = r"\s*\(\s*f?[\"']" + TABLE_NAME + r"[\"']"
+# How SQL and DataFrame code reads and writes tables.  Python's own "from x import y" is no read.
+TABLE_READS = [r"(?i)(?<!delete )\b(?:from|join)\s++" + TABLE_NAME + r"(?!\s+import\b|[\w(.`])", r"\.table" + QUOTED_NAME]
+TABLE_WRITES = [r"(?i)\b(?:insert\s+(?:into|overwrite)|merge\s+into|delete\s+from|create\s+(?:or\s+replace\s+)?table|truncate\s+table)\s++"
+                r"(?:table\s++)?(?:if\s+not\s+exists\s++)?" + TABLE_NAME, r"\.(?:saveAsTable|insertInto|writeTo|toTable)" + QUOTED_NAME]
+
+
+def code_tables(files: DataFrame) -> DataFrame:
+    """The tables that each file's ``content`` names: ``workspace_id``, ``path``, ``table_name``, ``reads`` and ``writes``.
+
+    Lines that are comments of Python or SQL don't count."""
+    code = F.regexp_replace(F.col("content").cast("string"), r"(?m)^\s*(?:#|--).*$", "")
+
+    def named(patterns: list[str]) -> Column:
+        found = F.concat(*(F.regexp_extract_all("code", F.lit(p), F.lit(1)) for p in patterns))
+        return F.array_distinct(F.transform(found, lambda t: F.lower(F.replace(t, F.lit("`"), F.lit("")))))
+
+    names = files.select("workspace_id", "path", code.alias("code")).select("workspace_id", "path", named(TABLE_READS).alias("r"), named(TABLE_WRITES).alias("w"))
+    return names.withColumn("table_name", F.explode(F.array_union("r", "w"))).select(
+        "workspace_id", "path", "table_name", F.array_contains("r", F.col("table_name")).alias("reads"),
+        F.array_contains("w", F.col("table_name")).alias("writes"))
+
+
+def table_lineage(asset_files: DataFrame, tables: DataFrame) -> DataFrame:
+    """Per asset and table: whether its code ``reads`` and ``writes`` it, in how many files, and how many other assets write it.
+
+    An asset whose tables all have no other writer can move first."""
+    asset = ["workspace_id", "asset_type", "asset_id"]
+    uses = asset_files.join(tables, ["workspace_id", "path"]).groupBy(*asset, "table_name").agg(
+        F.max("reads").alias("reads"), F.max("writes").alias("writes"), F.count("*").alias("n_files"))
+    writers = uses.filter("writes").groupBy("table_name").agg(F.count("*").alias("_writers"))
+    others = F.coalesce("_writers", F.lit(0)) - F.col("writes").cast("long")
+    return uses.join(writers, "table_name", "left").select(*asset, "table_name", "reads", "writes", "n_files", others.alias("n_other_writers"))

@@ -201,131 +201,3 @@ def remap_values(candidates: DataFrame, path_map: DataFrame, keys: list[str]) ->
     m = path_map.select(*keys, F.col("src").alias("value"), F.col("dest").alias("_dest"))
     return (candidates.join(m, [*keys, "value"], "left")
             .withColumn("new_value", F.coalesce(F.col("_dest"), F.col("value"))).drop("_dest"))
-
-
-NODE_COLS = [*DOCUMENT_KEY, "pos", "keys", "kind", "value"]
-
-
-def add_permissions(nodes: DataFrame, permissions: DataFrame) -> DataFrame:
-    """Nodes with each asset's permission list attached to its body: jobs
-    only when the key is absent (an empty list too), pipelines only when
-    the list is non-empty, replacing an existing one in place."""
-    ok = permissions.filter(F.col("error").isNull())
-    items = (ok.groupBy("workspace_id", "asset_type", "asset_id")
-             .agg(F.array_sort(F.collect_list(F.struct("acl_pos", "principal_type", "principal", "level")))
-                  .alias("perms")))
-    section = F.when(F.col("asset_type") == "job", "jobs").otherwise("pipelines")
-    in_body = ((key_at(0) == "resources") & (key_at(1) == section) & (key_at(2) != "[]"))
-    bodies = (nodes.filter(in_body & (F.size("keys") == 3) & (F.col("kind") == "map"))
-              .select(*DOCUMENT_KEY, F.col("pos").alias("body_pos"), F.col("keys").alias("body_keys")))
-    children = (nodes.filter(in_body & (F.size("keys") == 4))
-                .groupBy(*DOCUMENT_KEY, F.slice("pos", 1, 3).alias("body_pos"))
-                .agg(F.max(F.get(F.col("pos"), 3)).alias("_last"),
-                     F.max(F.when(key_at(3) == "permissions", F.get(F.col("pos"), 3))).alias("_perm_idx")))
-    plan = (bodies.join(children, [*DOCUMENT_KEY, "body_pos"], "left")
-            .join(items, ["workspace_id", "asset_type", "asset_id"], "left")
-            .withColumn("perms", F.coalesce(F.col("perms"), F.array().cast(items.schema["perms"].dataType))))
-    job = F.col("asset_type") == "job"
-    has = F.col("_perm_idx").isNotNull()
-    act = F.when(job, ~has).otherwise(F.size("perms") > 0)
-    plan = plan.filter(act).withColumn(
-        "_idx", F.when(has, F.col("_perm_idx")).otherwise(F.coalesce(F.col("_last") + 1, F.lit(0))))
-    # Drop an existing list being replaced, then add the new nodes.
-    replaced = plan.filter(has).select(*DOCUMENT_KEY, F.concat("body_pos", F.array("_idx")).alias("_root"))
-    kept = (nodes.withColumn("_root", F.slice("pos", 1, 4))
-            .join(replaced, [*DOCUMENT_KEY, "_root"], "left_anti").drop("_root"))
-    base_pos = F.concat("body_pos", F.array("_idx"))
-    base_keys = F.concat("body_keys", F.array(F.lit("permissions")))
-    list_node = plan.select(*DOCUMENT_KEY, base_pos.alias("pos"), base_keys.alias("keys"),
-                            F.lit("list").alias("kind"), F.lit(None).cast("string").alias("value"))
-    item = plan.select(*DOCUMENT_KEY, base_pos.alias("_bp"), base_keys.alias("_bk"),
-                       F.posexplode("perms").alias("_i", "p"))
-    item_pos = F.concat("_bp", F.array("_i"))
-    item_keys = F.concat("_bk", F.array(F.lit("[]")))
-    maps = item.select(*DOCUMENT_KEY, item_pos.alias("pos"), item_keys.alias("keys"), F.lit("map").alias("kind"),
-                       F.lit(None).cast("string").alias("value"))
-    who = item.select(*DOCUMENT_KEY, F.concat(item_pos, F.array(F.lit(0))).alias("pos"),
-                      F.concat(item_keys, F.array("p.principal_type")).alias("keys"), F.lit("str").alias("kind"),
-                      F.col("p.principal").alias("value"))
-    level = item.select(*DOCUMENT_KEY, F.concat(item_pos, F.array(F.lit(1))).alias("pos"),
-                        F.concat(item_keys, F.array(F.lit("level"))).alias("keys"),
-                        F.when(F.col("p.level").isNull(), "null").otherwise("str").alias("kind"),
-                        F.col("p.level").alias("value"))
-    return kept.select(*NODE_COLS).unionByName(list_node).unionByName(maps).unionByName(who).unionByName(level)
-
-
-def apply_cluster_conf(nodes: DataFrame, conf_rules: tuple[Rule, ...]) -> DataFrame:
-    """Nodes with every changed spark_conf map's entries replaced by the
-    rewritten ones, in their new order."""
-    if not conf_rules:
-        return nodes
-    maps = changed_confs(nodes, conf_rules).select(*DOCUMENT_KEY, "map_pos", "spark_conf")
-    drop = maps.select(*DOCUMENT_KEY, F.col("map_pos").alias("_mp"))
-    kept = (nodes.withColumn("_mp", F.when(F.size("pos") >= 8, F.slice("pos", 1, 7)))
-            .join(drop, [*DOCUMENT_KEY, "_mp"], "left_anti").drop("_mp"))
-    map_keys = (nodes.filter(F.col("kind") == "map")
-                .select(*DOCUMENT_KEY, F.col("pos").alias("map_pos"), F.col("keys").alias("map_keys")))
-    entries = (maps.join(map_keys, [*DOCUMENT_KEY, "map_pos"])
-               .select(*DOCUMENT_KEY, "map_pos", "map_keys", F.posexplode(F.map_entries("spark_conf")).alias("i", "e")))
-    new = entries.select(*DOCUMENT_KEY, F.concat("map_pos", F.array("i")).alias("pos"),
-                         F.concat("map_keys", F.array("e.key")).alias("keys"),
-                         F.when(F.col("e.value").isNull(), "null").otherwise("str").alias("kind"),
-                         F.col("e.value").alias("value"))
-    # Entries that the rules left alone keep their type.
-    old = nodes.filter(F.size("pos") == 8).select(
-        *DOCUMENT_KEY, F.slice("pos", 1, 7).alias("_map"), last_key().alias("_key"), F.col("value").alias("_value"),
-        F.col("kind").alias("_kind"))
-    new = (new.withColumn("_map", F.slice("pos", 1, 7)).withColumn("_key", last_key())
-           .join(old, [*DOCUMENT_KEY, "_map", "_key"], "left")
-           .withColumn("kind", F.when(F.col("value").eqNullSafe(F.col("_value")), F.coalesce("_kind", "kind"))
-                       .otherwise(F.col("kind"))))
-    return kept.select(*NODE_COLS).unionByName(new.select(*NODE_COLS))
-
-
-def substitute_in_place(nodes: DataFrame, value_rules: tuple[Rule, ...]) -> DataFrame:
-    """Nodes with the value rules applied to every unprotected str value;
-    one projection, so the node table is read once."""
-    protected = F.arrays_overlap(F.col("keys"), F.array(*[F.lit(k) for k in PROTECTED_KEYS]))
-    edit = (F.col("kind") == "str") & ~protected
-    return nodes.withColumn("value", F.when(edit, substitute(F.col("value"), value_rules))
-                            .otherwise(F.col("value")))
-
-
-def normalize_nulls_in_place(nodes: DataFrame) -> DataFrame:
-    """Nodes with nulls replaced as ``normalize_nulls`` states, in one
-    projection."""
-    is_null = F.col("kind") == "null"
-    is_job = F.col("asset_type") == "job"
-    map_value = (F.size("keys") > 0) & (last_key() != "[]")
-    to_str = is_null & (is_job | map_value)
-    value = F.when(is_null & is_job, F.lit("null")).when(is_null & map_value, F.lit("none")) \
-        .otherwise(F.col("value"))
-    return (nodes.withColumn("value", value)
-            .withColumn("kind", F.when(to_str, F.lit("str")).otherwise(F.col("kind"))))
-
-
-def remap_in_place(nodes: DataFrame, path_map: DataFrame, keys: list[str], slot: Column | None = None) -> DataFrame:
-    """Nodes whose whole str value equals a source of the asset's path map
-    (and, with ``slot``, sits in one of the named slots) take the map's
-    destination.  ``path_map`` holds at most one row per (keys, src), so the
-    left join keeps every node exactly once."""
-    n = nodes.alias("_n")
-    m = path_map.select(*[F.col(k).alias(f"_m_{k}") for k in keys], F.col("src").alias("_src"),
-                        F.col("dest").alias("_dest"))
-    cond = [F.col(f"_n.{k}") == F.col(f"_m_{k}") for k in keys]
-    cond += [F.col("_n.value") == F.col("_src"), F.col("_n.kind") == F.lit("str")]
-    j = n.join(m, reduce(lambda a, b: a & b, cond), "left")
-    value = F.coalesce(F.col("_dest"), F.col("_n.value"))
-    if slot is not None:
-        value = F.when(slot, value).otherwise(F.col("_n.value"))
-    return j.select(*[F.col(f"_n.{c}") for c in NODE_COLS if c != "value"], value.alias("value")).select(*NODE_COLS)
-
-
-def job_slot() -> Column:
-    """True for job-document str nodes in the five remappable path slots."""
-    return ((F.col("asset_type") == "job")
-            & (body_path("jobs", "tasks", "[]", "notebook_task", "notebook_path")
-               | body_path("jobs", "tasks", "[]", "spark_python_task", "python_file")
-               | body_path("jobs", "tasks", "[]", "sql_task", "file", "path")
-               | body_path("jobs", "tasks", "[]", "libraries", "[]", "whl")
-               | body_path("jobs", "environments", "[]", "spec", "dependencies", "[]")))

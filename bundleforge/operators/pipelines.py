@@ -111,37 +111,37 @@ def flow_dependencies(pipeline_defs: DataFrame) -> DataFrame:
             .filter(F.coalesce(F.size("dependencies"), F.lit(0)) > 0))
 
 
-def listed_files(objects: DataFrame) -> DataFrame:
-    """FILE and NOTEBOOK objects with each of their folder prefixes."""
-    return (objects.filter(F.col("object_type").isin("FILE", "NOTEBOOK"))
-            .select("workspace_id", "path", F.explode(ancestor_dirs(F.col("path"))).alias("dir")))
+def files_below(objects: DataFrame, wanted: DataFrame) -> DataFrame:
+    """FILE and NOTEBOOK objects below the folders of ``wanted`` (``workspace_id``, ``dir`` ending in '/', or '' for all, and others).
+
+    Only the distinct folders of the listing meet ``wanted``, each once per
+    folder above it; files then join on the folder they lie in.  So the listing
+    itself is never multiplied by its depth."""
+    files = (objects.filter(F.col("object_type").isin("FILE", "NOTEBOOK"))
+             .select("workspace_id", "path", F.regexp_extract("path", "(?s)^(.*/)", 1).alias("folder")))
+    above = files.select("workspace_id", "folder").distinct().withColumn("dir", F.explode(ancestor_dirs("folder")))
+    return files.join(above.join(wanted, ["workspace_id", "dir"]), ["workspace_id", "folder"]).drop("folder")
 
 
 def expand_globs(legacy_rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Files each glob pattern includes.  A pattern without '*' is returned
     as it is, unchecked; other patterns match whole listed paths.
 
-    Candidates come from equi-joins, never from comparing every pattern with
-    every object: on the folder a pattern lists, and, when the text after
-    its last wildcard ends in a literal extension ('*.py'), on that extension
-    too, since every match must end in it.  A pattern listing a whole
-    workspace ('**/*.py') then meets only that workspace's '.py' files."""
+    Candidates are the files below the folder that a pattern lists (see
+    ``files_below``), with the literal end that every match must have."""
     globs = (legacy_rows.filter((F.col("library_type") == "glob") & F.col("path").isNotNull())
              .select("workspace_id", "pipeline_id", "library_key", F.col("path").alias("pattern")))
     unchecked = (globs.filter(~F.col("pattern").contains("*"))
                  .select("pipeline_id", "library_key", "pattern", F.col("pattern").alias("path"),
                          F.lit(False).alias("matched")))
-    tail = F.regexp_extract(F.col("pattern"), r"([^*?\[\]]*)$", 1)
-    wild = (globs.filter(F.col("pattern").contains("*"))
-            .select("workspace_id", "pipeline_id", "library_key", "pattern",
-                    glob_dir(F.col("pattern")).alias("dir"), glob_regex(F.col("pattern")).alias("regex"),
-                    F.when(tail.rlike(r"\.[^./]*$"), F.regexp_extract(tail, r"(\.[^./]*)$", 1)).alias("ext")))
-    files = listed_files(objects).withColumn("ext", F.regexp_extract(F.col("path"), r"(\.[^./]*)$", 1))
-    by_ext = wild.filter(F.col("ext").isNotNull()).join(files, ["workspace_id", "dir", "ext"])
-    by_dir = wild.filter(F.col("ext").isNull()).drop("ext").join(files.drop("ext"), ["workspace_id", "dir"])
-    candidates = by_ext.select("pipeline_id", "library_key", "pattern", "path", "regex").unionByName(
-        by_dir.select("pipeline_id", "library_key", "pattern", "path", "regex"))
-    matched = (candidates.filter(F.regexp_like(F.col("path"), F.col("regex")))
+    # Distinct patterns only: many pipelines can share one.
+    wild = globs.filter(F.col("pattern").contains("*"))
+    patterns = wild.select("workspace_id", "pattern").distinct().select(
+        "workspace_id", "pattern", glob_dir("pattern").alias("dir"), glob_regex("pattern").alias("regex"),
+        F.regexp_extract("pattern", r"(?s)([^*?\[\]]*)$", 1).alias("end"))
+    found = files_below(objects, patterns).filter(F.col("path").endswith(F.col("end")) & F.regexp_like("path", "regex"))
+    candidates = found.select("workspace_id", "pattern", "path").distinct().join(wild, ["workspace_id", "pattern"])
+    matched = (candidates
                .select("pipeline_id", "library_key", "pattern", "path", F.lit(True).alias("matched"))
                .dropDuplicates(["pipeline_id", "library_key", "path"]))
     return unchecked.unionByName(matched)
@@ -163,7 +163,7 @@ def expand_roots(classified: DataFrame, objects: DataFrame, path_rules: tuple[Ru
     root_dest = destination(rewrite_path(F.col("root"), path_rules))["dest_path"]
     keyed = good.select("workspace_id", "pipeline_id", "root", F.concat(F.col("root"), F.lit("/")).alias("dir"),
                         root_dest.alias("root_dest"))
-    files = (keyed.join(listed_files(objects), ["workspace_id", "dir"])
+    files = (files_below(objects, keyed)
              .dropDuplicates(["pipeline_id", "path"]))
     rel = F.substring(F.col("path"), F.length("root") + 2, 1 << 30)
     dest = F.when(F.col("root_dest") == "", rel).otherwise(F.concat(F.col("root_dest"), F.lit("/"), rel))

@@ -7,9 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleforge.functions.paths import destination, rewrite_path
-from bundleforge.functions.text import basename, stem
-from bundleforge.operators import artifacts, catalog, documents, outcomes, staging
+from bundleforge.operators import artifacts, catalog, document_edits, documents, outcomes, staging
 from bundleforge.plans.inputs import ExportInputs
 from bundleforge.schemas import DOCUMENT_KEY
 from bundleforge.session import materialize
@@ -123,12 +121,6 @@ def _transfers(inputs: ExportInputs) -> DataFrame:
     return outcomes.resolve_transfers(inputs.plan, inputs.table("workspace_files"), inputs.entries)
 
 
-def copy_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One transfer row per planned artifact: whether the content of its source
-    can be had, the local destination or the error."""
-    return _transfers(ExportInputs(spark, data_dir))
-
-
 def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset: transfers in total, succeeded, failed, by type, rate."""
     return outcomes.transfer_summary(_transfers(ExportInputs(spark, data_dir)))
@@ -139,76 +131,18 @@ def first_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.first_failures(_transfers(ExportInputs(spark, data_dir)))
 
 
-def relocate_notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each matched staged notebook source with the bundle file it becomes;
-    a source whose staged file is missing is reported, not fatal."""
-    inputs = ExportInputs(spark, data_dir)
-    moves = inputs.mapping.select("manifest_path", "workspace_id", "asset_id", "staged_path", "src", "dest")
-    files = inputs.staged.filter(F.col("asset_type") == "job").select(
-        "workspace_id", "asset_id", F.col("path").alias("staged_path"), "text")
-    d = destination(F.col("dest"))
-    return (moves.dropDuplicates(["manifest_path", "asset_id", "src", "dest"])
-            .join(files, ["workspace_id", "asset_id", "staged_path"], "left")
-            .select("manifest_path", "asset_id", "src", "dest", d["dest_path"].alias("dest_path"),
-                    F.col("text").isNotNull().alias("found"), F.length("text").alias("n_chars"), "text"))
-
-
-def write_relocated_notebooks(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Write the relocated notebook sources under ``out_root``; returns one
-    result row per file and counts missing sources as failures."""
-    rows = relocate_notebooks(spark, data_dir)
-    rel = F.concat(F.regexp_replace(F.col("manifest_path"), r"[^\p{L}\p{N}]+", "_"), F.lit("/"), F.col("dest_path"))
-    return writers.write_files(rows.filter("found").withColumn("rel_path", rel), out_root, rel_col="rel_path")
-
-
-def _job_documents(inputs: ExportInputs) -> DataFrame:
-    return inputs.job_documents
-
-
 def remap_job_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path slots of each exported job's document with their remapped value."""
     inputs = ExportInputs(spark, data_dir)
-    slots = documents.job_path_slots(inputs.export_doc_nodes).join(_job_documents(inputs), DOCUMENT_KEY)
+    slots = documents.job_path_slots(inputs.export_doc_nodes).join(inputs.job_documents, DOCUMENT_KEY)
     out = documents.remap_values(slots, inputs.path_map, ["manifest_path", "workspace_id", "asset_id"])
     return out.select("manifest_path", "asset_id", "pos", "value", "new_value")
 
 
-def _flow_documents(inputs: ExportInputs) -> DataFrame:
-    return inputs.flow_documents
-
-
-def flow_path_map(inputs: ExportInputs) -> DataFrame:
-    """Per legacy pipeline: each '../src/' reference to the first successful
-    transfer with the same stem (taking the reference's extension), plus
-    every copied library's own path to its bundle path."""
-    legacy = inputs.classified.filter(F.col("kind") == "legacy").select(
-        "workspace_id", F.col("pipeline_id").alias("asset_id"))
-    docs = _flow_documents(inputs).join(legacy, ["workspace_id", "asset_id"], "left_semi")
-    refs = (documents.extract_references(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
-            .select("manifest_path", "workspace_id", "asset_id", "ref").distinct()
-            .withColumn("stem", stem(F.col("ref"))))
-    transfers = (outcomes.resolve_transfers(inputs.legacy_flow_rows, inputs.table("workspace_files"), inputs.entries)
-                 .filter(F.col("success"))
-                 .withColumn("bundle_path", rewrite_path(F.col("path"), inputs.rules.path)))
-    by_stem = (transfers.withColumn("stem", stem(F.col("path")))
-               .groupBy("manifest_path", "workspace_id", "asset_id", "stem")
-               .agg(F.min(F.struct("ord", "bundle_path")).alias("first")))
-    matched = refs.join(by_stem, ["manifest_path", "workspace_id", "asset_id", "stem"], "left")
-    dest = F.concat(F.regexp_extract(F.col("first.bundle_path"), r"(?s)^(.*/)", 1), basename(F.col("ref")))
-    ref_map = matched.select("manifest_path", "workspace_id", "asset_id", F.col("ref").alias("src"),
-                             F.when(F.col("first").isNotNull(), dest).alias("dest"),
-                             F.col("first").isNotNull().alias("matched"), F.col("first.ord").alias("ord"))
-    libs = (transfers.filter(F.col("type").isin("whl", "jar"))
-            .join(legacy, ["workspace_id", "asset_id"], "left_semi")
-            .select("manifest_path", "workspace_id", "asset_id", F.col("path").alias("src"),
-                    F.col("bundle_path").alias("dest"), F.lit(True).alias("matched"), "ord"))
-    return ref_map.unionByName(libs).dropDuplicates(["manifest_path", "asset_id", "src"])
-
-
 def match_flow_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy pipelines' '../src/' references and copied libraries mapped to
     their bundle paths; unmatched references have no destination."""
-    return flow_path_map(ExportInputs(spark, data_dir)).select(
+    return ExportInputs(spark, data_dir).flow_path_map.select(
         "manifest_path", F.col("asset_id").alias("pipeline_id"), "src", "dest", "matched")
 
 
@@ -217,17 +151,13 @@ def remap_flow_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     source of its path map, with the destination that replaces them."""
     inputs = ExportInputs(spark, data_dir)
     strs = (documents.parsed(inputs.export_doc_nodes).filter(F.col("kind") == "str")
-            .join(_flow_documents(inputs), DOCUMENT_KEY))
-    pm = flow_path_map(inputs).filter(F.col("dest").isNotNull())
+            .join(inputs.flow_documents, DOCUMENT_KEY))
+    pm = inputs.flow_path_map.filter(F.col("dest").isNotNull())
     out = documents.remap_values(strs, pm, ["manifest_path", "workspace_id", "asset_id"])
     return (out.filter(F.col("new_value") != F.col("value"))
             .select("manifest_path", "asset_id", "path", "pos", "value", "new_value"))
 
 
-def _with_manifest(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("manifest_path", F.substring_index(F.col("path"), "\u0000", 1))
-
-
 def succeeding(inputs: ExportInputs, docs: DataFrame) -> DataFrame:
     """Documents of entries whose export succeeds.  The others would be
     deployed with what could be read of them, such as an empty access list."""
@@ -235,56 +165,37 @@ def succeeding(inputs: ExportInputs, docs: DataFrame) -> DataFrame:
     return docs.join(good, ["manifest_path", "asset_type", "asset_id"], "left_semi")
 
 
-def exported_job_nodes(inputs: ExportInputs) -> DataFrame:
-    """Node table of every exported job's rewritten document.  The edits run
-    in the export's order: pause status, permissions, value rules, nulls,
-    path slots, cluster confs.  Each manifest that lists a job edits its own
-    copy of the document, keyed by '<manifest>\\0<document path>'."""
-    docs = succeeding(inputs, _job_documents(inputs)).select(*DOCUMENT_KEY, "manifest_path")
-    nodes = documents.drop_pause_status(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
-    keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
-                        .select(*documents.NODE_COLS))
-    edited = materialize(documents.add_permissions(keyed, inputs.permissions))
-    edited = documents.substitute_in_place(edited, inputs.rules.value)
-    edited = documents.normalize_nulls_in_place(edited)
-    edited = documents.remap_in_place(_with_manifest(edited), inputs.path_map,
-                                      ["manifest_path", "workspace_id", "asset_id"], documents.job_slot())
-    return documents.apply_cluster_conf(materialize(edited), inputs.rules.conf)
-
-
-def export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rewritten YAML document of every job whose export succeeds, per manifest."""
-    inputs = ExportInputs(spark, data_dir)
-    rendered = writers.render_documents(exported_job_nodes(inputs))
-    return rendered.select(F.substring_index(F.col("path"), "\u0000", 1).alias("manifest_path"), "workspace_id",
-                           "asset_id", F.substring_index(F.col("path"), "\u0000", -1).alias("path"), "text")
-
-
-def exported_flow_nodes(inputs: ExportInputs) -> DataFrame:
-    """Node table of every exported pipeline's rewritten document:
-    permissions, value rules, nulls, then the pipeline path map."""
-    docs = succeeding(inputs, _flow_documents(inputs)).select(*DOCUMENT_KEY, "manifest_path")
-    nodes = documents.parsed(inputs.export_doc_nodes).join(docs, DOCUMENT_KEY)
-    keyed = materialize(nodes.withColumn("path", F.concat(F.col("manifest_path"), F.lit("\u0000"), F.col("path")))
-                        .select(*documents.NODE_COLS))
-    edited = materialize(documents.add_permissions(keyed, inputs.permissions))
-    edited = documents.substitute_in_place(edited, inputs.rules.value)
-    edited = documents.normalize_nulls_in_place(edited)
-    pm = flow_path_map(inputs).filter(F.col("dest").isNotNull())
-    return documents.remap_in_place(_with_manifest(edited), pm, ["manifest_path", "workspace_id", "asset_id"])
-
-
-def export_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rewritten YAML document of every pipeline whose export succeeds, per manifest."""
-    inputs = ExportInputs(spark, data_dir)
-    rendered = writers.render_documents(exported_flow_nodes(inputs))
-    return rendered.select(F.substring_index(F.col("path"), "\u0000", 1).alias("manifest_path"), "workspace_id",
-                           "asset_id", F.substring_index(F.col("path"), "\u0000", -1).alias("path"), "text")
+def edited_documents(inputs: ExportInputs, asset_type: str) -> DataFrame:
+    """The document of every job or pipeline whose export succeeds, per manifest:
+    ``manifest_path``, the document's key, its ``original`` nodes and, after all edits, its ``nodes``.
+
+    What an edit needs to know of the asset joins the document's row, before it is read."""
+    job = asset_type == "job"
+    docs = succeeding(inputs, inputs.job_documents if job else inputs.flow_documents).select("manifest_path", *DOCUMENT_KEY)
+    asset = ["workspace_id", "asset_type", "asset_id"]
+    permissions = (inputs.permissions.filter(F.col("error").isNull()).groupBy(*asset)
+                   .agg(F.array_sort(F.collect_list(F.struct("acl_pos", "principal_type", "principal", "level"))).alias("permissions")))
+    paths = (inputs.path_map if job else inputs.flow_path_map).filter(F.col("src").isNotNull() & F.col("dest").isNotNull())
+    paths = paths.groupBy("manifest_path", "workspace_id", "asset_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("src", "dest"))).alias("path_map"))
+    context = (docs.join(permissions, asset, "left").join(paths, ["manifest_path", "workspace_id", "asset_id"], "left")
+               .withColumn("permissions", F.coalesce("permissions", F.array().cast(permissions.schema["permissions"].dataType))))
+    texts = inputs.staged.select(*DOCUMENT_KEY, "text").join(context, DOCUMENT_KEY)
+    read = document_edits.read_nodes(texts).filter(F.col("nodes").isNotNull()).withColumn("original", F.col("nodes"))
+    edited = (document_edits.edit_jobs(read, inputs.rules.value, inputs.rules.conf) if job
+              else document_edits.edit_flows(read, inputs.rules.value))
+    return edited.select("manifest_path", *DOCUMENT_KEY, "original", "nodes")
+
+
+def exported_documents(inputs: ExportInputs, asset_type: str) -> DataFrame:
+    """The rewritten YAML ``text`` of every job or pipeline document whose export succeeds, per manifest."""
+    return document_edits.write_text(edited_documents(inputs, asset_type).drop("original"))
 
 
 def render_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged YAML document written back from its node table."""
-    return writers.render_documents(ExportInputs(spark, data_dir).doc_nodes)
+    """Every staged YAML document read as nodes and written back, in the style of its asset type."""
+    texts = ExportInputs(spark, data_dir).staged.filter(F.col("path").endswith(".yml"))
+    return document_edits.write_text(document_edits.read_nodes(texts.select(*DOCUMENT_KEY, "text")))
 
 
 def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleforge.operators import acls, artifacts, catalog, documents, jobs, manifests, outcomes, pipelines, staging
+from bundleforge.functions.paths import rewrite_path
+from bundleforge.functions.text import basename, stem
+from bundleforge.operators import (acls, artifacts, catalog, document_edits, documents, jobs, manifests, outcomes, pipelines,
+                                   staging)
 from bundleforge.schemas import DOCUMENT_KEY
 from bundleforge.session import materialize
 from bundleforge.sources.rules import RuleSets, load_rules
@@ -249,3 +252,34 @@ class ExportInputs:
     @cached_property
     def catalog(self) -> DataFrame:
         return catalog.asset_catalog(self.table("job_defs"), self.table("pipeline_defs"))
+
+    @cached_property
+    def flow_path_map(self) -> DataFrame:
+        """Per legacy pipeline: each '../src/' reference to the first successful
+        transfer with the same stem (taking the reference's extension), plus
+        every copied library's own path to its bundle path."""
+        legacy = self.classified.filter(F.col("kind") == "legacy").select(
+            "workspace_id", F.col("pipeline_id").alias("asset_id"))
+        docs = self.flow_documents.join(legacy, ["workspace_id", "asset_id"], "left_semi")
+        texts = self.staged.select(*DOCUMENT_KEY, "text").join(docs, DOCUMENT_KEY)
+        found = F.filter("nodes", lambda n: (n["kind"] == "str") & n["value"].startswith("../src/")
+                         & F.coalesce(F.get(n["keys"], F.size(n["keys"]) - 1) == "path", F.lit(False)))
+        refs = (document_edits.read_nodes(texts).withColumn("ref", F.explode(F.transform(found, lambda n: n["value"])))
+                .select("manifest_path", "workspace_id", "asset_id", "ref").distinct()
+                .withColumn("stem", stem(F.col("ref"))))
+        transfers = (outcomes.resolve_transfers(self.legacy_flow_rows, self.table("workspace_files"), self.entries)
+                     .filter(F.col("success"))
+                     .withColumn("bundle_path", rewrite_path(F.col("path"), self.rules.path)))
+        by_stem = (transfers.withColumn("stem", stem(F.col("path")))
+                   .groupBy("manifest_path", "workspace_id", "asset_id", "stem")
+                   .agg(F.min(F.struct("ord", "bundle_path")).alias("first")))
+        matched = refs.join(by_stem, ["manifest_path", "workspace_id", "asset_id", "stem"], "left")
+        dest = F.concat(F.regexp_extract(F.col("first.bundle_path"), r"(?s)^(.*/)", 1), basename(F.col("ref")))
+        ref_map = matched.select("manifest_path", "workspace_id", "asset_id", F.col("ref").alias("src"),
+                                 F.when(F.col("first").isNotNull(), dest).alias("dest"),
+                                 F.col("first").isNotNull().alias("matched"), F.col("first.ord").alias("ord"))
+        libs = (transfers.filter(F.col("type").isin("whl", "jar"))
+                .join(legacy, ["workspace_id", "asset_id"], "left_semi")
+                .select("manifest_path", "workspace_id", "asset_id", F.col("path").alias("src"),
+                        F.col("bundle_path").alias("dest"), F.lit(True).alias("matched"), "ord"))
+        return materialize(ref_map.unionByName(libs).dropDuplicates(["manifest_path", "asset_id", "src"]))

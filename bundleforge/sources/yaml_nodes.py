@@ -107,7 +107,8 @@ def contains_itself(doc) -> bool:
 
 
 def nodes_of(text: str, as_written: bool = False):
-    """Yield (pos, keys, kind, value) for every node of one document; with
+    """Yield (pos, keys, kind, value, key_kind) for every node of one document,
+    where ``key_kind`` is the kind of its own key, None outside maps; with
     ``as_written``, numbers as the document spells them."""
     import yaml
 
@@ -116,24 +117,24 @@ def nodes_of(text: str, as_written: bool = False):
         if "*" in text and contains_itself(doc):
             raise ValueError("a node contains itself")
     except Exception as exc:  # any parser failure is an error row
-        yield None, None, "error", str(exc)
+        yield None, None, "error", str(exc), None
         return
-    stack = [((), (), doc)]
+    stack = [((), (), None, doc)]
     while stack:
-        pos, keys, node = stack.pop()
+        pos, keys, key_kind, node = stack.pop()
         if isinstance(node, dict):
-            yield list(pos), list(keys), "map", None
+            yield list(pos), list(keys), "map", None, key_kind
             items = list(node.items())
             for i in range(len(items) - 1, -1, -1):
                 k, v = items[i]
-                stack.append((pos + (i,), keys + (_key_text(k),), v))
+                stack.append((pos + (i,), keys + (_key_text(k),), scalar_kind(k)[0], v))
         elif isinstance(node, list):
-            yield list(pos), list(keys), "list", None
+            yield list(pos), list(keys), "list", None, key_kind
             for i in range(len(node) - 1, -1, -1):
-                stack.append((pos + (i,), keys + ("[]",), node[i]))
+                stack.append((pos + (i,), keys + ("[]",), None, node[i]))
         else:
             kind, value = scalar_kind(node)
-            yield list(pos), list(keys), kind, value
+            yield list(pos), list(keys), kind, value, key_kind
 
 
 def shred(df: DataFrame, carry: list[str], text_col: str = "text", as_written: bool = False) -> DataFrame:
@@ -150,7 +151,7 @@ def shred(df: DataFrame, carry: list[str], text_col: str = "text", as_written: b
             out = {name: [] for name in carry}
             node_cols = {"pos": [], "keys": [], "kind": [], "value": []}
             for i, text in enumerate(texts):
-                for pos, keys, kind, value in nodes_of(text if text is not None else "", as_written):
+                for pos, keys, kind, value, _ in nodes_of(text if text is not None else "", as_written):
                     for c in carry:
                         out[c].append(cols[c][i])
                     node_cols["pos"].append(pos)

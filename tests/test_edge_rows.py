@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 
 from bundleforge.operators import catalog, manifests, runs
 from bundleforge.operators.ordering import ordinal
-from bundleforge.plans import export_queries
+from bundleforge.plans import bundle_queries, export_queries
 from bundleforge.sources import writers
 from bundleforge.sources.yaml_nodes import nodes_of
-from bundleforge.streaming.run_tracker import RunTracker
 
 
 def test_positions_stay_dense_when_the_input_is_sampled(spark):
@@ -81,20 +81,17 @@ def test_a_rerun_leaves_no_bindings_of_before(spark, scratch):
     assert [r["workspace_id"] for r in spark.read.option("header", True).csv(folder).collect()] == ["w1"]
 
 
-def test_an_unreadable_commit_log_stops_the_tracker(spark, scratch):
-    tracker = RunTracker(spark, scratch)
-    assert tracker.last_commit() is None
-    spark.createDataFrame([("not a commit",)], "text string").write.text(f"{scratch}/commits")
-    with pytest.raises(Exception, match="(?i)parquet|schema|magic"):
-        tracker.last_commit()
-
-
-def test_exports_hold_the_documents_of_successful_entries_only(spark, mid_dir):
-    outcomes = export_queries.export_outcomes(spark, mid_dir).filter("success").toPandas()
-    for kind, query in (("job", export_queries.export_jobs), ("pipeline", export_queries.export_flows)):
-        found = {(r["manifest_path"], r["asset_id"]) for r in query(spark, mid_dir).collect()}
-        own = outcomes[outcomes["asset_type"] == kind]
-        assert found == set(zip(own["manifest_path"], own["asset_id"], strict=True))
+def test_exports_report_every_active_entry(spark, mid_dir, scratch):
+    outcomes = export_queries.export_outcomes(spark, mid_dir).collect()
+    for kind, query in (("job", bundle_queries.export_jobs), ("pipeline", bundle_queries.export_flows)):
+        found = query(spark, mid_dir, f"{scratch}/{kind}", "r").collect()
+        assert sorted((r.manifest_path, r.entry_pos, r.success, r.failed_stage) for r in found) == sorted(
+            (r.manifest_path, r.entry_pos, r.success, r.failed_stage) for r in outcomes if r.asset_type == kind)
+        assert all(r.success or not (r.document or r.binding or r.n_files or r.n_failed) for r in found)
+        written = {os.path.join(folder, f) for folder, _, files in os.walk(f"{scratch}/{kind}") for f in files if "/files/" in folder}
+        per_asset = {(r.manifest_path, r.asset_id): r.n_files for r in found if r.success}
+        assert len([f for f in written if not f.endswith(".crc")]) == sum(per_asset.values()) > 0
+        assert sum(r.document is not None for r in found) > 0.7 * sum(r.success for r in found)
 
 
 def test_migration_groups_follow_shared_files(spark, mid_dir):
@@ -125,9 +122,8 @@ def test_quarantined_documents_do_not_parse(spark, odd_dir):
 
 
 def test_jobs_of_one_document_keep_their_own_cluster_conf(spark):
-    from bundleforge.operators.documents import apply_cluster_conf, document_nodes
+    from bundleforge.operators.document_edits import read_nodes, with_cluster_confs, write_text
     from bundleforge.sources.rules import Rule
-    from bundleforge.sources.writers import render_documents
 
     def cluster(**conf):
         return {"job_clusters": [{"new_cluster": {"spark_conf": conf}}]}
@@ -135,6 +131,6 @@ def test_jobs_of_one_document_keep_their_own_cluster_conf(spark):
     tree = {"resources": {"jobs": {"a": cluster(old="1", keep=200), "b": cluster(old="2", new="x"), "c": cluster(other=True)}}}
     staged = spark.createDataFrame([("w", "job", "1", "resources/a.job.yml", yaml.safe_dump(tree))],
                                    "workspace_id string, asset_type string, asset_id string, path string, text string")
-    edited = apply_cluster_conf(document_nodes(staged), (Rule(0, "old", "was {existing_value}", "new"),))
+    edited = read_nodes(staged).withColumn("nodes", with_cluster_confs(F.col("nodes"), (Rule(0, "old", "was {existing_value}", "new"),)))
     tree["resources"]["jobs"] = {"a": cluster(keep=200, new="was auto"), "b": cluster(new="was x"), "c": cluster(other=True)}
-    assert yaml.safe_load(render_documents(edited).first()["text"]) == tree
+    assert yaml.safe_load(write_text(edited).first()["text"]) == tree

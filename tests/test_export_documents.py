@@ -9,6 +9,7 @@ import pytest
 import yaml
 
 from bundleforge.plans import catalog_queries, export_queries
+from bundleforge.plans.inputs import ExportInputs
 from test_document_edits import PROTECTED, documents, rules
 
 SLOTS = (("tasks", "[]", "notebook_task", "notebook_path"), ("tasks", "[]", "spark_python_task", "python_file"),
@@ -92,7 +93,7 @@ def test_export_jobs_documents(spark, request, which):
         maps.setdefault((m.manifest_path, m.asset_id), {})[m.src] = m.dest
     texts = {(r.workspace_id, r.asset_id, r.path): doc for r, doc in documents(spark, data_dir)
              if r.asset_type == "job"}
-    got = export_queries.export_jobs(spark, data_dir).collect()
+    got = export_queries.exported_documents(ExportInputs(spark, data_dir), "job").collect()
     assert got
     for r in got:
         doc = texts[(r.workspace_id, r.asset_id, r.path)]
@@ -132,7 +133,7 @@ def test_export_flows_documents(spark, request, which):
         maps.setdefault((m.manifest_path, m.pipeline_id), {})[m.src] = m.dest
     texts = {(r.workspace_id, r.asset_id, r.path): doc for r, doc in documents(spark, data_dir)
              if r.asset_type == "pipeline"}
-    got = export_queries.export_flows(spark, data_dir).collect()
+    got = export_queries.exported_documents(ExportInputs(spark, data_dir), "pipeline").collect()
     assert got
     for r in got:
         doc = texts[(r.workspace_id, r.asset_id, r.path)]
