@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one written table per stage.
 
 Every stage takes what its predecessor kept; all but the last return the
-columns of ``documents``.
+columns of ``documents``.  Rows are told apart by id and text, so rows that share
+an id are judged one by one.  Null texts count as empty; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,32 +18,43 @@ from bundleforge.llm import decontamination, exact_dedup, language, packing, sim
 from bundleforge.llm.queries import table, tokenizer_file
 from bundleforge.session import ensure_checkpoint_dir
 
+ROW = "_row"
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id that only rows equal in id and text share.  It orders by ``doc_id`` first."""
+    return docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
+def keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``docs`` whose row id is in ``rows``."""
+    return docs.join(rows.select(F.col(ROW).alias("_kept")), F.col(ROW).eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language explains better than another."""
-    languages = language.learn_languages(docs)
-    return keep(docs, language.identify_languages(docs, languages).filter("accepted"))
+    """Drop documents without letters, null texts included, and those that no language explains better than another."""
+    languages, docs = language.learn_languages(docs), with_row(docs)
+    return keep(docs, language.identify_languages(docs, languages, ROW).filter("accepted")).drop(ROW)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
-    return keep(docs, exact_dedup.exact_duplicates(docs).filter("kept"))
+    """Of identical texts, keep the document with the largest id; of repeated rows, one."""
+    docs = with_row(docs)
+    kept = exact_dedup.exact_duplicates(docs, ROW).filter("kept").groupBy(ROW).agg(F.count("*").alias("n"))
+    repeated = keep(docs, kept.filter("n > 1")).dropDuplicates([ROW])
+    return keep(docs, kept.filter("n = 1")).unionByName(repeated).drop(ROW)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, keep the document with the smallest id."""
-    return keep(docs, simhash.near_duplicates(docs).filter("doc_id <=> component_id"))
+    docs = with_row(docs)
+    return keep(docs, simhash.near_duplicates(docs, ROW).filter(F.col(ROW).eqNullSafe(F.col("component_id")))).drop(ROW)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.contamination(docs, table(spark, sf_dir, "benchmark"))
-    return keep(docs, found.filter("NOT contaminated"))
+    docs = with_row(docs)
+    return keep(docs, decontamination.contamination(docs, table(spark, sf_dir, "benchmark"), ROW).filter("NOT contaminated")).drop(ROW)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
