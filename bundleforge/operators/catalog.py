@@ -81,16 +81,21 @@ def _grams(col, sizes=(1, 2, 3)):
 
 
 def search_matches(catalog: DataFrame, terms: DataFrame) -> DataFrame:
-    """Assets whose lower-cased name contains each distinct ``t`` of ``terms``."""
+    """Assets whose lower-cased name contains each distinct ``t`` of ``terms``.
+
+    A name that contains a term contains each of its grams of three characters.
+    The index holds the names that have a gram of some term; each term is looked
+    up by the gram that the fewest names have, so a common syllable brings no candidates."""
     distinct_terms = terms.select("t").distinct()
     names = catalog.select("asset_type", "asset_id", "name", F.lower(F.col("name")).alias("lname"))
-    # A name containing the term contains its first three characters: an
-    # equi-join on that gram finds the candidates, then contains() decides.
-    long_terms = distinct_terms.filter(F.length("t") >= 1).withColumn(
-        "gram", F.substring("t", 1, 3))
-    grams = names.select("*", F.explode(_grams(F.col("lname"))).alias("gram"))
-    matches = (long_terms.join(grams, "gram").filter(F.col("lname").contains(F.col("t")))
-               .drop("gram", "lname"))
+    size = F.least(F.length("t"), F.lit(3))
+    own = F.transform(F.sequence(F.lit(1), F.length("t") - size + 1), lambda i: F.substring(F.col("t"), i, size))
+    wanted = materialize(distinct_terms.filter("t != ''").select("t", F.explode(F.array_distinct(own)).alias("gram")))
+    index = materialize(names.select("*", F.explode(_grams(F.col("lname"))).alias("gram")).join(wanted, "gram", "left_semi"))
+    frequency = index.groupBy("gram").agg(F.count("*").alias("n"))
+    rarest = (wanted.join(frequency, "gram", "left").groupBy("t")
+              .agg(F.min_by("gram", F.struct(F.coalesce("n", F.lit(0)), "gram")).alias("gram")))
+    matches = rarest.join(index, "gram").filter(F.col("lname").contains(F.col("t"))).drop("gram", "lname")
     everything = (names.drop("lname").withColumn("t", F.lit(""))
                   .join(distinct_terms, "t", "left_semi"))
     return matches.unionByName(everything)
@@ -120,19 +125,36 @@ def search_pages(catalog: DataFrame, search_terms: DataFrame, page_size: int = 1
                     (F.col("last") + 1).alias("pages")))
 
 
+def _characters(text: str) -> Column:
+    """64 bits that say which characters ``text`` may have."""
+    bits = F.transform(F.split(text, ""), lambda c: F.when(c == "", F.lit(0).cast("long")).otherwise(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(c), F.lit(64)).cast("int"))))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda done, bit: done.bitwiseOR(bit))
+
+
 def fuzzy_rank(catalog: DataFrame, search_terms: DataFrame, k: int = 5) -> DataFrame:
-    """Fuzzy score of every name against each term; the k best per term."""
+    """Fuzzy score of the names against each term; the k best per term.
+
+    A name that contains the term scores 500 or more, any other at most what hits
+    in every place would give.  A term with k such names and a lower bound for the
+    rest needs no others.  For other terms, only names that have all their
+    characters are scored."""
     terms = search_terms.select("term_id", F.lower(F.col("term")).alias("t"))
-    distinct_terms = terms.select("t").distinct()
-    names = catalog.select("asset_type", "asset_id", F.lower(F.coalesce(F.col("name"), F.lit(""))).alias("lname"))
-    # A positive score needs the term's first character somewhere in the name.
-    chars = names.select("*", F.explode(_grams(F.col("lname"), (1,))).alias("gram"))
-    keyed = distinct_terms.filter(F.col("t") != "").withColumn("gram", F.substring("t", 1, 1))
-    pairs = keyed.join(chars, "gram").drop("gram")
-    everything = names.withColumn("t", F.lit("")).join(distinct_terms, "t", "left_semi")
-    scored = (pairs.unionByName(everything)
-              .withColumn("score", fuzzy_score("lname", "t"))
-              .filter(F.col("score") > 0))
+    names = catalog.withColumn("name", F.lower(F.coalesce("name", F.lit(""))))
+    containing = materialize(search_matches(names, terms.select("t")))
+    length = F.length("t")
+    at_most = 30 * length + F.lit(5) * length * (length + 1) / 2 + 50
+    known = containing.groupBy("t").agg(F.count("*").alias("n"))
+    open_terms = (terms.select("t").distinct().join(known, "t", "left")
+                  .filter((F.col("t") != "") & ((F.coalesce("n", F.lit(0)) < k) | (at_most >= 500)))
+                  .select("t", _characters("t").alias("needed")))
+    having = names.select("asset_type", "asset_id", "name", _characters("name").alias("has"))
+    first = open_terms.withColumn("gram", F.substring("t", 1, 1))
+    others = (having.withColumn("gram", F.explode(_grams(F.col("name"), (1,)))).join(first, "gram")
+              .filter((F.col("has").bitwiseAND(F.col("needed")) == F.col("needed")) & ~F.col("name").contains(F.col("t"))))
+    columns = ["t", "asset_type", "asset_id", "name"]
+    scored = (containing.select(*columns).unionByName(others.select(*columns))
+              .withColumn("score", fuzzy_score("name", "t")).filter(F.col("score") > 0))
     best = top_k(scored, ["t"], [F.col("score").desc(), F.col("asset_type"), F.col("asset_id")], k, "rank",
                  ["asset_type", "asset_id"])
     return terms.join(best, "t").select("term_id", "rank", "asset_type", "asset_id", "score")

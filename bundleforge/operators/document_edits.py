@@ -8,6 +8,7 @@ shuffled or joined by itself.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -20,7 +21,7 @@ from bundleforge.operators.documents import PROTECTED_KEYS, substitute
 from bundleforge.session import ship_package
 from bundleforge.sources.rules import Rule
 from bundleforge.sources.writers import build_tree, dump_document
-from bundleforge.sources.yaml_nodes import nodes_of
+from bundleforge.sources.yaml_nodes import nodes_of, tree_nodes
 
 NODE = "struct<pos:array<int>,keys:array<string>,kind:string,value:string,key_kind:string>"
 JOB_SLOTS = [["tasks", "[]", "notebook_task", "notebook_path"], ["tasks", "[]", "spark_python_task", "python_file"],
@@ -28,8 +29,8 @@ JOB_SLOTS = [["tasks", "[]", "notebook_task", "notebook_path"], ["tasks", "[]",
              ["environments", "[]", "spec", "dependencies", "[]"]]
 
 
-def read_nodes(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """``texts`` with ``nodes`` in place of the YAML text, in document order; null where it can't be read."""
+def read_nodes(texts: DataFrame, text_col: str = "text", as_json: bool = False) -> DataFrame:
+    """``texts`` with ``nodes`` in place of the YAML (or JSON) text, in document order; null where it can't be read."""
     ship_package(texts.sparkSession)
     kept = [c for c in texts.columns if c != text_col]
     names = ["pos", "keys", "kind", "value", "key_kind"]
@@ -37,7 +38,7 @@ def read_nodes(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[dict(zip(names, n, strict=True)) for n in nodes_of(t or "")] for t in batch.column(text_col).to_pylist()]
+            found = [[dict(zip(names, n, strict=True)) for n in (tree_nodes(json.loads(t)) if as_json else nodes_of(t or ""))] for t in batch.column(text_col).to_pylist()]
             found = [None if nodes[0]["kind"] == "error" else nodes for nodes in found]
             nodes = pa.array(found, pa.list_(pa.struct(list(zip(names, types, strict=True)))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), nodes], [*kept, "nodes"])
@@ -200,3 +201,19 @@ def edit_flows(docs: DataFrame, value_rules: tuple[Rule, ...]) -> DataFrame:
     steps = [lambda n: with_permissions(n, "pipelines", F.col("permissions")), lambda n: with_value_rules(n, value_rules),
              lambda n: without_nulls(n, "pipelines"), lambda n: with_new_paths(n, "pipelines", F.col("path_map"))]
     return reduce(lambda done, step: done.withColumn("nodes", step(F.col("nodes"))), steps, docs)
+
+
+def with_glob_lists(nodes: Column) -> Column:
+    """Pipeline ``nodes`` whose globs name a list of patterns by ``include``, instead of ``include_list`` beside it."""
+    glob = ("resources", "pipelines", None, "libraries", "[]", "glob")
+    lists = F.transform(F.filter(nodes, lambda n: under(n, *glob, "include_list", size=7)), lambda n: F.slice(n["pos"], 1, 6))
+    left = F.filter(nodes, lambda n: ~(under(n, *glob, "include", size=7) & F.array_contains(lists, F.slice(n["pos"], 1, 6))))
+    rest = lambda keys: F.slice(keys, F.lit(8), F.greatest(F.size(keys) - 7, F.lit(0)))
+    return F.transform(left, lambda n: F.when(under(n, *glob, "include_list"), n.withField(
+        "keys", F.concat(F.slice(n["keys"], 1, 6), F.array(F.lit("include")), rest(n["keys"])))).otherwise(n))
+
+
+def is_notebook_path(node: Column) -> Column:
+    """Whether the node names the notebook of a job's task or of a pipeline."""
+    return (under(node, "resources", "jobs", None, "tasks", "[]", "notebook_task", "notebook_path", size=7)
+            | under(node, "resources", "pipelines", None, "libraries", "[]", "notebook", "path", size=7))

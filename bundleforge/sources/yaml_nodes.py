@@ -119,6 +119,11 @@ def nodes_of(text: str, as_written: bool = False):
     except Exception as exc:  # any parser failure is an error row
         yield None, None, "error", str(exc), None
         return
+    yield from tree_nodes(doc)
+
+
+def tree_nodes(doc):
+    """Yield the nodes of a parsed document, as ``nodes_of`` does."""
     stack = [((), (), None, doc)]
     while stack:
         pos, keys, key_kind, node = stack.pop()
