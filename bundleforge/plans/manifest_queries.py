@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleforge.operators import catalog, manifests
+from bundleforge.operators import catalog, document_edits, manifests
 from bundleforge.plans.inputs import ExportInputs
 from bundleforge.sources import writers
 
@@ -98,23 +98,19 @@ def write_replaced_manifest(spark: SparkSession, data_dir: str, out_dir: str, ma
                             asset_type: str = "job", term: str = "load") -> DataFrame:
     """Write the manifest with one section replaced as YAML to
     ``out_dir``/<manifest folder>/config.yml; other sections are unchanged.
-    Returns the written file's result row."""
+    Returns one row with the file's ``rel_path`` and ``write_error``, null if it was written."""
     inputs = ExportInputs(spark, data_dir)
     manifest_path = manifest_path or _first_manifest(inputs)
     entries = replace_manifest_section(spark, data_dir, manifest_path, asset_type, term)
     nodes = inputs.manifest_nodes.filter(F.col("manifest_path") == manifest_path)
     edited = manifests.replace_section_nodes(nodes, entries, asset_type)
-    docs = edited.select(F.col("workspace_id"), F.lit("manifest").alias("asset_type"),
-                         F.col("manifest_path").alias("asset_id"), F.col("manifest_path").alias("path"),
-                         "pos", "keys", "kind", "value")
-    text = writers.render_documents(docs)
-    rel = F.concat(F.regexp_replace(F.col("path"), r"[^\p{L}\p{N}]+", "_"), F.lit("/config.yml"))
-    written = writers.write_files(text.withColumn("rel_path", rel), out_dir, rel_col="rel_path")
+    key = ["workspace_id", "manifest_path"]
+    docs = edited.groupBy(*key).agg(F.collect_list(F.struct("pos", "keys", "kind", "value", F.lit("str").alias("key_kind"))).alias("nodes"))
+    texts = document_edits.write_text(docs.withColumn("asset_type", F.lit("manifest")))
+    rel = F.concat(F.regexp_replace("manifest_path", r"[^\p{L}\p{N}]+", "_"), F.lit("/config.yml"))
+    written = writers.write_contents(texts.select(*key, rel.alias("rel_path"), F.col("text").cast("binary").alias("content")), out_dir)
     # A manifest that does not parse cannot keep its other sections: it is
     # reported as a failed write, never rewritten from the entries alone.
-    failed = (manifests.manifest_quarantine(nodes)
-              .select("workspace_id", F.lit("manifest").alias("asset_type"), F.col("manifest_path").alias("asset_id"),
-                      F.col("manifest_path").alias("path"), F.lit(None).cast("string").alias("rel_path"),
-                      F.lit("").alias("local_path"), F.lit(False).alias("success"),
-                      F.concat(F.lit("manifest is not valid YAML: "), F.col("error")).alias("error_message")))
+    failed = manifests.manifest_quarantine(nodes).select(
+        *key, F.lit(None).cast("string").alias("rel_path"), F.concat(F.lit("manifest is not valid YAML: "), F.col("error")).alias("write_error"))
     return written.unionByName(failed)
