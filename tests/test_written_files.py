@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import yaml
@@ -11,6 +12,7 @@ from bundleforge.operators.artifacts import artifact_plan
 from bundleforge.plans import document_queries, manifest_queries
 from bundleforge.plans.inputs import ExportInputs
 from bundleforge.sources.tables import read_table
+from bundleforge.sources.writers import write_contents
 
 
 def readable(text):
@@ -64,3 +66,11 @@ def test_shared_destinations_clash_within_a_workspace(spark):
     plan = artifact_plan(jobs, flows).collect()
     assert len(plan) == 8 and {r.path for r in plan if r.clash} == {"/a/x.py", "/b/x.py"}
     assert {r.type for r in artifact_plan(jobs, flows, ["sql"]).collect()} == {"sql"}
+
+
+def test_a_file_that_cannot_be_written_leaves_nothing(spark, scratch):
+    rows = [("a", b"1"), ("a/b", b"2"), ("c", b"3")]  # a is a file, so a/b can't be one; whichever comes first stays
+    files = spark.createDataFrame([(p, bytearray(c)) for p, c in rows], "rel_path string, content binary").coalesce(1)
+    errors = {r.rel_path: r.write_error for r in write_contents(files, scratch).collect()}
+    assert errors["a"] is None and errors["a/b"] and errors["c"] is None
+    assert sorted(f for f in os.listdir(scratch)) == ["a", "c"]
