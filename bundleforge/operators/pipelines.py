@@ -123,12 +123,29 @@ def files_below(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     return files.join(above.join(wanted, ["workspace_id", "dir"]), ["workspace_id", "folder"]).drop("folder")
 
 
+def files_with_literals(objects: DataFrame, patterns: DataFrame) -> DataFrame:
+    """FILE and NOTEBOOK objects that have three letters which each of ``patterns`` needs, with that pattern's columns.
+
+    For patterns that begin with a wildcard and so name no folder.  Each path is
+    searched once for the letters of all patterns of its workspace together, and
+    only hits become rows."""
+    literals = F.split(F.regexp_replace("pattern", r"(?s)\[.*", "*"), r"[*?]+")  # a set may hold anything
+    longest = F.array_max(F.transform(literals, lambda part: F.struct(F.length(part).alias("n"), part.alias("part"))))["part"]
+    patterns = patterns.withColumn("letters", F.substring(longest, 1, 3))
+    wanted = patterns.groupBy("workspace_id").agg(F.collect_set("letters").alias("wanted"))
+    files = objects.filter(F.col("object_type").isin("FILE", "NOTEBOOK")).select("workspace_id", "path")
+    hits = files.join(wanted, "workspace_id").select(
+        "workspace_id", "path", F.explode(F.filter("wanted", lambda letters: F.col("path").contains(letters))).alias("letters"))
+    return hits.join(patterns, ["workspace_id", "letters"]).drop("letters")
+
+
 def expand_globs(legacy_rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Files each glob pattern includes.  A pattern without '*' is returned
     as it is, unchecked; other patterns match whole listed paths.
 
     Candidates are the files below the folder that a pattern lists (see
-    ``files_below``), with the literal end that every match must have."""
+    ``files_below``) or, where it names none, those with some of its letters
+    (see ``files_with_literals``); its literal end and its regex decide."""
     globs = (legacy_rows.filter((F.col("library_type") == "glob") & F.col("path").isNotNull())
              .select("workspace_id", "pipeline_id", "library_key", F.col("path").alias("pattern")))
     unchecked = (globs.filter(~F.col("pattern").contains("*"))
@@ -139,7 +156,8 @@ def expand_globs(legacy_rows: DataFrame, objects: DataFrame) -> DataFrame:
     patterns = wild.select("workspace_id", "pattern").distinct().select(
         "workspace_id", "pattern", glob_dir("pattern").alias("dir"), glob_regex("pattern").alias("regex"),
         F.regexp_extract("pattern", r"(?s)([^*?\[\]]*)$", 1).alias("end"))
-    found = files_below(objects, patterns).filter(F.col("path").endswith(F.col("end")) & F.regexp_like("path", "regex"))
+    rows = files_below(objects, patterns.filter("dir != ''")).unionByName(files_with_literals(objects, patterns.filter("dir = ''")))
+    found = rows.filter(F.col("path").endswith(F.col("end")) & F.regexp_like("path", "regex"))
     candidates = found.select("workspace_id", "pattern", "path").distinct().join(wild, ["workspace_id", "pattern"])
     matched = (candidates
                .select("pipeline_id", "library_key", "pattern", "path", F.lit(True).alias("matched"))
