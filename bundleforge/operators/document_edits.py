@@ -15,7 +15,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bundleforge.operators.documents import PROTECTED_KEYS, substitute
 from bundleforge.session import ship_package
@@ -43,7 +43,7 @@ def read_nodes(texts: DataFrame, text_col: str = "text", as_json: bool = False)
             nodes = pa.array(found, pa.list_(pa.struct(list(zip(names, types, strict=True)))))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), nodes], [*kept, "nodes"])
 
-    schema = StructType([*(texts.schema[c] for c in kept), StructField("nodes", _parse_datatype_string(f"array<{NODE}>"))])
+    schema = StructType([*(texts.schema[c] for c in kept), *StructType.fromDDL(f"nodes array<{NODE}>")])
     return texts.select(*kept, text_col).mapInArrow(read, schema)
 
 
