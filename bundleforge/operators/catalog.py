@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundleforge.functions.scoring import fuzzy_score
-from bundleforge.functions.text import resource_key, strip_ws
+from bundleforge.functions.text import parent_dir, resource_key, strip_ws
 from bundleforge.operators.components import connected_components
-from bundleforge.operators.jobs import kept_dependency
 from bundleforge.operators.ordering import ordinal, top_k
 from bundleforge.session import materialize
 
@@ -263,7 +262,7 @@ def unused_places(objects: DataFrame, used: DataFrame, sizes: DataFrame) -> Data
     ``size``.  One row per place: ``path``, ``n_files`` and ``size``; the path '' is a
     whole workspace.  Only folders are compared level by level, never files."""
     files = objects.filter(F.col("object_type").isin("FILE", "NOTEBOOK")).select("workspace_id", "path").distinct()
-    parent = F.regexp_extract("path", "(?s)^(.*)/", 1)
+    parent = parent_dir("path")
     marked = files.join(used.select("workspace_id", "path").distinct().withColumn("used", F.lit(True)), ["workspace_id", "path"], "left")
 
     def upwards(path: str) -> Column:
