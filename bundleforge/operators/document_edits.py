@@ -62,6 +62,11 @@ def write_text(docs: DataFrame) -> DataFrame:
         write, StructType([*(docs.schema[c] for c in kept), StructField("text", StringType())]))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once, also where ``use`` needs it for every node."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def under(node: Column, *path: str | None, size: int | None = None) -> Column:
     """Whether the node's keys start with ``path``, where None is any map key, and are ``size`` long, if given."""
     keys = node["keys"]
@@ -81,6 +86,10 @@ def with_permissions(nodes: Column, section: str, permissions: Column) -> Column
 
     Jobs get the list only where they have none, even an empty one; pipelines get
     it only if it has entries, in place of one they have."""
+    return bound(nodes, lambda own: _with_permissions(own, section, permissions))
+
+
+def _with_permissions(nodes: Column, section: str, permissions: Column) -> Column:
     bodies = F.filter(nodes, lambda n: under(n, "resources", section, None, size=3) & (n["kind"] == "map"))
 
     def place(body: Column) -> Column:
@@ -92,7 +101,7 @@ def with_permissions(nodes: Column, section: str, permissions: Column) -> Column
 
     places = F.filter(F.transform(bodies, place), lambda p: ~p["has"] if section == "jobs" else F.size(permissions) > 0)
     replaced = F.transform(F.filter(places, lambda p: p["has"]), lambda p: F.concat(p["pos"], F.array(p["at"])))
-    kept = F.filter(nodes, lambda n: ~F.array_contains(replaced, F.slice(n["pos"], 1, 4)))
+    kept = bound(replaced, lambda gone: F.filter(nodes, lambda n: ~F.array_contains(gone, F.slice(n["pos"], 1, 4))))
 
     def listed(p: Column) -> Column:
         pos, keys = F.concat(p["pos"], F.array(p["at"])), F.concat(p["keys"], F.array(F.lit("permissions")))
@@ -148,8 +157,10 @@ def with_new_paths(nodes: Column, section: str, path_map: Column) -> Column:
 def with_cluster_confs(nodes: Column, rules: tuple[Rule, ...]) -> Column:
     """Each cluster's ``spark_conf`` after the first rule whose search key it has: that key goes, and the
     target key gets the template, in which ``{existing_value}`` stands for its value so far, or ``auto``."""
-    if not rules:
-        return nodes
+    return bound(nodes, lambda own: _with_cluster_confs(own, rules)) if rules else nodes
+
+
+def _with_cluster_confs(nodes: Column, rules: tuple[Rule, ...]) -> Column:
     known = F.array(*(F.struct(F.lit(r.search).alias("search"), F.lit(r.target_key).cast("string").alias("target"),
                                F.lit(r.replacement).alias("template")) for r in rules))
     place = ("resources", "jobs", None, "job_clusters", "[]", "new_cluster", "spark_conf")
@@ -177,9 +188,9 @@ def with_cluster_confs(nodes: Column, rules: tuple[Rule, ...]) -> Column:
         entries = F.when(F.exists(left, lambda e: entry_key(e) == rule["target"]), changed).otherwise(added)
         return F.transform(entries, lambda e, i: e.withField("pos", F.concat(m["pos"], F.array(i))))
 
-    places = F.transform(maps, lambda m: m["pos"])
-    inside = lambda n: (F.size(n["pos"]) > 7) & F.array_contains(places, F.slice(n["pos"], 1, 7))
-    return F.concat(F.filter(nodes, lambda n: ~inside(n)), F.flatten(F.transform(maps, rewritten)))
+    kept = bound(F.transform(maps, lambda m: m["pos"]), lambda places: F.filter(
+        nodes, lambda n: (F.size(n["pos"]) <= 7) | ~F.array_contains(places, F.slice(n["pos"], 1, 7))))
+    return F.concat(kept, F.flatten(F.transform(maps, rewritten)))
 
 
 def without_pause_status(nodes: Column) -> Column:
@@ -206,8 +217,9 @@ def edit_flows(docs: DataFrame, value_rules: tuple[Rule, ...]) -> DataFrame:
 def with_glob_lists(nodes: Column) -> Column:
     """Pipeline ``nodes`` whose globs name a list of patterns by ``include``, instead of ``include_list`` beside it."""
     glob = ("resources", "pipelines", None, "libraries", "[]", "glob")
-    lists = F.transform(F.filter(nodes, lambda n: under(n, *glob, "include_list", size=7)), lambda n: F.slice(n["pos"], 1, 6))
-    left = F.filter(nodes, lambda n: ~(under(n, *glob, "include", size=7) & F.array_contains(lists, F.slice(n["pos"], 1, 6))))
+    found = F.transform(F.filter(nodes, lambda n: under(n, *glob, "include_list", size=7)), lambda n: F.slice(n["pos"], 1, 6))
+    left = bound(found, lambda lists: F.filter(
+        nodes, lambda n: ~(under(n, *glob, "include", size=7) & F.array_contains(lists, F.slice(n["pos"], 1, 6)))))
     rest = lambda keys: F.slice(keys, F.lit(8), F.greatest(F.size(keys) - 7, F.lit(0)))
     return F.transform(left, lambda n: F.when(under(n, *glob, "include_list"), n.withField(
         "keys", F.concat(F.slice(n["keys"], 1, 6), F.array(F.lit("include")), rest(n["keys"])))).otherwise(n))
