@@ -47,7 +47,7 @@ def harmonic_cuts(length: int, capacity: int, finest: int = 16) -> list[int]:
 
 
 def fill_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_col: str, text_col: str,
-                   batch_bytes: int = 8 << 20) -> DataFrame:
+                   batch_bytes: int = 2 << 20) -> DataFrame:
     """Tokenize every text, add ``end_id``, cut it and fill this worker's sequences.
 
     One row per sequence: ``sequence_id``, ``full``, ``input_ids`` (little-endian
