@@ -62,7 +62,7 @@ def subword_encoder(spec: str) -> SubwordEncoder:
 class SubwordEncoder:
     """Encodes texts by their distinct pieces; remembers at most ``remembered`` of them."""
 
-    def __init__(self, spec: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, spec: str, remembered: int = 400_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
