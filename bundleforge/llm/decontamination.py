@@ -26,6 +26,7 @@ LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.ui
 # Digits, a-z and every byte of a non-ASCII character.
 IN_WORD = np.array([b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A for b in range(256)])
 HIT = "array<struct<start:int,stop:int>>"
+SEGMENTS_AT_ONCE = 4  # that a task holds while it writes or reads a stored index
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -206,7 +207,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     only) and ``contaminated``.  Null texts have no words; items without an id are listed as one null.  Rows that
     share an id stay apart.  Benchmarks above ``part_bytes`` are searched in parts, whose hits are merged.
     """
-    index = materialize(positional_index(docs, id_col, text_col))
+    index = materialize(positional_index(docs, id_col, text_col), group_rows=SEGMENTS_AT_ONCE)
     found, parts = None, 0
     for part in item_parts(benchmark, item_col, item_text_col, part_bytes):
         part_hits = find_windows(index, part, id_col, window_words)

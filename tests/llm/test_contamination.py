@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
 
 from bundleforge.llm.decontamination import contamination
 
@@ -66,3 +69,12 @@ def test_items_without_an_id_count_once(spark):
     items = spark.createDataFrame([(None, "seven eight"), (None, "six"), (5, "eight")], "item_id long, text string")
     found = {r["doc_id"]: (r["item_ids"], r["n_hit"]) for r in contamination(docs, items).collect()}
     assert found == {1: (["5", None], 3), 2: ([], 0)}
+
+
+def test_few_segments_of_a_stored_index_are_in_memory(spark):
+    docs = spark.range(9).coalesce(1).selectExpr("id AS doc_id", "repeat('word ', 500000) AS text")  # a segment each
+    found = contamination(docs, spark.createDataFrame([(1, "word end")], "item_id long, text string"))
+    files = [pq.ParquetFile(urlsplit(f).path).metadata for f in found.inputFiles()]
+    sizes = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(sizes) == 9 and max(sizes) <= 4
+    assert [r["n_words"] for r in found.collect()] == [500_000] * 9
