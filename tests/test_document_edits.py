@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 import yaml
 
+from bundleforge.operators.document_edits import node_batches, text_batches
 from bundleforge.plans import catalog_queries, document_queries
 from bundleforge.sources.tables import read_table
 
@@ -164,3 +168,17 @@ def test_classify_documents(spark, request, which):
         want.add((r.workspace_id, r.asset_id, r.path, style))
     got = {tuple(x) for x in document_queries.classify_documents(spark, data_dir).collect()}
     assert got == want
+
+
+def test_documents_are_read_and_written_in_parts():
+    text = yaml.safe_dump({"resources": {f"key {i}": [i, None, "a: b"] for i in range(50)}}, sort_keys=False)
+    rows = pa.RecordBatch.from_pydict({"id": list(range(250)), "asset_type": ["pipeline"] * 250, "text": [text] * 250})
+    read = list(node_batches(iter([rows]), "text", False))
+    assert max(len(b.column("nodes").flatten()) for b in read) < 21_000
+    assert sum((b.column("id").to_pylist() for b in read), []) == list(range(250))
+    tracemalloc.start()
+    [written] = text_batches(iter([read[0].slice(0, 50)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 << 20  # the nodes of all 50 documents take more than twice as much
+    assert written.column("text").to_pylist() == [text] * 50
