@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bundleforge.operators import artifacts, catalog, document_edits, documents, outcomes, staging
 from bundleforge.plans.inputs import ExportInputs
 from bundleforge.schemas import DOCUMENT_KEY
-from bundleforge.session import materialize
+from bundleforge.session import materialize, spread
 from bundleforge.sources import writers
 
 
@@ -181,7 +181,7 @@ def edited_documents(inputs: ExportInputs, asset_type: str) -> DataFrame:
     context = (docs.join(permissions, asset, "left").join(paths, ["manifest_path", "workspace_id", "asset_id"], "left")
                .withColumn("permissions", F.coalesce("permissions", F.array().cast(permissions.schema["permissions"].dataType))))
     texts = inputs.staged.select(*DOCUMENT_KEY, "text").join(context, DOCUMENT_KEY)
-    read = document_edits.read_nodes(texts).filter(F.col("nodes").isNotNull()).withColumn("original", F.col("nodes"))
+    read = document_edits.read_nodes(spread(texts)).filter(F.col("nodes").isNotNull()).withColumn("original", F.col("nodes"))
     edited = (document_edits.edit_jobs(read, inputs.rules.value, inputs.rules.conf) if job
               else document_edits.edit_flows(read, inputs.rules.value))
     return edited.select("manifest_path", *DOCUMENT_KEY, "original", "nodes")
