@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import yaml
+from pyspark.sql import functions as F
 
+from bundleforge import session
 from bundleforge.plans import document_queries, export_queries
 from bundleforge.sources.tables import read_table
 from bundleforge.sources.writers import build_tree, dump_document
@@ -29,6 +31,15 @@ def test_shred_then_render_round_trips(spark, mid_dir):
     assert parsed > 0
 
 
+def test_no_task_holds_many_documents(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "TEXTS_A_TASK", 5)
+    staged = spark.range(100).selectExpr("'1' workspace_id", "'job' asset_type", "string(id) asset_id", "'a.yml' path", "concat('n: ', id) text")
+    staged.write.parquet(f"{scratch}/staged_files.parquet")
+    rendered = export_queries.render_documents(spark, scratch)
+    per_task = [r["count"] for r in rendered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100 and max(per_task) <= 10
+
+
 def test_nodes_keep_order_empty_containers_and_kinds():
     text = "b: 1\na: {}\nc: []\nd: [x, null, 2.5, true, 2026-01-02]\n"
     rows = list(nodes_of(text))
