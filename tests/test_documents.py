@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pytest
 import yaml
 from pyspark.sql import functions as F
 
 from bundleforge import session
 from bundleforge.plans import document_queries, export_queries
 from bundleforge.sources.tables import read_table
+from bundleforge.sources import yaml_nodes
 from bundleforge.sources.writers import build_tree, dump_document
 from bundleforge.sources.yaml_nodes import nodes_of
 
@@ -64,6 +68,26 @@ def test_invalid_document_gives_one_error_row():
     assert len(rows) == 1 and rows[0][2] == "error" and rows[0][0] is None
 
 
+def test_a_large_document_takes_little_memory():
+    text = "workflows:\n" + "".join(f"  - job_name: load {i}\n    job_id: {i}\n    is_active: true\n" for i in range(15_000))
+    tracemalloc.start()
+    n = sum(1 for _ in nodes_of(text, as_written=True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 2 + 4 * 15_000 and peak < 10 * len(text)
+
+
+# Made-up texts, some of them broken on purpose.
+@pytest.mark.parametrize("text", [
+    "", "a", "[1, [2, {b: 3}], []]", "a: {}\nb:\n- 012\n- {c: [1, {d: e}]}\n- 2.50\n~: x\n", "a: 1\nb: 2\na: 3", "1: a\n1.0: b",
+    "x: &x {a: 1}\ny: {<<: *x, b: 2}", "<<: {a: 1}\nb: 2", "a: &l [1]\nb: *l", "a: &l [1, *l]", "a:\n- &l [1, *l]", "&r a: [*r]",
+    "a: !!set {x, y}", "a: [!other 1]", "? [1, 2]\n: 3", "a: 1\n---\nb: 2", "a: [1, 2]\nb: [1"])
+def test_documents_read_in_parts_have_the_same_nodes(text, monkeypatch):
+    whole = list(nodes_of(text, as_written=True))
+    monkeypatch.setattr(yaml_nodes, "TEXT_AT_ONCE", -1)
+    assert list(nodes_of(text, as_written=True)) == whole
+
+
 def test_job_style_and_plain_style():
     tree = {"resources": {"jobs": {"k": {"tasks": [{"task_key": "a"}], "description": "line1\nline2",
                                          "name": 'say "hi"', "tag": "plain"}}}}
