write_bindings: build nodes of YAML documents with less Python work

Symptom: Most CPU time of write_bindings went into reading YAML documents and manifests in Python workers.
Evidence: On 0.04 GB, Python took 743 CPU seconds a GB and the JVM 378; the parsing stage ran for 29 s of task time.
Fix: Plain maps, lists and strings come straight from the syntax tree, node columns are built without a copy of the carried columns per node, and manifest settings group only the nodes they need. Texts with aliases, and errors, still go through the loader's own way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1066 -> 824 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 50 -> 28 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4793 -> 3589 s, shuffle 6.01 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.83 GB, longest task 101 -> 71 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 1246 -> 912 s, shuffle 0.64 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 55 -> 35 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -42,7 +42,9 @@ def manifest_settings(nodes: DataFrame) -> DataFrame:
     k = F.col("keys")
     is_glob = (F.size(k) == 2) & (F.get(k, 0) == "global_settings") & (F.get(k, 1) == "export_libraries")
     is_root = (F.size(k) == 2) & (F.get(k, 0) == "initial_variables") & (F.get(k, 1) == "v_start_path")
-    parsed = nodes.groupBy("manifest_path", "workspace_id").agg(
+    # The root stands for its manifest; entries, which are nearly all nodes, are left out before grouping.
+    used = nodes.filter((F.col("kind") == "error") | (F.size(k) == 0) | is_glob | is_root)
+    parsed = used.groupBy("manifest_path", "workspace_id").agg(
         F.max(F.when(is_glob, F.col("kind"))).alias("_gk"),
         F.max(F.when(is_glob, F.col("value"))).alias("_gv"),
         F.max(F.when(is_root, F.col("value"))).alias("start_path"),

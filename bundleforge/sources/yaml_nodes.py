@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 import yaml
 from pyspark.sql import DataFrame
-from yaml import MappingEndEvent, MappingStartEvent, ScalarNode, SequenceEndEvent, SequenceStartEvent, StreamEndEvent
+from yaml import (MappingEndEvent, MappingNode, MappingStartEvent, Node, ScalarNode, SequenceEndEvent, SequenceNode,
+                  SequenceStartEvent, StreamEndEvent)
 from yaml.composer import Composer, ComposerError
 
 from bundleforge.schemas import NODE_COLUMNS
@@ -36,6 +38,8 @@ except ImportError:
 NODES_AT_ONCE = 20_000  # that a task holds as Python objects, unless one document has more
 TEXT_AT_ONCE = 500_000  # characters of a document that is parsed as a whole, which takes about 60 bytes for each
 
+_SPECIAL_KEYS = ("tag:yaml.org,2002:merge", "tag:yaml.org,2002:value")
+
 _NODE_ARROW = [
     ("pos", pa.list_(pa.int32())),
     ("keys", pa.list_(pa.string())),
@@ -54,6 +58,8 @@ def _key_text(k) -> str:
 
 def scalar_kind(v):
     """(kind, text) of a parsed scalar."""
+    if type(v) is str:
+        return "str", v
     if v is None:
         return "null", None
     if isinstance(v, bool):
@@ -96,6 +102,28 @@ _WrittenLoader.add_constructor("tag:yaml.org,2002:int", _as_written(WrittenInt,
 _WrittenLoader.add_constructor("tag:yaml.org,2002:float", _as_written(WrittenFloat, _Loader.construct_yaml_float))
 
 
+class _Direct:
+    """Builds plain maps, lists and strings of a document without aliases straight from its syntax tree,
+    which takes a fraction of the loader's own time.  The loader builds all else."""
+
+    def construct_document(self, node: Node):
+        if node.tag == "tag:yaml.org,2002:str" and isinstance(node, ScalarNode):
+            return node.value
+        if node.tag == "tag:yaml.org,2002:seq" and isinstance(node, SequenceNode):
+            return [self.construct_document(item) for item in node.value]
+        if node.tag == "tag:yaml.org,2002:map" and isinstance(node, MappingNode) and not any(key.tag in _SPECIAL_KEYS for key, _ in node.value):
+            return {self.construct_document(key): self.construct_document(value) for key, value in node.value}
+        return self.construct_object(node, deep=True)
+
+
+class _DirectLoader(_Direct, _Loader):
+    pass
+
+
+class _DirectWrittenLoader(_Direct, _WrittenLoader):
+    pass
+
+
 def contains_itself(doc) -> bool:
     """True if a container of ``doc`` lies, at any depth, inside itself."""
     path, done = set(), set()
@@ -145,7 +173,7 @@ def _parts_below(loader: Composer, at: tuple, levels: int) -> Iterator[tuple]:
         seen = set()
         while not loader.check_event(MappingEndEvent):
             node = loader.compose_node(None, None)
-            if not isinstance(node, ScalarNode) or node.tag in ("tag:yaml.org,2002:merge", "tag:yaml.org,2002:value"):
+            if not isinstance(node, ScalarNode) or node.tag in _SPECIAL_KEYS:
                 raise _NotInParts
             key = loader.construct_document(node)
             if key in seen:
@@ -191,8 +219,12 @@ def _in_parts(text: str, as_written: bool) -> bool:
 
 def _whole(text: str, as_written: bool) -> list[tuple]:
     """A document as its only part."""
+    aliases = "&" in text and "*" in text  # else none that names an anchor
+    if not aliases:
+        with suppress(Exception):  # the loader's own way then gives the message
+            return [((), (), None, yaml.load(text, Loader=_DirectWrittenLoader if as_written else _DirectLoader))]
     doc = yaml.load(text, Loader=_WrittenLoader if as_written else _Loader)
-    if "*" in text and contains_itself(doc):
+    if aliases and contains_itself(doc):
         raise ValueError("a node contains itself")
     return [((), (), None, doc)]
 
@@ -239,34 +271,23 @@ def shred(df: DataFrame, carry: list[str], text_col: str = "text", as_written: b
 
     def run(batches):
         for batch in batches:
-            cols = {c: batch.column(c).to_pylist() for c in carry}
-            out = {name: [] for name in carry}
-            node_cols = {"pos": [], "keys": [], "kind": [], "value": []}
-            for i, text in enumerate(batch.column(text_col)):
-                for pos, keys, kind, value, _ in nodes_of(text.as_py() or "", as_written):
-                    for c in carry:
-                        out[c].append(cols[c][i])
-                    node_cols["pos"].append(pos)
-                    node_cols["keys"].append(keys)
-                    node_cols["kind"].append(kind)
-                    node_cols["value"].append(value)
-                    if len(node_cols["kind"]) >= NODES_AT_ONCE:
-                        yield _batch(batch, carry, out, node_cols)
-                        out = {name: [] for name in carry}
-                        node_cols = {"pos": [], "keys": [], "kind": [], "value": []}
-            if node_cols["kind"]:
-                yield _batch(batch, carry, out, node_cols)
+            rows, nodes = [], []
+            for row, text in enumerate(batch.column(text_col)):
+                for node in nodes_of(text.as_py() or "", as_written):
+                    rows.append(row)
+                    nodes.append(node)
+                    if len(nodes) >= NODES_AT_ONCE:
+                        yield _batch(batch.select(carry), rows, nodes)
+                        rows, nodes = [], []
+            if nodes:
+                yield _batch(batch.select(carry), rows, nodes)
 
     ship_package(df.sparkSession)
     return df.select(*carry, text_col).mapInArrow(run, out_schema)
 
 
-def _batch(src: pa.RecordBatch, carry, out, node_cols) -> pa.RecordBatch:
-    arrays, names = [], []
-    for c in carry:
-        arrays.append(pa.array(out[c], type=src.schema.field(c).type))
-        names.append(c)
-    for name, typ in _NODE_ARROW:
-        arrays.append(pa.array(node_cols[name], type=typ))
-        names.append(name)
-    return pa.RecordBatch.from_arrays(arrays, names=names)
+def _batch(carried: pa.RecordBatch, rows: list[int], nodes: list[tuple]) -> pa.RecordBatch:
+    """The ``nodes`` as columns, each beside the row of ``carried`` that it comes from."""
+    beside = carried.take(pa.array(rows, pa.int64()))
+    columns = [pa.array(values, kind) for values, (_, kind) in zip(zip(*nodes), _NODE_ARROW)]
+    return pa.RecordBatch.from_arrays([*beside.columns, *columns], [*carried.schema.names, *(name for name, _ in _NODE_ARROW)])

@@ -88,6 +88,27 @@ def test_documents_read_in_parts_have_the_same_nodes(text, monkeypatch):
     assert list(nodes_of(text, as_written=True)) == whole
 
 
+# Made-up texts, some of them broken on purpose.
+@pytest.mark.parametrize("text", [
+    "a: {b: [1, x, null], c: {}}\n'*/x': ~", "a: 1\na: {b: 2}\nc: 3", "1: a\n'1': b", "<<: {a: 1}\nb: 2", "a: {=: 3}", "a: !!set {x, y}",
+    "[a]: 1", "a: 2024-13-45\n[b]: 1", "!!str {a: 1}", "a: !other [1]", "!!seq x", "a: *b", "a: &b [1]\nc: *b"])
+def test_nodes_and_messages_are_those_of_the_yaml_loader(text):
+    try:
+        expected = list(yaml_nodes.tree_nodes(yaml.load(text, Loader=yaml.CSafeLoader)))
+    except Exception as error:
+        expected = [(None, None, "error", str(error), None)]
+    assert list(nodes_of(text)) == expected
+
+
+def test_plain_documents_skip_the_constructors_of_the_loader(monkeypatch):
+    def constructed(*_):
+        raise AssertionError("a map, list or string took the slow way")
+
+    for kind in ("map", "seq", "str"):
+        monkeypatch.setitem(yaml_nodes._Loader.yaml_constructors, f"tag:yaml.org,2002:{kind}", constructed)
+    assert [n[3] for n in nodes_of("a: [x, {b: 1}]\nc: /dir/*.py\n") if n[2] != "map"] == [None, "x", "1", "/dir/*.py"]
+
+
 def test_job_style_and_plain_style():
     tree = {"resources": {"jobs": {"k": {"tasks": [{"task_key": "a"}], "description": "line1\nline2",
                                          "name": 'say "hi"', "tag": "plain"}}}}
