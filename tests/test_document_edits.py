@@ -7,9 +7,11 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
-from bundleforge.operators.document_edits import node_batches, text_batches
+from bundleforge.operators.document_edits import NODE, node_batches, text_batches, with_cluster_confs, with_permissions
 from bundleforge.plans import catalog_queries, document_queries
+from bundleforge.sources.rules import Rule
 from bundleforge.sources.tables import read_table
 
 PROTECTED = {"notebook_path", "python_file", "path", "file"}
@@ -182,3 +184,13 @@ def test_documents_are_read_and_written_in_parts():
     tracemalloc.stop()
     assert peak < 3 << 20  # the nodes of all 50 documents take more than twice as much
     assert written.column("text").to_pylist() == [text] * 50
+
+
+def test_each_edit_searches_the_nodes_once_per_body_and_cluster(spark):
+    people = "array<struct<acl_pos:int,principal_type:string,principal:string,level:string>>"
+    docs = spark.createDataFrame([], f"nodes array<{NODE}>, permissions {people}")
+    edits = {", 1, 3)": with_permissions(F.col("nodes"), "jobs", F.col("permissions")),
+             ", 1, 7) =": with_cluster_confs(F.col("nodes"), (Rule(0, "old.key", "{existing_value}", "new.key"),))}
+    for search, edit in edits.items():
+        plan = docs.select(edit.alias("nodes"))._jdf.queryExecution().analyzed().toString()
+        assert plan.count(search) == 1
